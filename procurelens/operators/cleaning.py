@@ -227,3 +227,52 @@ def delivered_orders(clean: DataFrame, priced_only: bool = False) -> DataFrame:
     if priced_only:
         rows = rows.where(F.col("unit_cost_usd").isNotNull())
     return rows
+
+
+# Reference SQL (DuckDB) for the clean PO table over views named like the inputs.
+# Title case splits on spaces only, which covers the status and freight texts.
+CLEAN_ORDERS_SQL = r"""
+WITH first_submission AS (
+    SELECT * FROM purchase_orders
+    QUALIFY row_number() OVER (PARTITION BY po_id ORDER BY ingest_seq) = 1
+),
+normalized AS (
+    SELECT
+        po_id, supplier_id,
+        regexp_replace(product_category, '^\s+|\s+$', '', 'g') AS product_category,
+        hs_code,
+        CAST(po_date AS DATE) AS po_date,
+        quantity, unit_cost_usd,
+        upper(regexp_replace(incoterm, '^\s+|\s+$', '', 'g')) AS incoterm,
+        array_to_string(list_transform(
+            string_split(lower(regexp_replace(freight_mode, '^\s+|\s+$', '', 'g')), ' '),
+            lambda w: upper(w[1]) || w[2:]), ' ') AS freight_mode,
+        CAST(promised_delivery_date AS DATE) AS promised_delivery_date,
+        CAST(try_strptime(actual_delivery_date, '%Y-%m-%d') AS DATE) AS actual_delivery_date,
+        customs_clearance_days,
+        upper(regexp_replace(defect_flag, '^\s+|\s+$', '', 'g')) AS defect_flag,
+        array_to_string(list_transform(
+            string_split(lower(regexp_replace(po_status, '^\s+|\s+$', '', 'g')), ' '),
+            lambda w: upper(w[1]) || w[2:]), ' ') AS po_status,
+        ingest_seq
+    FROM first_submission
+)
+SELECT
+    n.po_id, n.supplier_id, n.product_category, n.hs_code, n.po_date, n.quantity,
+    n.unit_cost_usd, n.incoterm, n.freight_mode, n.promised_delivery_date,
+    n.actual_delivery_date, n.customs_clearance_days, n.defect_flag, n.po_status, n.ingest_seq,
+    CAST(coalesce(date_diff('day', n.po_date, n.actual_delivery_date), 0) AS INTEGER) AS lead_time_days,
+    CAST(CASE WHEN n.po_status = 'Delivered'
+         THEN CASE WHEN n.actual_delivery_date <= n.promised_delivery_date THEN 1 ELSE 0 END
+         END AS INTEGER) AS on_time_flag,
+    s.country, s.region,
+    CAST(coalesce(t.base_effective_rate, 0) AS DECIMAL(5,4)) AS base_effective_rate,
+    CAST(n.unit_cost_usd * n.quantity AS DECIMAL(38,2)) AS base_spend_usd,
+    CAST(n.unit_cost_usd * (1 + coalesce(t.base_effective_rate, 0)) AS DECIMAL(38,6)) AS landed_cost_per_unit,
+    CAST(n.unit_cost_usd * (1 + coalesce(t.base_effective_rate, 0)) * n.quantity AS DECIMAL(38,6)) AS landed_spend_usd,
+    CAST(n.unit_cost_usd * (1 + coalesce(t.base_effective_rate, 0)) * n.quantity
+         - n.unit_cost_usd * n.quantity AS DECIMAL(38,6)) AS tariff_dollars
+FROM normalized n
+LEFT JOIN suppliers s ON s.supplier_id = n.supplier_id
+LEFT JOIN tariff_reference t ON t.country = s.country AND t.hs_code = n.hs_code
+"""

@@ -21,6 +21,7 @@ from procurelens.functions.kpis import (
     rag_status,
 )
 from procurelens.functions.rounding import round_exact, round_money
+from procurelens.operators.cleaning import CLEAN_ORDERS_SQL
 
 SCORECARD_COLUMNS = [
     "supplier_id",
@@ -154,3 +155,80 @@ def committed_scorecard(
 def ranked(scorecard: DataFrame) -> DataFrame:
     """Lowest risk first; ties broken by supplier_id."""
     return scorecard.orderBy("composite_risk_score", "supplier_id")
+
+
+# Reference SQL (DuckDB) for the scorecard; rounding goes through printf, which
+# rounds the exact binary value with ties to even, and the deviation comes from
+# exact integer sums.
+SUPPLIER_SCORECARD_SQL = (
+    "WITH clean AS ("
+    + CLEAN_ORDERS_SQL
+    + r"""),
+kpi AS (
+    SELECT
+        supplier_id,
+        count(*) FILTER (WHERE po_status = 'Delivered') AS n,
+        count(*) FILTER (WHERE po_status = 'In Transit') AS in_transit,
+        count(*) FILTER (WHERE po_status = 'Delivered' AND on_time_flag = 1) AS on_time,
+        count(*) FILTER (WHERE po_status = 'Delivered' AND defect_flag = 'Y') AS defects,
+        sum(CAST(lead_time_days AS HUGEINT)) FILTER (WHERE po_status = 'Delivered') AS lead_sum,
+        sum(CAST(lead_time_days AS HUGEINT) * lead_time_days) FILTER (WHERE po_status = 'Delivered') AS lead_sq,
+        median(lead_time_days) FILTER (WHERE po_status = 'Delivered') AS lead_median,
+        avg(customs_clearance_days) FILTER (WHERE po_status = 'Delivered') AS customs,
+        coalesce(sum(base_spend_usd) FILTER (WHERE po_status = 'Delivered'), 0) AS base,
+        coalesce(sum(landed_spend_usd) FILTER (WHERE po_status = 'Delivered'), 0) AS landed
+    FROM clean GROUP BY supplier_id
+),
+figures AS (
+    SELECT
+        s.supplier_id, s.supplier_name, s.country, s.region, s.primary_category,
+        coalesce(k.n, 0) AS delivered_pos,
+        coalesce(k.in_transit, 0) AS in_transit_pos,
+        coalesce(k.on_time, 0) AS on_time_pos,
+        coalesce(k.defects, 0) AS defect_pos,
+        CASE WHEN k.n > 0 THEN k.on_time / k.n::DOUBLE ELSE 0.0 END AS r,
+        CASE WHEN k.n > 0 THEN k.defects / k.n::DOUBLE ELSE 0.0 END AS f,
+        CASE WHEN k.n > 0 THEN k.lead_sum::DOUBLE / k.n ELSE 0.0 END AS lead_mean,
+        CASE WHEN k.n > 0 THEN k.lead_median::DOUBLE ELSE 0.0 END AS lead_median,
+        CASE WHEN k.n > 0 THEN sqrt(greatest(
+            (k.n::HUGEINT * k.lead_sq - k.lead_sum * k.lead_sum)::DOUBLE / (k.n::DOUBLE * k.n::DOUBLE), 0))
+            ELSE 0.0 END AS s,
+        coalesce(k.customs, 0.0) AS customs,
+        coalesce(k.base, 0) AS base,
+        coalesce(k.landed, 0) AS landed
+    FROM suppliers s LEFT JOIN kpi k ON k.supplier_id = s.supplier_id
+),
+scored AS (
+    SELECT *,
+        CASE WHEN base > 0 THEN (landed - base)::DOUBLE / base::DOUBLE ELSE 0.0 END AS e
+    FROM figures
+),
+rounded AS (
+    SELECT *,
+        printf('%.1f', 0.30 * ((1.0 - r) * 100.0)
+            + 0.20 * least(s / 20.0 * 100.0, 100.0)
+            + 0.25 * (e * 100.0)
+            + 0.25 * (f * 100.0))::DOUBLE AS score
+    FROM scored
+)
+SELECT
+    supplier_id, supplier_name, country, region, primary_category,
+    delivered_pos::BIGINT AS delivered_pos, in_transit_pos::BIGINT AS in_transit_pos,
+    on_time_pos::BIGINT AS on_time_pos,
+    printf('%.4f', r)::DOUBLE AS on_time_rate,
+    printf('%.1f', lead_mean)::DOUBLE AS avg_lead_time_days,
+    printf('%.1f', lead_median)::DOUBLE AS median_lead_time_days,
+    printf('%.1f', s)::DOUBLE AS lead_time_stdev_days,
+    CAST(round_even(base, 2) AS DECIMAL(38,2)) AS total_base_spend,
+    CAST(round_even(landed, 2) AS DECIMAL(38,2)) AS total_landed_spend,
+    CAST(round_even(landed - base, 2) AS DECIMAL(38,2)) AS tariff_dollars,
+    printf('%.4f', e)::DOUBLE AS tariff_exposure_pct,
+    defect_pos::BIGINT AS defect_pos,
+    printf('%.4f', f)::DOUBLE AS defect_rate_pct,
+    printf('%.1f', customs)::DOUBLE AS avg_customs_days,
+    score AS composite_risk_score,
+    CASE WHEN score >= 30 THEN 'Red' WHEN score >= 15 THEN 'Yellow' ELSE 'Green' END AS rag_status
+FROM rounded
+ORDER BY composite_risk_score, supplier_id
+"""
+)
