@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.config import DEFAULT_CONFIG
-from procurelens.operators import cleaning, history, quality, reports, scenarios, scorecard
+from procurelens.operators import cleaning, estimates, history, quality, reports, scenarios, scorecard
 from procurelens.sources.tables import read_inputs, read_table
 from procurelens.sources.views import register_views
 
@@ -294,3 +294,20 @@ def deduplicated_orders_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw POs cut to the first submission per po_id, registered with the inputs as SQL views."""
     register_views(spark, read_inputs(spark, source_dir))
     return spark.table("clean_purchase_orders")
+
+
+# Estimates and samples.
+
+
+def approx_lead_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_lead_time_quantiles(clean_rows(spark, source_dir))
+
+
+def approx_distinct_pos(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_distinct_pos(_read(spark, source_dir, "purchase_orders"))
+
+
+def audit_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return estimates.audit_sample(clean_orders(spark, source_dir), fraction, seed).select(
+        "po_id", "supplier_id", "po_status", "landed_spend_usd"
+    )
