@@ -192,20 +192,24 @@ def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_rows(purchase_orders: DataFrame, suppliers: DataFrame, defects: DataFrame) -> DataFrame:
-    """POs and defect rows whose supplier or PO does not exist (anti-joins on exact text)."""
+    """POs and defect rows whose supplier or PO does not exist (anti-joins on exact text).
+
+    A null reference is missing, not dangling, as with SQL foreign keys.
+    """
     supplier_ids = suppliers.select("supplier_id")
     po_ids = purchase_orders.select("po_id").distinct()
+    purchase_orders = purchase_orders.where(F.col("supplier_id").isNotNull())
     po_supplier = purchase_orders.join(supplier_ids, "supplier_id", "left_anti").select(
         F.lit("po_supplier").alias("relation"),
         F.col("ingest_seq").cast("string").alias("child_key"),
         F.col("supplier_id").alias("missing_value"),
     )
-    defect_supplier = defects.join(supplier_ids, "supplier_id", "left_anti").select(
+    defect_supplier = defects.where(F.col("supplier_id").isNotNull()).join(supplier_ids, "supplier_id", "left_anti").select(
         F.lit("defect_supplier").alias("relation"),
         F.col("defect_id").alias("child_key"),
         F.col("supplier_id").alias("missing_value"),
     )
-    defect_po = defects.join(po_ids, "po_id", "left_anti").select(
+    defect_po = defects.where(F.col("po_id").isNotNull()).join(po_ids, "po_id", "left_anti").select(
         F.lit("defect_po").alias("relation"),
         F.col("defect_id").alias("child_key"),
         F.col("po_id").alias("missing_value"),
