@@ -24,6 +24,7 @@ from procurelens.functions.kpis import (
     share,
 )
 from procurelens.functions.rounding import round_exact, round_money, round_quotient
+from procurelens.operators.cleaning import CLEAN_ORDERS_SQL
 
 
 def delivered_known(rows: DataFrame) -> DataFrame:
@@ -551,3 +552,132 @@ def weight_sensitivity(
             (F.col("rag_status") != F.col("_default_tier")).alias("tier_changed"),
         )
     )
+
+
+# Reference SQL (DuckDB) over views named like the inputs.  Rounding to d
+# places goes through printf, which rounds the exact binary value, ties to even.
+_CLEAN_CTE = "WITH clean AS (" + CLEAN_ORDERS_SQL + "),\n"
+_DELIVERED_KNOWN_CTE = """delivered AS (
+    SELECT c.*, s.supplier_name,
+           date_diff('day', c.po_date, c.actual_delivery_date) AS measured_lead
+    FROM clean c JOIN suppliers s ON s.supplier_id = c.supplier_id
+    WHERE c.po_status = 'Delivered'
+)
+"""
+
+ON_TIME_REPORT_SQL = _CLEAN_CTE + _DELIVERED_KNOWN_CTE + """
+SELECT supplier_name, country, region,
+       count(*)::BIGINT AS delivered_pos,
+       count(*) FILTER (WHERE actual_delivery_date <= promised_delivery_date)::BIGINT AS on_time_pos,
+       printf('%.2f', 100.0::DOUBLE * count(*) FILTER (WHERE actual_delivery_date <= promised_delivery_date)
+              / count(*))::DOUBLE AS on_time_rate_pct
+FROM delivered GROUP BY supplier_name, country, region
+ORDER BY on_time_rate_pct DESC, supplier_name, country, region
+"""
+
+LEAD_TIME_REPORT_SQL = _CLEAN_CTE + _DELIVERED_KNOWN_CTE + """
+SELECT supplier_name, count(*)::BIGINT AS n_pos,
+       CASE WHEN count(measured_lead) > 0
+            THEN printf('%.1f', sum(measured_lead)::DOUBLE / count(measured_lead))::DOUBLE END AS avg_lead_time_days,
+       CASE WHEN count(measured_lead) > 0
+            THEN printf('%.1f', sqrt(greatest(
+                (count(measured_lead)::HUGEINT * sum(measured_lead::HUGEINT * measured_lead)
+                 - sum(measured_lead::HUGEINT) * sum(measured_lead::HUGEINT))::DOUBLE
+                / (count(measured_lead)::DOUBLE * count(measured_lead)), 0)))::DOUBLE END AS lead_time_stdev_days
+FROM delivered GROUP BY supplier_name
+ORDER BY lead_time_stdev_days DESC NULLS LAST, supplier_name
+"""
+
+DEFECT_REPORT_SQL = _CLEAN_CTE + _DELIVERED_KNOWN_CTE + """,
+units AS (
+    SELECT po_id, sum(defect_qty) AS defect_units FROM (SELECT DISTINCT * FROM quality_defects) GROUP BY po_id
+)
+SELECT d.supplier_name, count(*)::BIGINT AS delivered_pos,
+       count(*) FILTER (WHERE d.defect_flag = 'Y')::BIGINT AS defect_pos,
+       printf('%.2f', 100.0::DOUBLE * count(*) FILTER (WHERE d.defect_flag = 'Y') / count(*))::DOUBLE AS defect_rate_pct,
+       coalesce(sum(u.defect_units), 0)::BIGINT AS total_defect_units
+FROM delivered d LEFT JOIN units u ON u.po_id = d.po_id
+GROUP BY d.supplier_name
+ORDER BY defect_rate_pct DESC, supplier_name
+"""
+
+def _exact_mean_sql(units: str, divisor: str) -> str:
+    """SQL for round-half-even of units / divisor, both whole numbers (divisor > 0)."""
+    def positive(u: str) -> str:
+        return (
+            f"(({u}) // ({divisor}) + CASE WHEN 2 * (({u}) % ({divisor})) > ({divisor}) "
+            f"OR (2 * (({u}) % ({divisor})) = ({divisor}) AND (({u}) // ({divisor})) % 2 = 1) THEN 1 ELSE 0 END)"
+        )
+
+    return f"(CASE WHEN ({units}) >= 0 THEN {positive(units)} ELSE -{positive('-(' + units + ')')} END)"
+
+
+LANDED_COST_REPORT_SQL = _CLEAN_CTE + _DELIVERED_KNOWN_CTE + f"""
+SELECT d.supplier_name,
+       CAST({_exact_mean_sql("sum(d.unit_cost_usd * 100)::HUGEINT", "count(*)")} / 100.0 AS DECIMAL(38,2))
+           AS avg_quoted_unit_cost,
+       ({_exact_mean_sql("sum(d.base_effective_rate * 10000)::HUGEINT", "count(*) * 10")} / 10.0)::DOUBLE
+           AS avg_tariff_rate_pct,
+       CAST({_exact_mean_sql("sum(d.landed_cost_per_unit * 1000000)::HUGEINT", "count(*) * 10000")} / 100.0
+           AS DECIMAL(38,2)) AS avg_landed_cost_per_unit,
+       CAST(round_even(sum(d.base_spend_usd), 2) AS DECIMAL(38,2)) AS total_base_spend,
+       CAST(round_even(sum(d.landed_spend_usd), 2) AS DECIMAL(38,2)) AS total_landed_spend,
+       CAST(round_even(sum(d.tariff_dollars), 2) AS DECIMAL(38,2)) AS total_tariff_dollars
+FROM delivered d
+JOIN tariff_reference t ON t.country = d.country AND t.hs_code = d.hs_code
+WHERE d.unit_cost_usd IS NOT NULL
+GROUP BY d.supplier_name
+ORDER BY total_landed_spend DESC, supplier_name
+"""
+
+PORTFOLIO_KPIS_SQL = _CLEAN_CTE.rstrip(",\n") + """
+SELECT CAST(round_even(coalesce(sum(landed_spend_usd), 0), 2) AS DECIMAL(38,2)) AS landed_spend,
+       CAST(round_even(coalesce(sum(tariff_dollars), 0), 2) AS DECIMAL(38,2)) AS tariff_dollars,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE on_time_flag = 1)::DOUBLE / count(*) ELSE 0.0 END AS on_time_rate,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE defect_flag = 'Y')::DOUBLE / count(*) ELSE 0.0 END AS defect_rate
+FROM clean WHERE po_status = 'Delivered'
+"""
+
+MONTHLY_LEAD_TIME_SQL = _CLEAN_CTE + _DELIVERED_KNOWN_CTE + """
+SELECT strftime(po_date, '%Y-%m') AS po_year_month, supplier_name, count(*)::BIGINT AS delivered_pos,
+       printf('%.1f', sum(lead_time_days)::DOUBLE / count(*))::DOUBLE AS avg_lead_time_days
+FROM delivered GROUP BY ALL
+"""
+
+COUNTRY_QUALITY_SQL = _CLEAN_CTE + _DELIVERED_KNOWN_CTE + """
+SELECT country, count(*)::BIGINT AS delivered_pos,
+       count(*) FILTER (WHERE defect_flag = 'Y')::DOUBLE / count(*) AS defect_rate,
+       sum(customs_clearance_days)::DOUBLE / count(*) AS avg_customs_days
+FROM delivered GROUP BY country
+"""
+
+MEASURES_CUBE_SQL = _CLEAN_CTE + _DELIVERED_KNOWN_CTE + """
+SELECT (3 - (grouping(region) + grouping(country) + grouping(product_category)))::INTEGER AS level,
+       region, country, product_category, count(*)::BIGINT AS delivered_pos,
+       CAST(round_even(coalesce(sum(landed_spend_usd), 0), 2) AS DECIMAL(38,2)) AS landed_spend,
+       CAST(round_even(coalesce(sum(tariff_dollars), 0), 2) AS DECIMAL(38,2)) AS tariff_dollars,
+       count(*) FILTER (WHERE on_time_flag = 1)::DOUBLE / count(*) AS on_time_rate
+FROM delivered GROUP BY ROLLUP (region, country, product_category)
+"""
+
+UNTARIFFED_ORDERS_SQL = _CLEAN_CTE.rstrip(",\n") + """
+SELECT c.country, c.hs_code, count(*)::BIGINT AS pos,
+       CAST(round_even(coalesce(sum(c.base_spend_usd), 0), 2) AS DECIMAL(38,2)) AS base_spend
+FROM clean c
+JOIN suppliers s ON s.supplier_id = c.supplier_id
+LEFT JOIN tariff_reference t ON t.country = c.country AND t.hs_code = c.hs_code
+WHERE t.hs_code IS NULL
+GROUP BY c.country, c.hs_code
+"""
+
+TARIFF_EXPOSURE_BY_COUNTRY_CODE_SQL = _CLEAN_CTE + _DELIVERED_KNOWN_CTE + """
+SELECT d.country, d.hs_code, count(*)::BIGINT AS pos,
+       CAST(round_even(coalesce(sum(d.base_spend_usd), 0), 2) AS DECIMAL(38,2)) AS base_spend,
+       CAST(round_even(coalesce(sum(d.landed_spend_usd), 0), 2) AS DECIMAL(38,2)) AS landed_spend,
+       CAST(round_even(coalesce(sum(d.tariff_dollars), 0), 2) AS DECIMAL(38,2)) AS tariff_dollars,
+       max(t.base_effective_rate) AS schedule_rate,
+       CASE WHEN coalesce(sum(d.base_spend_usd), 0) > 0
+            THEN sum(d.tariff_dollars)::DOUBLE / sum(d.base_spend_usd)::DOUBLE ELSE 0.0 END AS effective_rate
+FROM delivered d LEFT JOIN tariff_reference t ON t.country = d.country AND t.hs_code = d.hs_code
+GROUP BY d.country, d.hs_code
+"""
