@@ -50,23 +50,20 @@ _TITLE = ("freight_mode", "po_status")
 
 def first_submission_flag(raw: DataFrame) -> DataFrame:
     """Mark the first submission of each po_id in feed order; keep every row."""
-    order = Window.partitionBy("po_id").orderBy("ingest_seq")
-    return raw.withColumn("is_first_occurrence", F.row_number().over(order) == 1)
+    first = F.min("ingest_seq").over(Window.partitionBy("po_id"))
+    return raw.withColumn("is_first_occurrence", F.col("ingest_seq") == first)
 
 
 def first_submissions(raw: DataFrame) -> DataFrame:
     """Keep only the submission with the smallest ingest_seq of each po_id.
 
-    ``row_number() == 1`` lets Spark insert a partial group limit before the
-    shuffle, so repeated submissions are dropped map-side.  ``dropDuplicates``
-    would keep an arbitrary copy instead.
+    ``ingest_seq`` identifies a submission, so comparing each row with the
+    smallest value of its po_id needs one shuffle on po_id and a sort on po_id
+    only.  (``row_number() == 1`` would add a map-side sort of every row, and
+    ``dropDuplicates`` would keep an arbitrary copy.)
     """
-    order = Window.partitionBy("po_id").orderBy("ingest_seq")
-    return (
-        raw.withColumn("_submission", F.row_number().over(order))
-        .where(F.col("_submission") == 1)
-        .drop("_submission")
-    )
+    first = F.min("ingest_seq").over(Window.partitionBy("po_id"))
+    return raw.withColumn("_first_seq", first).where(F.col("ingest_seq") == F.col("_first_seq")).drop("_first_seq")
 
 
 def require_unique_key(df: DataFrame, keys: list[str], table: str) -> DataFrame:
