@@ -363,3 +363,19 @@ def late_arrivals(raw: DataFrame, days: int = 14) -> DataFrame:
         "loaded_at",
         F.floor(seconds / 86400).cast("int").alias("days_late"),
     )
+
+
+def tariff_rate_consistency(tariffs: DataFrame) -> DataFrame:
+    """Schedule rows whose effective rate differs from the sum of its three component rates.
+
+    Landed costs use the effective rate only, so a row that disagrees with its
+    components prices every matching order at a rate nobody set.
+    """
+    components = F.col("base_mfn_rate") + F.col("section_301_rate") + F.col("section_122_surcharge")
+    return tariffs.select(
+        "country",
+        "hs_code",
+        "base_effective_rate",
+        components.cast("decimal(7,4)").alias("component_sum"),
+        (F.col("base_effective_rate") - components).cast("decimal(7,4)").alias("difference"),
+    ).where(~F.col("difference").eqNullSafe(F.lit(0)) | F.col("difference").isNull())

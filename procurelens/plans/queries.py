@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.config import DEFAULT_CONFIG
-from procurelens.operators import cleaning, estimates, history, quality, reports, scenarios, scorecard
+from procurelens.operators import cleaning, estimates, history, quality, reports, risk_model, scenarios, scorecard
 from procurelens.sources.tables import read_inputs, read_table
 from procurelens.sources.views import register_views
 
@@ -311,3 +311,20 @@ def audit_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, s
     return estimates.audit_sample(clean_orders(spark, source_dir), fraction, seed).select(
         "po_id", "supplier_id", "po_status", "landed_spend_usd"
     )
+
+
+def tariff_rate_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.tariff_rate_consistency(_read(spark, source_dir, "tariff_reference"))
+
+
+# Forward-looking risk.
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each open or in-transit PO arrives late (model trained on 2025 and earlier)."""
+    scores, _, _ = risk_model.late_delivery_risk(clean_orders(spark, source_dir))
+    return scores
+
+
+def lead_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk_model.lead_time_forecast(clean_orders(spark, source_dir))
