@@ -33,7 +33,7 @@ def test_forecast_level_matches_a_direct_computation(spark, clean):
     rows["m"] = pd.to_datetime(rows["actual_delivery_date"]).dt.year * 12 + pd.to_datetime(rows["actual_delivery_date"]).dt.month - 1
     for supplier, group in list(rows.groupby("supplier_id"))[:25]:
         monthly = group.groupby("m")["lead_time_days"].mean()
-        weights = 0.7 ** (monthly.index.max() - monthly.index)
+        weights = pd.Series(0.7 ** (monthly.index.max() - monthly.index).to_numpy(), index=monthly.index)
         level = (weights * monthly).sum() / weights.sum()
         assert forecast[supplier]["forecast_lead_time_days"] == pytest.approx(max(level, 0.0), rel=1e-9)
         assert forecast[supplier]["history_months"] == len(monthly)
