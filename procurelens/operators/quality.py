@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from procurelens.config import DEFAULT_CONFIG, ScorecardConfig
 from procurelens.functions.text import strip_whitespace, title_case
-from procurelens.operators.cleaning import DATE_FORMAT, first_submission_flag
+from procurelens.operators.cleaning import CLEAN_ORDERS_SQL, DATE_FORMAT, first_submission_flag
 from procurelens.operators.reports import defect_units_per_po
 
 # Allowed values of the enumerated columns, exactly as stored.
@@ -355,13 +355,13 @@ def late_arrivals(raw: DataFrame, days: int = 14) -> DataFrame:
         .withColumn("po_date", F.to_date(F.col("po_date").cast("string"), DATE_FORMAT))
     )
     midnight = F.col("po_date").cast("timestamp")
-    seconds = F.unix_timestamp(F.col("loaded_at")) - F.unix_timestamp(midnight)
-    return first.where(seconds > days * 86400).select(
+    elapsed = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(midnight)
+    return first.where(elapsed > F.lit(days * 86_400_000_000)).select(
         "po_id",
         "supplier_id",
         "po_date",
         "loaded_at",
-        F.floor(seconds / 86400).cast("int").alias("days_late"),
+        F.floor(elapsed / F.lit(86_400_000_000)).cast("int").alias("days_late"),
     )
 
 
@@ -379,3 +379,134 @@ def tariff_rate_consistency(tariffs: DataFrame) -> DataFrame:
         components.cast("decimal(7,4)").alias("component_sum"),
         (F.col("base_effective_rate") - components).cast("decimal(7,4)").alias("difference"),
     ).where(~F.col("difference").eqNullSafe(F.lit(0)) | F.col("difference").isNull())
+
+
+# Reference SQL (DuckDB) over views named like the inputs.
+DUPLICATE_PO_IDS_SQL = """
+SELECT po_id, count(*)::BIGINT AS occurrences FROM purchase_orders GROUP BY po_id HAVING count(*) > 1
+"""
+
+MISSING_COST_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE unit_cost_usd IS NULL)::BIGINT AS missing_unit_cost_rows FROM purchase_orders
+"""
+
+DISTINCT_SPELLINGS_SQL = """
+SELECT 'incoterm' AS column_name, incoterm AS value FROM purchase_orders
+UNION SELECT 'freight_mode', freight_mode FROM purchase_orders
+UNION SELECT 'product_category', product_category FROM purchase_orders
+"""
+
+CLEANING_AUDIT_SQL = "WITH clean AS (" + CLEAN_ORDERS_SQL + """),
+raw_counts AS (
+    SELECT count(*) AS n, count(DISTINCT po_id) AS ids,
+           count(*) FILTER (WHERE unit_cost_usd IS NULL) AS missing,
+           count(*) FILTER (WHERE po_status = 'In Transit') AS in_transit
+    FROM purchase_orders
+),
+clean_counts AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE po_status = 'Delivered') AS delivered FROM clean
+)
+SELECT r.n::BIGINT AS raw_po_count, c.n::BIGINT AS clean_po_count, (r.n - r.ids)::BIGINT AS duplicate_po_count,
+       r.missing::BIGINT AS missing_cost_count, r.in_transit::BIGINT AS in_transit_count,
+       c.delivered::BIGINT AS delivered_count
+FROM raw_counts r, clean_counts c
+"""
+
+QUALITY_LOG_SQL = """
+WITH a AS (
+    SELECT count(*) AS total_rows, count(DISTINCT po_id) AS unique_po_ids,
+           count(*) FILTER (WHERE unit_cost_usd IS NULL) AS blank_costs,
+           count(*) FILTER (WHERE lower(po_status) = 'in transit') AS in_transit,
+           count(*) FILTER (WHERE incoterm IS NOT NULL AND incoterm <> upper(incoterm)) AS mismatch
+    FROM purchase_orders
+)
+SELECT 'total_rows' AS check_name, total_rows::BIGINT AS result FROM a
+UNION ALL SELECT 'unique_po_ids', unique_po_ids::BIGINT FROM a
+UNION ALL SELECT 'duplicate_rows', (total_rows - unique_po_ids)::BIGINT FROM a
+UNION ALL SELECT 'blank_costs', blank_costs::BIGINT FROM a
+UNION ALL SELECT 'in_transit', in_transit::BIGINT FROM a
+UNION ALL SELECT 'incoterm_case_mismatch', mismatch::BIGINT FROM a
+"""
+
+KEY_VIOLATIONS_SQL = """
+SELECT 'suppliers' AS table_name, supplier_id AS key_value, count(*)::BIGINT AS rows
+FROM suppliers GROUP BY supplier_id HAVING count(*) > 1
+UNION ALL
+SELECT 'tariff_reference', concat_ws('|', country, hs_code), count(*)::BIGINT
+FROM tariff_reference GROUP BY country, hs_code HAVING count(*) > 1
+UNION ALL
+SELECT 'tariff_scenarios', scenario_name, count(*)::BIGINT
+FROM tariff_scenarios GROUP BY scenario_name HAVING count(*) > 1
+UNION ALL
+SELECT 'quality_defects', defect_id, count(*)::BIGINT
+FROM quality_defects GROUP BY defect_id HAVING count(*) > 1
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT 'po_supplier' AS relation, CAST(p.ingest_seq AS VARCHAR) AS child_key, p.supplier_id AS missing_value
+FROM purchase_orders p
+WHERE p.supplier_id IS NOT NULL AND p.supplier_id NOT IN (SELECT supplier_id FROM suppliers WHERE supplier_id IS NOT NULL)
+UNION
+SELECT 'defect_supplier', d.defect_id, d.supplier_id
+FROM quality_defects d
+WHERE d.supplier_id IS NOT NULL AND d.supplier_id NOT IN (SELECT supplier_id FROM suppliers WHERE supplier_id IS NOT NULL)
+UNION
+SELECT 'defect_po', d.defect_id, d.po_id
+FROM quality_defects d
+WHERE d.po_id IS NOT NULL AND d.po_id NOT IN (SELECT po_id FROM purchase_orders WHERE po_id IS NOT NULL)
+"""
+
+RESUBMISSION_CONFLICTS_SQL = """
+SELECT po_id, count(*)::BIGINT AS submissions,
+       count(DISTINCT struct_pack(supplier_id, product_category, hs_code, po_date, quantity, unit_cost_usd,
+             incoterm, freight_mode, promised_delivery_date, actual_delivery_date, customs_clearance_days,
+             defect_flag, po_status))::BIGINT AS versions,
+       min(struct_pack(s := ingest_seq, v := po_status)).v AS first_status,
+       max(struct_pack(s := ingest_seq, v := po_status)).v AS last_status,
+       min(struct_pack(s := ingest_seq, v := unit_cost_usd)).v AS first_cost,
+       max(struct_pack(s := ingest_seq, v := unit_cost_usd)).v AS last_cost
+FROM purchase_orders GROUP BY po_id
+HAVING count(DISTINCT struct_pack(supplier_id, product_category, hs_code, po_date, quantity, unit_cost_usd,
+             incoterm, freight_mode, promised_delivery_date, actual_delivery_date, customs_clearance_days,
+             defect_flag, po_status)) > 1
+"""
+
+DEFECT_LOG_RECONCILIATION_SQL = "WITH clean AS (" + CLEAN_ORDERS_SQL + """),
+logged AS (
+    SELECT po_id, count(*) AS defect_rows, sum(defect_qty) AS defect_units
+    FROM (SELECT DISTINCT * FROM quality_defects) GROUP BY po_id
+),
+tagged AS (
+    SELECT c.po_id, c.supplier_id, c.defect_flag,
+           coalesce(l.defect_rows, 0)::BIGINT AS defect_rows,
+           coalesce(l.defect_units, 0)::BIGINT AS defect_units,
+           CASE WHEN c.defect_flag = 'Y' AND l.po_id IS NULL THEN 'flag_without_log'
+                WHEN l.po_id IS NOT NULL AND c.defect_flag IS DISTINCT FROM 'Y' THEN 'log_without_flag' END AS issue
+    FROM clean c LEFT JOIN logged l ON l.po_id = c.po_id
+)
+SELECT * FROM tagged WHERE issue IS NOT NULL
+"""
+
+SUPPLIER_NAME_COLLISIONS_SQL = """
+SELECT supplier_name, count(DISTINCT supplier_id)::BIGINT AS suppliers,
+       list_sort(list(DISTINCT supplier_id)) AS supplier_ids
+FROM suppliers GROUP BY supplier_name HAVING count(DISTINCT supplier_id) >= 2
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH first_submission AS (
+    SELECT * FROM purchase_orders QUALIFY row_number() OVER (PARTITION BY po_id ORDER BY ingest_seq) = 1
+)
+SELECT po_id, supplier_id, CAST(po_date AS DATE) AS po_date, loaded_at,
+       ((epoch_us(loaded_at) - epoch_us(CAST(CAST(po_date AS DATE) AS TIMESTAMP))) // 86400000000)::INTEGER AS days_late
+FROM first_submission
+WHERE loaded_at > CAST(CAST(po_date AS DATE) AS TIMESTAMP) + INTERVAL 14 DAY
+"""
+
+TARIFF_RATE_CONSISTENCY_SQL = """
+SELECT country, hs_code, base_effective_rate,
+       CAST(base_mfn_rate + section_301_rate + section_122_surcharge AS DECIMAL(7,4)) AS component_sum,
+       CAST(base_effective_rate - (base_mfn_rate + section_301_rate + section_122_surcharge) AS DECIMAL(7,4)) AS difference
+FROM tariff_reference
+WHERE base_effective_rate IS DISTINCT FROM base_mfn_rate + section_301_rate + section_122_surcharge
+"""
