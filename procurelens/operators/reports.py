@@ -25,6 +25,7 @@ from procurelens.functions.kpis import (
 )
 from procurelens.functions.rounding import round_exact, round_money, round_quotient
 from procurelens.operators.cleaning import CLEAN_ORDERS_SQL
+from procurelens.operators.scorecard import SCORECARD_FIGURES_SQL
 
 
 def delivered_known(rows: DataFrame) -> DataFrame:
@@ -525,25 +526,36 @@ def weight_sensitivity(
         F.col("defect_rate"),
         config.lead_time_stdev_cap_days,
     )
-
-    def tier(weights: ScoreWeights) -> tuple[Column, Column]:
-        terms = [F.lit(float(w)) * p for w, p in zip(weights.as_tuple(), penalties)]
-        score = round_exact(terms[0] + terms[1] + terms[2] + terms[3], 1)
-        return score, rag_status(score, config.tiers)
-
-    base_tier = tier(baseline)[1]
-    scored = F.array(
+    names = ("p_on_time", "p_volatility", "p_tariff", "p_defect")
+    choices = F.array(
         *[
             F.struct(
                 F.lit(name).alias("weight_set"),
-                tier(weights)[0].alias("composite_risk_score"),
-                tier(weights)[1].alias("rag_status"),
+                *[F.lit(float(w)).alias(f"w{i}") for i, w in enumerate(weights.as_tuple())],
+                F.lit(is_baseline).alias("_baseline"),
             )
-            for name, weights in sets.items()
+            for name, weights, is_baseline in [
+                ("default", baseline, True),
+                *[(n, w, False) for n, w in sets.items()],
+            ]
         ]
     )
+    per_set = figures.select(
+        "supplier_id", *[p.alias(n) for p, n in zip(penalties, names)], F.inline(choices)
+    ).withColumn(
+        "_raw",
+        F.col("w0") * F.col("p_on_time")
+        + F.col("w1") * F.col("p_volatility")
+        + F.col("w2") * F.col("p_tariff")
+        + F.col("w3") * F.col("p_defect"),
+    )
+    scored = per_set.withColumn("composite_risk_score", round_exact("_raw", 1)).withColumn(
+        "rag_status", rag_status(F.col("composite_risk_score"), config.tiers)
+    )
+    baseline_tier = F.max(F.when(F.col("_baseline"), F.col("rag_status"))).over(Window.partitionBy("supplier_id"))
     return (
-        figures.select("supplier_id", base_tier.alias("_default_tier"), F.inline(scored))
+        scored.withColumn("_default_tier", baseline_tier)
+        .where(~F.col("_baseline"))
         .select(
             "weight_set",
             "supplier_id",
@@ -681,3 +693,99 @@ SELECT d.country, d.hs_code, count(*)::BIGINT AS pos,
 FROM delivered d LEFT JOIN tariff_reference t ON t.country = d.country AND t.hs_code = d.hs_code
 GROUP BY d.country, d.hs_code
 """
+
+_CARD_CTE = SCORECARD_FIGURES_SQL + """,
+card AS (
+    SELECT *, printf('%.4f', r)::DOUBLE AS on_time_rate, printf('%.1f', lead_mean)::DOUBLE AS avg_lead,
+           printf('%.1f', s)::DOUBLE AS stdev_days, printf('%.4f', e)::DOUBLE AS exposure,
+           printf('%.4f', f)::DOUBLE AS defect_rate,
+           CAST(round_even(base, 2) AS DECIMAL(38,2)) AS total_base_spend,
+           CAST(round_even(landed, 2) AS DECIMAL(38,2)) AS total_landed_spend,
+           CAST(round_even(landed - base, 2) AS DECIMAL(38,2)) AS tariff_dollars,
+           CASE WHEN score >= 30 THEN 'Red' WHEN score >= 15 THEN 'Yellow' ELSE 'Green' END AS rag_status
+    FROM rounded
+)
+"""
+
+RISK_COMPONENTS_SQL = SCORECARD_FIGURES_SQL + """
+SELECT supplier_id, 'on_time' AS driver, p_on_time AS penalty, 0.30::DOUBLE AS weight,
+       0.30::DOUBLE * p_on_time AS weighted_points FROM penalties
+UNION ALL SELECT supplier_id, 'volatility', p_volatility, 0.20::DOUBLE, 0.20::DOUBLE * p_volatility FROM penalties
+UNION ALL SELECT supplier_id, 'tariff', p_tariff, 0.25::DOUBLE, 0.25::DOUBLE * p_tariff FROM penalties
+UNION ALL SELECT supplier_id, 'defect', p_defect, 0.25::DOUBLE, 0.25::DOUBLE * p_defect FROM penalties
+"""
+
+WEIGHT_SENSITIVITY_SQL = SCORECARD_FIGURES_SQL + """,
+sets AS (
+    SELECT * FROM (VALUES ('default', 0.30, 0.20, 0.25, 0.25), ('delivery', 0.50, 0.20, 0.15, 0.15),
+                          ('tariff', 0.15, 0.15, 0.55, 0.15)) AS t(weight_set, w1, w2, w3, w4)
+),
+rescored AS (
+    SELECT sets.weight_set, p.supplier_id,
+           printf('%.1f', sets.w1::DOUBLE * p.p_on_time + sets.w2::DOUBLE * p.p_volatility
+                  + sets.w3::DOUBLE * p.p_tariff + sets.w4::DOUBLE * p.p_defect)::DOUBLE AS score
+    FROM penalties p CROSS JOIN sets
+),
+tiers AS (
+    SELECT *, CASE WHEN score >= 30 THEN 'Red' WHEN score >= 15 THEN 'Yellow' ELSE 'Green' END AS rag_status
+    FROM rescored
+)
+SELECT t.weight_set, t.supplier_id, t.score AS composite_risk_score, t.rag_status,
+       t.rag_status <> d.rag_status AS tier_changed
+FROM tiers t JOIN tiers d ON d.supplier_id = t.supplier_id AND d.weight_set = 'default'
+"""
+
+SCORECARD_TOTALS_SQL = SCORECARD_FIGURES_SQL + """
+SELECT supplier_id AS row_label, delivered_pos::BIGINT AS delivered_pos, on_time_pos::BIGINT AS on_time_pos,
+       printf('%.4f', r)::DOUBLE AS on_time_rate,
+       CAST(round_even(base, 2) AS DECIMAL(38,2)) AS total_base_spend,
+       CAST(round_even(landed, 2) AS DECIMAL(38,2)) AS total_landed_spend,
+       CAST(round_even(landed - base, 2) AS DECIMAL(38,2)) AS tariff_dollars,
+       printf('%.4f', e)::DOUBLE AS tariff_exposure_pct
+FROM scored
+UNION ALL
+SELECT 'TOTAL', sum(delivered_pos)::BIGINT, sum(on_time_pos)::BIGINT,
+       printf('%.4f', CASE WHEN sum(delivered_pos) > 0 THEN sum(on_time_pos)::DOUBLE / sum(delivered_pos) ELSE 0.0 END)::DOUBLE,
+       CAST(round_even(sum(base), 2) AS DECIMAL(38,2)),
+       CAST(round_even(sum(landed), 2) AS DECIMAL(38,2)),
+       CAST(round_even(sum(landed) - sum(base), 2) AS DECIMAL(38,2)),
+       printf('%.4f', CASE WHEN sum(base) > 0 THEN (sum(landed) - sum(base))::DOUBLE / sum(base)::DOUBLE ELSE 0.0 END)::DOUBLE
+FROM scored
+"""
+
+SUPPLIER_SPEND_CONCENTRATION_SQL = SCORECARD_FIGURES_SQL + """,
+shares AS (
+    SELECT supplier_id, landed::DOUBLE AS landed_spend,
+           CASE WHEN sum(landed::DOUBLE) OVER () <> 0 THEN landed::DOUBLE / sum(landed::DOUBLE) OVER () ELSE 0.0 END AS share
+    FROM scored
+)
+SELECT supplier_id,
+       row_number() OVER (ORDER BY landed_spend DESC, supplier_id)::INTEGER AS spend_rank,
+       landed_spend, share,
+       sum(share) OVER (ORDER BY landed_spend DESC, supplier_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS cumulative_share
+FROM shares
+"""
+
+SPEND_BREAKDOWN_SQL = _CARD_CTE + """
+SELECT supplier_id, supplier_name, 'base' AS component, total_base_spend AS usd FROM card
+UNION ALL SELECT supplier_id, supplier_name, 'tariff', tariff_dollars FROM card
+"""
+
+RANKED_SUMMARY_SQL = _CARD_CTE + """
+SELECT row_number() OVER (ORDER BY score, supplier_id)::INTEGER AS position, supplier_id, supplier_name, country,
+       on_time_rate, avg_lead AS avg_lead_time_days, total_landed_spend, score AS composite_risk_score, rag_status
+FROM card
+"""
+
+BRIEFING_ROWS_SQL = _CARD_CTE + """
+SELECT supplier_id, supplier_name, country || ' (' || region || ')' AS origin,
+       printf('%.1f', 100.0 * on_time_rate) || '%' AS on_time,
+       printf('%.1f', avg_lead) || 'd (±' || printf('%.1f', stdev_days) || ')' AS lead_time,
+       '$' || printf('%.2f', total_landed_spend::DOUBLE / 1000000.0) || 'M' AS landed_spend,
+       printf('%.1f', 100.0 * exposure) || '%' AS tariff_exposure,
+       printf('%.1f', 100.0 * defect_rate) || '%' AS defect,
+       printf('%.1f', score) AS risk_score,
+       rag_status AS rag
+FROM card ORDER BY score, supplier_id
+"""

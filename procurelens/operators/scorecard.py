@@ -157,13 +157,18 @@ def ranked(scorecard: DataFrame) -> DataFrame:
     return scorecard.orderBy("composite_risk_score", "supplier_id")
 
 
-# Reference SQL (DuckDB) for the scorecard; rounding goes through printf, which
-# rounds the exact binary value with ties to even, and the deviation comes from
-# exact integer sums.
-SUPPLIER_SCORECARD_SQL = (
-    "WITH clean AS ("
-    + CLEAN_ORDERS_SQL
-    + r"""),
+# Reference SQL (DuckDB) for the scorecard family.  Rounding goes through
+# printf, which rounds the exact binary value with ties to even; the deviation
+# comes from exact integer sums.
+
+
+def _figures_sql(spend_all_statuses: bool) -> str:
+    """CTEs ending in ``scored``: unrounded per-supplier figures and raw score."""
+    spend = "TRUE" if spend_all_statuses else "po_status = 'Delivered'"
+    return (
+        "WITH clean AS ("
+        + CLEAN_ORDERS_SQL
+        + f"""),
 kpi AS (
     SELECT
         supplier_id,
@@ -174,9 +179,9 @@ kpi AS (
         sum(CAST(lead_time_days AS HUGEINT)) FILTER (WHERE po_status = 'Delivered') AS lead_sum,
         sum(CAST(lead_time_days AS HUGEINT) * lead_time_days) FILTER (WHERE po_status = 'Delivered') AS lead_sq,
         median(lead_time_days) FILTER (WHERE po_status = 'Delivered') AS lead_median,
-        avg(customs_clearance_days) FILTER (WHERE po_status = 'Delivered') AS customs,
-        coalesce(sum(base_spend_usd) FILTER (WHERE po_status = 'Delivered'), 0) AS base,
-        coalesce(sum(landed_spend_usd) FILTER (WHERE po_status = 'Delivered'), 0) AS landed
+        avg(customs_clearance_days) FILTER (WHERE {spend}) AS customs,
+        coalesce(sum(base_spend_usd) FILTER (WHERE {spend}), 0) AS base,
+        coalesce(sum(landed_spend_usd) FILTER (WHERE {spend}), 0) AS landed
     FROM clean GROUP BY supplier_id
 ),
 figures AS (
@@ -203,14 +208,24 @@ scored AS (
         CASE WHEN base > 0 THEN (landed - base)::DOUBLE / base::DOUBLE ELSE 0.0 END AS e
     FROM figures
 ),
-rounded AS (
+penalties AS (
     SELECT *,
-        printf('%.1f', 0.30 * ((1.0 - r) * 100.0)
-            + 0.20 * least(s / 20.0 * 100.0, 100.0)
-            + 0.25 * (e * 100.0)
-            + 0.25 * (f * 100.0))::DOUBLE AS score
+        (1.0 - r) * 100.0 AS p_on_time,
+        least(s / 20.0 * 100.0, 100.0) AS p_volatility,
+        e * 100.0 AS p_tariff,
+        f * 100.0 AS p_defect
     FROM scored
+),
+rounded AS (
+    SELECT *,
+        printf('%.1f', 0.30 * p_on_time + 0.20 * p_volatility + 0.25 * p_tariff + 0.25 * p_defect)::DOUBLE AS score
+    FROM penalties
 )
+"""
+    )
+
+
+_CARD_SELECT = """
 SELECT
     supplier_id, supplier_name, country, region, primary_category,
     delivered_pos::BIGINT AS delivered_pos, in_transit_pos::BIGINT AS in_transit_pos,
@@ -229,6 +244,25 @@ SELECT
     score AS composite_risk_score,
     CASE WHEN score >= 30 THEN 'Red' WHEN score >= 15 THEN 'Yellow' ELSE 'Green' END AS rag_status
 FROM rounded
-ORDER BY composite_risk_score, supplier_id
 """
-)
+
+SCORECARD_FIGURES_SQL = _figures_sql(False)
+
+SUPPLIER_SCORECARD_SQL = SCORECARD_FIGURES_SQL + _CARD_SELECT + "ORDER BY composite_risk_score, supplier_id\n"
+
+COMMITTED_SCORECARD_SQL = _figures_sql(True) + """
+SELECT
+    supplier_id, supplier_name, country,
+    delivered_pos::BIGINT AS delivered_pos, on_time_pos::BIGINT AS on_time_pos,
+    printf('%.4f', r)::DOUBLE AS on_time_rate,
+    printf('%.1f', lead_mean)::DOUBLE AS avg_lead_time_days,
+    printf('%.1f', s)::DOUBLE AS lead_time_stdev_days,
+    CAST(round_even(base, 2) AS DECIMAL(38,2)) AS total_base_spend,
+    CAST(round_even(landed, 2) AS DECIMAL(38,2)) AS total_landed_spend,
+    printf('%.4f', e)::DOUBLE AS tariff_exposure_pct,
+    printf('%.4f', f)::DOUBLE AS defect_rate_pct,
+    printf('%.1f', customs)::DOUBLE AS avg_customs_days,
+    score AS composite_risk_score,
+    CASE WHEN score >= 30 THEN 'Red' WHEN score >= 15 THEN 'Yellow' ELSE 'Green' END AS rag_status
+FROM rounded
+"""
