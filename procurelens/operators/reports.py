@@ -789,3 +789,87 @@ SELECT supplier_id, supplier_name, country || ' (' || region || ')' AS origin,
        rag_status AS rag
 FROM card ORDER BY score, supplier_id
 """
+
+PRICED_SCORECARD_SQL = _CLEAN_CTE + _DELIVERED_KNOWN_CTE + """,
+priced AS (
+    SELECT d.supplier_id, d.supplier_name, d.country,
+           count(*) AS n,
+           count(*) FILTER (WHERE d.actual_delivery_date <= d.promised_delivery_date) AS on_time,
+           count(*) FILTER (WHERE d.defect_flag = 'Y') AS defects,
+           count(d.measured_lead) AS lead_n,
+           sum(d.measured_lead::HUGEINT) AS lead_sum,
+           sum(d.measured_lead::HUGEINT * d.measured_lead) AS lead_sq,
+           sum(d.base_spend_usd) AS base, sum(d.landed_spend_usd) AS landed
+    FROM delivered d JOIN tariff_reference t ON t.country = d.country AND t.hs_code = d.hs_code
+    WHERE d.unit_cost_usd IS NOT NULL
+    GROUP BY d.supplier_id, d.supplier_name, d.country
+),
+figures AS (
+    SELECT *, on_time / n::DOUBLE AS r, defects / n::DOUBLE AS d,
+           CASE WHEN lead_n > 0 THEN lead_sum::DOUBLE / lead_n END AS lead_mean,
+           CASE WHEN lead_n > 0 THEN sqrt(greatest((lead_n::HUGEINT * lead_sq - lead_sum * lead_sum)::DOUBLE
+                / (lead_n::DOUBLE * lead_n::DOUBLE), 0)) END AS s,
+           CASE WHEN base::DOUBLE <> 0 THEN (landed - base)::DOUBLE / base::DOUBLE END AS e
+    FROM priced
+),
+scored AS (
+    SELECT *, CASE WHEN s IS NOT NULL THEN printf('%.1f',
+        0.30 * (1.0 - r) * 100.0 + 0.20 * least(s / 20.0 * 100.0, 100.0) + 0.25 * (e * 100.0) + 0.25 * (d * 100.0)
+        )::DOUBLE END AS score
+    FROM figures
+)
+SELECT supplier_id, supplier_name, country,
+       printf('%.1f', 100.0 * r)::DOUBLE AS on_time_pct,
+       printf('%.1f', lead_mean)::DOUBLE AS avg_lead_time_days,
+       printf('%.1f', s)::DOUBLE AS lead_time_stdev_days,
+       CAST(round_even(base, 2) AS DECIMAL(38,2)) AS base_spend,
+       CAST(round_even(landed, 2) AS DECIMAL(38,2)) AS landed_spend,
+       printf('%.1f', 100.0 * e)::DOUBLE AS tariff_exposure_pct,
+       printf('%.1f', 100.0 * d)::DOUBLE AS defect_rate_pct,
+       score AS composite_risk_score,
+       CASE WHEN score >= 30 THEN 'Red' WHEN score >= 15 THEN 'Yellow' ELSE 'Green' END AS rag_status
+FROM scored ORDER BY composite_risk_score, supplier_id
+"""
+
+MEASURES_BY_COUNTRY_CATEGORY_SQL = _CLEAN_CTE + _DELIVERED_KNOWN_CTE + """,
+grouped AS (
+    SELECT country, product_category, count(*) AS n,
+           coalesce(sum(base_spend_usd), 0) AS base, coalesce(sum(landed_spend_usd), 0) AS landed,
+           count(*) FILTER (WHERE on_time_flag = 1) AS on_time,
+           count(*) FILTER (WHERE defect_flag = 'Y') AS defects,
+           sum(lead_time_days::HUGEINT) AS lead_sum, sum(lead_time_days::HUGEINT * lead_time_days) AS lead_sq,
+           sum(customs_clearance_days::HUGEINT) AS customs
+    FROM delivered GROUP BY country, product_category
+),
+figures AS (
+    SELECT *, on_time / n::DOUBLE AS r, defects / n::DOUBLE AS f,
+           CASE WHEN base > 0 THEN (landed - base)::DOUBLE / base::DOUBLE ELSE 0.0 END AS e,
+           sqrt(greatest((n::HUGEINT * lead_sq - lead_sum * lead_sum)::DOUBLE / (n::DOUBLE * n::DOUBLE), 0)) AS s
+    FROM grouped
+),
+scored AS (
+    SELECT *, printf('%.1f', 0.30 * ((1.0 - r) * 100.0) + 0.20 * least(s / 20.0 * 100.0, 100.0)
+                          + 0.25 * (e * 100.0) + 0.25 * (f * 100.0))::DOUBLE AS score
+    FROM figures
+)
+SELECT country, product_category, n::BIGINT AS delivered_pos,
+       CAST(base AS DECIMAL(38,6)) AS base_spend, CAST(landed AS DECIMAL(38,6)) AS landed_spend,
+       CAST(landed - base AS DECIMAL(38,6)) AS tariff_dollars, e AS tariff_exposure,
+       r AS on_time_rate, f AS defect_rate, lead_sum::DOUBLE / n AS avg_lead_time_days, s AS lead_time_stdev_days,
+       customs::DOUBLE / n AS avg_customs_days, score AS composite_risk_score,
+       CASE WHEN score >= 30 THEN 'Red' WHEN score >= 15 THEN 'Yellow' ELSE 'Green' END AS rag_status
+FROM scored
+"""
+
+SUPPLIER_MONTHLY_TREND_SQL = _CLEAN_CTE + """monthly AS (
+    SELECT supplier_id, date_trunc('month', actual_delivery_date) AS m, count(*) AS n,
+           count(*) FILTER (WHERE on_time_flag = 1) AS on_time
+    FROM clean WHERE po_status = 'Delivered' AND actual_delivery_date IS NOT NULL
+    GROUP BY supplier_id, date_trunc('month', actual_delivery_date)
+)
+SELECT supplier_id, strftime(m, '%Y-%m') AS delivery_month, n::BIGINT AS delivered_pos, on_time::BIGINT AS on_time_pos,
+       on_time / n::DOUBLE AS on_time_rate,
+       sum(on_time) OVER w / sum(n) OVER w AS trailing_3m_rate
+FROM monthly
+WINDOW w AS (PARTITION BY supplier_id ORDER BY year(m) * 12 + month(m) RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""

@@ -310,3 +310,73 @@ def incremental_order_merge(
         batch = purchase_orders.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
         merged.merge_batch(batch, batch_id, suppliers, tariffs)
     return merged.read().select(*MERGE_COLUMNS)
+
+
+# Reference SQL (DuckDB) for what the stored jobs return.
+RAW_INGEST_SQL = """
+SELECT 'suppliers' AS table_name, count(*)::BIGINT AS row_count FROM suppliers
+UNION ALL SELECT 'tariff_reference', count(*)::BIGINT FROM tariff_reference
+UNION ALL SELECT 'tariff_scenarios', count(*)::BIGINT FROM tariff_scenarios
+UNION ALL SELECT 'purchase_orders', count(*)::BIGINT FROM purchase_orders
+UNION ALL SELECT 'quality_defects', count(*)::BIGINT FROM quality_defects
+"""
+
+INCREMENTAL_ORDER_MERGE_SQL = "WITH clean AS (" + cleaning.CLEAN_ORDERS_SQL + """)
+SELECT po_id, supplier_id, po_status, ingest_seq, lead_time_days, on_time_flag, base_effective_rate, landed_spend_usd
+FROM clean
+"""
+
+BI_FLAT_EXPORT_SQL = "WITH clean AS (" + cleaning.CLEAN_ORDERS_SQL + """)
+SELECT po_id, supplier_id, strftime(po_date, '%Y-%m-%d') AS po_date,
+       strftime(actual_delivery_date, '%Y-%m-%d') AS actual_delivery_date,
+       strftime(po_date, '%Y-%m') AS po_year_month, lead_time_days,
+       CAST(landed_spend_usd AS VARCHAR) AS landed_spend_usd
+FROM clean
+"""
+
+SNAPSHOT_BACKFILL_SQL = "WITH clean AS (" + cleaning.CLEAN_ORDERS_SQL + """),
+per_month AS (
+    SELECT supplier_id, date_trunc('month', po_date) AS month,
+           count(*) FILTER (WHERE po_status = 'Delivered') AS delivered,
+           count(*) FILTER (WHERE po_status = 'Delivered' AND on_time_flag = 1) AS on_time,
+           count(*) FILTER (WHERE po_status = 'Delivered' AND defect_flag = 'Y') AS defects,
+           sum(lead_time_days::HUGEINT) FILTER (WHERE po_status = 'Delivered') AS lead_sum,
+           sum(lead_time_days::HUGEINT * lead_time_days) FILTER (WHERE po_status = 'Delivered') AS lead_sq,
+           sum(base_spend_usd) FILTER (WHERE po_status = 'Delivered') AS base,
+           sum(landed_spend_usd) FILTER (WHERE po_status = 'Delivered') AS landed
+    FROM clean GROUP BY supplier_id, date_trunc('month', po_date)
+),
+months AS (
+    SELECT unnest(generate_series(min(date_trunc('month', po_date)), max(date_trunc('month', po_date)),
+                                  INTERVAL 1 MONTH)) AS month
+    FROM clean
+),
+spine AS (SELECT s.supplier_id, m.month FROM suppliers s CROSS JOIN months m),
+running AS (
+    SELECT sp.supplier_id, sp.month,
+           coalesce(sum(p.delivered) OVER w, 0) AS n, coalesce(sum(p.on_time) OVER w, 0) AS on_time,
+           coalesce(sum(p.defects) OVER w, 0) AS defects, coalesce(sum(p.lead_sum) OVER w, 0) AS lead_sum,
+           coalesce(sum(p.lead_sq) OVER w, 0) AS lead_sq, coalesce(sum(p.base) OVER w, 0) AS base,
+           coalesce(sum(p.landed) OVER w, 0) AS landed
+    FROM spine sp LEFT JOIN per_month p ON p.supplier_id = sp.supplier_id AND p.month = sp.month
+    WINDOW w AS (PARTITION BY sp.supplier_id ORDER BY sp.month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+figures AS (
+    SELECT *, CASE WHEN n > 0 THEN on_time / n::DOUBLE ELSE 0.0 END AS r,
+           CASE WHEN n > 0 THEN defects / n::DOUBLE ELSE 0.0 END AS f,
+           CASE WHEN n > 0 THEN sqrt(greatest((n::HUGEINT * lead_sq - lead_sum * lead_sum)::DOUBLE
+                / (n::DOUBLE * n::DOUBLE), 0)) ELSE 0.0 END AS s,
+           CASE WHEN base > 0 THEN (landed - base)::DOUBLE / base::DOUBLE ELSE 0.0 END AS e
+    FROM running
+),
+scored AS (
+    SELECT *, printf('%.1f', 0.30 * ((1.0 - r) * 100.0) + 0.20 * least(s / 20.0 * 100.0, 100.0)
+                          + 0.25 * (e * 100.0) + 0.25 * (f * 100.0))::DOUBLE AS score
+    FROM figures
+)
+SELECT strftime(month, '%Y-%m') AS as_of_month, supplier_id, n::BIGINT AS delivered_pos,
+       printf('%.4f', r)::DOUBLE AS on_time_rate, printf('%.4f', e)::DOUBLE AS tariff_exposure_pct,
+       printf('%.4f', f)::DOUBLE AS defect_rate_pct, score AS composite_risk_score,
+       CASE WHEN score >= 30 THEN 'Red' WHEN score >= 15 THEN 'Yellow' ELSE 'Green' END AS rag_status
+FROM scored
+"""

@@ -20,3 +20,9 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[st
     if "purchase_orders" in tables:
         first_submissions(tables["purchase_orders"]).createOrReplaceTempView(DEDUPLICATED_VIEW)
     return [*tables, DEDUPLICATED_VIEW]
+
+
+# Reference SQL (DuckDB) for the deduplicated view.
+DEDUPLICATED_ORDERS_SQL = """
+SELECT * FROM purchase_orders QUALIFY row_number() OVER (PARTITION BY po_id ORDER BY ingest_seq) = 1
+"""
