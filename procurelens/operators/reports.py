@@ -23,6 +23,7 @@ from procurelens.functions.kpis import (
     risk_penalties,
     share,
 )
+from procurelens.functions.ordering import with_global_order
 from procurelens.functions.rounding import round_exact, round_money, round_quotient
 from procurelens.operators.cleaning import CLEAN_ORDERS_SQL
 from procurelens.operators.scorecard import SCORECARD_FIGURES_SQL
@@ -344,24 +345,20 @@ def supplier_monthly_trend(rows: DataFrame) -> DataFrame:
 def supplier_spend_concentration(figures: DataFrame) -> DataFrame:
     """Suppliers ranked by delivered landed spend with share and cumulative share.
 
-    Ranking over all suppliers needs one ordered pass over the per-supplier
-    table (one row per supplier, never per order).
+    Ranks and running sums come from a distributed global ordering, so no
+    task ever holds the whole supplier table.
     """
-    landed = F.col("landed_spend").cast("double")
-    ordered = Window.orderBy(F.desc("landed_spend"), "supplier_id")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
-    base = figures.select("supplier_id", landed.alias("landed_spend"))
-    total = F.sum("landed_spend").over(everything)
-    with_share = base.withColumn(
-        "share", F.when(total != 0, F.col("landed_spend") / total).otherwise(F.lit(0.0))
-    )
-    return with_share.select(
+    base = figures.select("supplier_id", F.col("landed_spend").cast("double").alias("landed_spend"))
+    ordered = with_global_order(
+        base, [F.desc("landed_spend"), F.asc("supplier_id")], "spend_rank", running_of="landed_spend"
+    )
+    total = F.col("total_landed_spend")
+    return ordered.select(
         "supplier_id",
-        F.row_number().over(ordered).alias("spend_rank"),
+        "spend_rank",
         "landed_spend",
-        "share",
-        F.sum("share").over(running).alias("cumulative_share"),
+        F.when(total != 0, F.col("landed_spend") / total).otherwise(F.lit(0.0)).alias("share"),
+        F.when(total != 0, F.col("running_landed_spend") / total).otherwise(F.lit(0.0)).alias("cumulative_share"),
     )
 
 
@@ -415,9 +412,22 @@ def risk_components(figures: DataFrame, config: ScorecardConfig = DEFAULT_CONFIG
 
 def ranked_summary(scorecard: DataFrame) -> DataFrame:
     """Suppliers from lowest to highest risk with their headline figures."""
-    order = Window.orderBy("composite_risk_score", "supplier_id")
-    return scorecard.select(
-        F.row_number().over(order).alias("position"),
+    ordered = with_global_order(
+        scorecard.select(
+            "supplier_id",
+            "supplier_name",
+            "country",
+            "on_time_rate",
+            "avg_lead_time_days",
+            "total_landed_spend",
+            "composite_risk_score",
+            "rag_status",
+        ),
+        [F.asc("composite_risk_score"), F.asc("supplier_id")],
+        "position",
+    )
+    return ordered.select(
+        "position",
         "supplier_id",
         "supplier_name",
         "country",
