@@ -249,7 +249,11 @@ BACKFILL_COLUMNS = [
 def snapshot_backfill(
     spark: SparkSession, source_dir: str, target: str | None = None, config: ScorecardConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Month-end cumulative scorecards for every month of the order history, stored by month."""
+    """Month-end cumulative scorecards for every month of the order history.
+
+    All months are computed in one pass and written by one job, one folder per
+    month (``as_of_month=yyyy-MM``), published together by one commit.
+    """
     clean = cleaning.clean_orders(
         read_table(spark, source_dir, "purchase_orders"),
         read_table(spark, source_dir, "suppliers"),
@@ -258,10 +262,10 @@ def snapshot_backfill(
     cards = monthly_cumulative_scorecards(clean, read_table(spark, source_dir, "suppliers"), config)
     store = PartStore(spark, _target(spark, target, "snapshot_backfill"))
     part, attempt = run_id(), store.new_attempt()
-    store.write(cards.select(*BACKFILL_COLUMNS).repartition("as_of_month").sortWithinPartitions("as_of_month"),
-                "monthly_snapshots", part, attempt)
+    months = cards.select(*BACKFILL_COLUMNS).repartition("as_of_month").sortWithinPartitions("supplier_id")
+    store.write(months, "monthly_snapshots", part, attempt, partition_by=["as_of_month"])
     store.commit(part, attempt)
-    return store.read("monthly_snapshots", [part])
+    return store.read("monthly_snapshots", [part]).select(*BACKFILL_COLUMNS)
 
 
 def _next_start(start: dt.datetime, unit: str) -> dt.datetime:

@@ -58,10 +58,21 @@ class PartStore:
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
 
-    def write(self, df: DataFrame, table: str, part_id: str, attempt: str, fmt: str = "parquet", **options) -> str:
+    def write(
+        self,
+        df: DataFrame,
+        table: str,
+        part_id: str,
+        attempt: str,
+        fmt: str = "parquet",
+        partition_by: list[str] | None = None,
+        **options,
+    ) -> str:
         """Write one table of a part; invisible to readers until ``commit``."""
         path = self.part_path(table, part_id, attempt)
         writer = df.write.mode("errorifexists").format(fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         for key, value in options.items():
             writer = writer.option(key, value)
         writer.save(path)

@@ -171,3 +171,18 @@ def test_export_round_trip(spark, workdir, source):
     assert rows["PO-400"]["actual_delivery_date"] is None
     assert rows["PO-300"]["po_year_month"] == "2025-01"
     assert rows["PO-300"]["landed_spend_usd"] == "5400.000000"
+
+
+def test_ingest_reads_csv_by_column_name(spark, workdir, source):
+    _, tables = source
+    folder = f"{workdir}/csv"
+    for name, df in tables.items():
+        columns = list(reversed(df.columns)) + ["extra_column"]
+        df.withColumn("extra_column", F.lit("x")).select(*columns).coalesce(1).write.option("header", True).csv(
+            f"{folder}/{name}.csv")
+    counts = {r["table_name"]: r["row_count"] for r in runs.raw_ingest(spark, folder, target=f"{workdir}/c", fmt="csv").collect()}
+    assert counts["purchase_orders"] == 11 and counts["suppliers"] == 3
+    stored = PartStore(spark, f"{workdir}/c").read_latest("purchase_orders")
+    assert dict(stored.dtypes)["unit_cost_usd"] == "decimal(12,2)"
+    row = stored.where(F.col("po_id") == "PO-300").first()
+    assert row["hs_code"] == "8537.10" and row["actual_delivery_date"] == "2025-01-31"
