@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.strip understands it: ASCII blanks and tabs, the
 # information separators 0x1C-0x1F and the Unicode space characters.
-_WHITESPACE = (
-    r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+WHITESPACE_CHARACTERS = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Letters separated by single spaces: here initcap already gives title case.
+_PLAIN_WORDS = r"^\p{L}+( \p{L}+)*$"
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -19,7 +23,7 @@ def _as_col(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove surrounding white space, tabs included; null stays null."""
-    return F.regexp_replace(_as_col(c), f"^{_WHITESPACE}+|{_WHITESPACE}+$", "")
+    return F.btrim(_as_col(c), F.lit(WHITESPACE_CHARACTERS))
 
 
 def title_case(c: Column | str) -> Column:
@@ -29,5 +33,7 @@ def title_case(c: Column | str) -> Column:
     non-letter, each piece is capitalised, and the pieces are joined again:
     ``in-transit`` becomes ``In-Transit``.
     """
-    pieces = F.split(_as_col(c), r"(?<=\P{L})")
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    text = _as_col(c)
+    pieces = F.split(text, r"(?<=\P{L})")
+    general = F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    return F.when(text.rlike(_PLAIN_WORDS), F.initcap(text)).otherwise(general)

@@ -186,3 +186,13 @@ def test_ingest_reads_csv_by_column_name(spark, workdir, source):
     assert dict(stored.dtypes)["unit_cost_usd"] == "decimal(12,2)"
     row = stored.where(F.col("po_id") == "PO-300").first()
     assert row["hs_code"] == "8537.10" and row["actual_delivery_date"] == "2025-01-31"
+
+
+def test_unseen_gives_the_same_rows_with_and_without_broadcast(spark):
+    from procurelens.plans.merge import unseen
+
+    candidates = spark.createDataFrame([(f"PO-{i}", i) for i in range(50)], "po_id string, n int")
+    stored = spark.createDataFrame([(f"PO-{i}",) for i in range(0, 200, 3)], "po_id string")
+    small = sorted(tuple(r) for r in unseen(candidates, stored).collect())
+    large = sorted(tuple(r) for r in unseen(candidates, stored, max_broadcast_ids=0).collect())
+    assert small == large == sorted((f"PO-{i}", i) for i in range(50) if i % 3)
