@@ -1,41 +1,38 @@
 """Decimal rounding of doubles judged on their exact binary value, ties to even.
 
-Spark's ``round`` and ``bround`` work on the shortest decimal text of a double, so
-14.95 (stored as 14.9499999...) rounds up to 15.0, while the exact value rounds
-down to 14.9.  A tier boundary sits at 15.0, so the difference matters.  The
-helper below decides the rounding direction exactly with an error-free product
-(Dekker's two-product) and stays a plain column expression inside codegen.
+Spark's ``round`` and ``bround`` work on the shortest decimal text of a double,
+so 14.95 (stored as 14.9499999...) rounds up to 15.0, while the exact value
+rounds down to 14.9.  A tier boundary sits at 15.0, so the difference matters.
+``format_number`` rounds the exact value half-to-even through Java's
+DecimalFormat, except that it misjudges magnitudes below one unit of the last
+place; those can only round to zero or to one unit, which is decided here by
+comparing with the double nearest to half a unit, whose side of the true half
+is fixed per number of places.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2**27 + 1: splits a double into two halves whose products are exact.
-_SPLITTER = 134217729.0
-
 
 def round_exact(x: Column | str, places: int) -> Column:
     """Round a double to ``places`` decimals: nearest on the exact value, ties to even."""
     if not 0 <= places <= 8:
         raise ValueError("places must lie in 0..8")
     value = (F.col(x) if isinstance(x, str) else x).cast("double")
-    scale = float(10**places)
-    product = value * F.lit(scale)
-    # scale needs fewer than 27 bits, so only the value is split.
-    spread = F.lit(_SPLITTER) * value
-    high = spread - (spread - value)
-    low = value - high
-    error = (high * F.lit(scale) - product) + low * F.lit(scale)
-    floor = F.floor(product)
-    fraction = product - floor.cast("double")
-    above_half = (fraction > 0.5) | (
-        (fraction == 0.5) & ((error > 0) | ((error == 0) & (floor % 2 != 0)))
-    )
-    rounded = (floor + F.when(above_half, 1).otherwise(0)).cast("double") / F.lit(scale)
+    unit = 1.0 / 10**places
+    half = 0.5 / 10**places
+    # Whether the double nearest to half a unit lies above the true half.
+    half_is_above = Fraction(half) > Fraction(1, 2 * 10**places)
+    magnitude = F.abs(value)
+    rounds_up = (magnitude > F.lit(half)) | ((magnitude == F.lit(half)) & F.lit(half_is_above))
+    below_unit = F.when(rounds_up, F.signum(value) * F.lit(unit)).otherwise(F.lit(0.0))
+    formatted = F.regexp_replace(F.format_number(value, places), ",", "").cast("double")
     # Adding 0.0 turns a negative zero into zero.
-    return rounded + F.lit(0.0)
+    return F.when(magnitude < F.lit(unit), below_unit).otherwise(formatted) + F.lit(0.0)
 
 
 def round_money(x: Column | str) -> Column:

@@ -10,10 +10,12 @@ from procurelens.functions.rounding import round_exact, round_quotient
 
 def _values():
     rng = random.Random(7)
-    values = [14.95, 29.95, 12.25, 61.25, 0.00005, 2.675, -2.5, -0.05, 0.0, 1e-9, 123456.785, 0.125, 99.95]
+    values = [14.95, 29.95, 12.25, 61.25, 0.00005, 2.675, -2.5, -0.05, 0.0, 1e-9, 123456.785, 0.125, 99.95,
+              0.5, -0.5, 1.5, 0.0005, 0.005, 0.05, -0.00005, 4.9999999e-5, 7.5e-05, 1e-12, 1234567.125]
     values += [rng.uniform(-200, 200) for _ in range(3000)]
     values += [round(rng.uniform(0, 100), 2) + 0.005 for _ in range(1000)]
     values += [rng.randint(0, 10**6) / 2 ** rng.randint(1, 12) for _ in range(1000)]
+    values += [rng.random() * 10 ** rng.randint(-8, 6) for _ in range(2000)]
     return values
 
 
