@@ -196,3 +196,20 @@ def test_unseen_gives_the_same_rows_with_and_without_broadcast(spark):
     small = sorted(tuple(r) for r in unseen(candidates, stored).collect())
     large = sorted(tuple(r) for r in unseen(candidates, stored, max_broadcast_ids=0).collect())
     assert small == large == sorted((f"PO-{i}", i) for i in range(50) if i % 3)
+
+
+def test_unreadable_history_fails_the_monthly_run_and_keeps_it(spark, workdir, source):
+    import glob
+
+    folder, tables = source
+    target = f"{workdir}/broken-history"
+    seeded = SnapshotHistory(spark, f"{target}/history")
+    seeded.append(scorecard.supplier_scorecard(expected_clean(tables), tables["suppliers"]), "2025-01",
+                  dt.datetime(2025, 1, 31))
+    marker = glob.glob(f"{target}/history/_commits/*/part-*")[0]
+    with open(marker, "w") as handle:
+        handle.write("{not json")  # deliberately corrupted for the test
+    with pytest.raises(Exception):
+        runs.monthly_refresh_alerts(spark, folder, tag="2025-02", target=target)
+    assert len(glob.glob(f"{target}/history/_commits/*")) == 1
+    assert not glob.glob(f"{target}/alerts/_commits/*")
