@@ -213,3 +213,23 @@ def test_unreadable_history_fails_the_monthly_run_and_keeps_it(spark, workdir, s
         runs.monthly_refresh_alerts(spark, folder, tag="2025-02", target=target)
     assert len(glob.glob(f"{target}/history/_commits/*")) == 1
     assert not glob.glob(f"{target}/alerts/_commits/*")
+
+
+def test_watermarked_monthly_counts_drop_late_landings(spark, workdir):
+    folder = f"{workdir}/late"
+    batches = [
+        [fx.po_row(1, "PO-A", "SUP-001", "2025-06-01", "2025-06-20", "", 1, 1, 0, "N", "Open"),
+         fx.po_row(2, "PO-B", "SUP-001", "2025-06-10", "2025-06-20", "", 1, 1, 0, "N", "Open")],
+        [fx.po_row(4, "PO-A", "SUP-001", "2025-06-01", "2025-06-20", "", 1, 1, 0, "N", "Open"),
+         fx.po_row(5, "PO-D", "SUP-001", "2025-06-20", "2025-07-20", "", 1, 1, 0, "N", "Open")],
+        [fx.po_row(6, "PO-C", "SUP-001", "2025-01-05", "2025-01-20", "", 1, 1, 0, "N", "Open")],
+    ]
+    tables = fx.inputs(spark)
+    fx.write_inputs({k: v for k, v in tables.items() if k != "purchase_orders"}, folder)
+    for rows in batches:
+        spark.createDataFrame(rows, tables["purchase_orders"].schema).coalesce(1).write.mode("append").parquet(
+            f"{folder}/purchase_orders.parquet")
+        time.sleep(1.1)
+    got = {r["order_month"]: r["orders"] for r in
+           streaming.streaming_monthly_orders_watermarked(spark, folder, target=f"{workdir}/wm").collect()}
+    assert got == {"2025-06": 3}
