@@ -510,3 +510,59 @@ SELECT country, hs_code, base_effective_rate,
 FROM tariff_reference
 WHERE base_effective_rate IS DISTINCT FROM base_mfn_rate + section_301_rate + section_122_surcharge
 """
+
+
+def _row_rules_sql() -> str:
+    """Reference SQL (DuckDB) for every broken row rule, built from the rule tables above."""
+    keys = {
+        "suppliers": "supplier_id",
+        "tariff_reference": "concat_ws('|', country, hs_code)",
+        "tariff_scenarios": "scenario_name",
+        "purchase_orders": "CAST(ingest_seq AS VARCHAR)",
+        "quality_defects": "defect_id",
+    }
+    enums = {
+        "suppliers": {"region": REGIONS, "usmca_qualifying": USMCA_VALUES},
+        "tariff_reference": {"usmca_qualifying": USMCA_VALUES},
+        "tariff_scenarios": {"adjustment_type": ADJUSTMENT_TYPES},
+        "purchase_orders": {"defect_flag": DEFECT_FLAGS, "po_status": PO_STATUSES},
+        "quality_defects": {"resolution": RESOLUTIONS},
+    }
+    ranges = {
+        "tariff_reference": {c: f"{c} < 0 OR {c} > 1" for c in RATE_COLUMNS},
+        "purchase_orders": {
+            "quantity": "quantity <= 0",
+            "unit_cost_usd": "unit_cost_usd < 0",
+            "customs_clearance_days": "customs_clearance_days < 0",
+        },
+        "quality_defects": {"defect_qty": "defect_qty <= 0"},
+    }
+    types = {
+        "purchase_orders": {
+            "po_date": "try_strptime(po_date, '%Y-%m-%d') IS NULL",
+            "promised_delivery_date": "try_strptime(promised_delivery_date, '%Y-%m-%d') IS NULL",
+            "actual_delivery_date": "actual_delivery_date <> '' AND try_strptime(actual_delivery_date, '%Y-%m-%d') IS NULL",
+        }
+    }
+    parts = []
+    for table, columns in DECLARED_COLUMNS.items():
+        key = keys[table]
+
+        def select(column: str, rule: str, condition: str) -> str:
+            return (
+                f"SELECT '{table}' AS table_name, {key} AS row_key, '{column}' AS column_name, "
+                f"'{rule}' AS rule FROM {table} WHERE {condition}"
+            )
+
+        parts += [select(c, "not_null", f"{c} IS NULL") for c in columns if c not in NULLABLE[table]]
+        for column, allowed in enums.get(table, {}).items():
+            listed = ", ".join(f"'{v}'" for v in allowed)
+            parts.append(select(column, "enum", f"{column} IS NOT NULL AND {column} NOT IN ({listed})"))
+        for column, broken in ranges.get(table, {}).items():
+            parts.append(select(column, "range", f"{column} IS NOT NULL AND ({broken})"))
+        for column, broken in types.get(table, {}).items():
+            parts.append(select(column, "type", f"{column} IS NOT NULL AND {broken}"))
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+ROW_RULE_VIOLATIONS_SQL = _row_rules_sql()

@@ -266,3 +266,25 @@ SELECT
     CASE WHEN score >= 30 THEN 'Red' WHEN score >= 15 THEN 'Yellow' ELSE 'Green' END AS rag_status
 FROM rounded
 """
+
+SCORECARD_VALIDATION_SQL = (
+    "WITH card AS ("
+    + SCORECARD_FIGURES_SQL
+    + _CARD_SELECT
+    + """)
+SELECT supplier_id, 'rag_status' AS column_name, 'tier' AS rule FROM card
+WHERE rag_status <> CASE WHEN composite_risk_score >= 30 THEN 'Red'
+                         WHEN composite_risk_score >= 15 THEN 'Yellow' ELSE 'Green' END
+UNION ALL
+SELECT supplier_id, 'composite_risk_score', 'range' FROM card
+WHERE composite_risk_score < 0 OR composite_risk_score > 100
+UNION ALL
+SELECT supplier_id, 'on_time_rate', 'range' FROM card WHERE on_time_rate < 0 OR on_time_rate > 1
+UNION ALL
+SELECT supplier_id, 'tariff_exposure_pct', 'range' FROM card WHERE tariff_exposure_pct < 0 OR tariff_exposure_pct > 1
+UNION ALL
+SELECT supplier_id, 'defect_rate_pct', 'range' FROM card WHERE defect_rate_pct < 0 OR defect_rate_pct > 1
+UNION ALL
+SELECT supplier_id, 'supplier_name', 'not_null' FROM card WHERE supplier_name IS NULL
+"""
+)

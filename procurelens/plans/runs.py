@@ -384,3 +384,8 @@ SELECT strftime(month, '%Y-%m') AS as_of_month, supplier_id, n::BIGINT AS delive
        CASE WHEN score >= 30 THEN 'Red' WHEN score >= 15 THEN 'Yellow' ELSE 'Green' END AS rag_status
 FROM scored
 """
+
+SCORECARD_REFRESH_SQL = "WITH card AS (" + scorecard.SUPPLIER_SCORECARD_SQL + """)
+SELECT supplier_id, supplier_name, delivered_pos, on_time_rate, total_landed_spend, composite_risk_score, rag_status
+FROM card ORDER BY composite_risk_score, supplier_id
+"""
