@@ -58,82 +58,102 @@ def committed_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def on_time_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time delivery percentage per supplier name, country and region, best first."""
     return reports.on_time_report(clean_rows(spark, source_dir))
 
 
 def lead_time_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead-time mean and volatility per supplier name (measured deliveries only), most volatile first."""
     return reports.lead_time_report(clean_rows(spark, source_dir))
 
 
 def landed_cost_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quoted against landed unit cost and total spend per supplier name over priced, duty-matched deliveries."""
     return reports.landed_cost_report(clean_rows(spark, source_dir))
 
 
 def defect_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of deliveries flagged defective and defective units per supplier name, worst first."""
     return reports.defect_report(clean_rows(spark, source_dir), _read(spark, source_dir, "quality_defects"))
 
 
 def priced_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The risk score over priced, duty-matched deliveries only, with percentages as in the SQL report."""
     return reports.priced_scorecard(clean_rows(spark, source_dir))
 
 
 def measures_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard measures, score and tier per origin country and product category."""
     return reports.group_measures(clean_rows(spark, source_dir), ["country", "product_category"])
 
 
 def measures_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries, landed spend, duty and on-time rate at region, country and category subtotal levels."""
     return reports.measures_cube(clean_rows(spark, source_dir))
 
 
 def portfolio_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline landed spend, duty, on-time rate and defect rate over all deliveries."""
     return reports.portfolio_kpis(clean_rows(spark, source_dir))
 
 
 def spend_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each supplier's delivered landed spend split into base cost and duty."""
     return reports.spend_breakdown(unordered_scorecard(spark, source_dir))
 
 
 def monthly_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean lead time per order month and supplier name."""
     return reports.monthly_lead_time(clean_rows(spark, source_dir))
 
 
 def country_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Defect rate and mean customs clearance days per origin country."""
     return reports.country_quality(clean_rows(spark, source_dir))
 
 
 def supplier_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time rate per supplier and delivery month with a trailing three-month rate."""
     return reports.supplier_monthly_trend(clean_rows(spark, source_dir))
 
 
 def supplier_spend_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suppliers ranked by delivered landed spend with share and cumulative share."""
     return reports.supplier_spend_concentration(supplier_figures(spark, source_dir))
 
 
 def scorecard_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scorecard rows plus a blended TOTAL row."""
     return reports.scorecard_totals(supplier_figures(spark, source_dir))
 
 
 def risk_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each supplier's score as four driver penalties and weighted points."""
     return reports.risk_components(supplier_figures(spark, source_dir))
 
 
 def ranked_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suppliers from lowest to highest risk with headline figures and their position."""
     return reports.ranked_summary(unordered_scorecard(spark, source_dir))
 
 
 def briefing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The executive briefing table as display text, lowest risk first."""
     return reports.briefing_rows(unordered_scorecard(spark, source_dir))
 
 
 def tariff_exposure_by_country_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered spend and duty per origin country and HS code against the schedule rate."""
     return reports.tariff_exposure_by_country_code(clean_rows(spark, source_dir))
 
 
 def untariffed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """POs of known suppliers priced duty-free because no schedule row matches."""
     return reports.untariffed_orders(clean_rows(spark, source_dir))
 
 
 def weight_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores and tiers of every supplier under several weight sets."""
     return reports.weight_sensitivity(supplier_figures(spark, source_dir))
 
 
@@ -141,22 +161,26 @@ def weight_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scenario_rate_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scenario duty rate per supplier and scenario, with the rule that set it."""
     return scenarios.scenario_rate_grid(
         unordered_scorecard(spark, source_dir), _read(spark, source_dir, "tariff_scenarios")
     )
 
 
 def scenario_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every supplier's delivered spend under every tariff scenario against current landed spend."""
     return scenarios.scenario_impact(
         unordered_scorecard(spark, source_dir), _read(spark, source_dir, "tariff_scenarios")
     )
 
 
 def scenario_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total landed spend and change for each scenario."""
     return scenarios.scenario_portfolio(scenario_impact(spark, source_dir))
 
 
 def scenario_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scenario landed spend with one column per supplier name and a total column."""
     return scenarios.scenario_matrix(scenario_impact(spark, source_dir))
 
 
@@ -170,6 +194,7 @@ def selected_scenario(spark: SparkSession, source_dir: str, scenario_name: str |
 
 
 def scenario_measures_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scenario rate, landed spend and change per origin country."""
     return scenarios.scenario_measures_by_country(
         clean_rows(spark, source_dir), _read(spark, source_dir, "tariff_scenarios")
     )
@@ -183,18 +208,22 @@ def _history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prior_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All rows of the most recently appended scorecard snapshot."""
     return history.prior_snapshot(_history(spark, source_dir))
 
 
 def snapshot_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored snapshots in append order with tag, time and supplier rows."""
     return history.snapshot_inventory(_history(spark, source_dir))
 
 
 def snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score, on-time and defect deltas and tier changes between the last two snapshots."""
     return history.snapshot_diff(_history(spark, source_dir))
 
 
 def alert_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All four change alerts between the last two snapshots."""
     return history.alert_feed(_history(spark, source_dir), DEFAULT_CONFIG.alerts)
 
 
@@ -202,6 +231,7 @@ _ALERT_COLUMNS = ["supplier_id", "alert_type", "prior_metric", "current_metric",
 
 
 def alert_rag_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tier changes between the last two snapshots."""
     return history.alerts_of_type(
         alert_feed(spark, source_dir),
         "RAG STATUS MIGRATION",
@@ -210,22 +240,27 @@ def alert_rag_migration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def alert_score_surge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk scores that rose by at least five points."""
     return history.alerts_of_type(alert_feed(spark, source_dir), "RISK SCORE SURGE", _ALERT_COLUMNS)
 
 
 def alert_delivery_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time rates that fell by at least five points."""
     return history.alerts_of_type(alert_feed(spark, source_dir), "DELIVERY DETERIORATION", _ALERT_COLUMNS)
 
 
 def alert_defect_spike(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Defect rates that rose by at least two points."""
     return history.alerts_of_type(alert_feed(spark, source_dir), "QUALITY WARNING", _ALERT_COLUMNS)
 
 
 def alert_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alert rules replayed over every consecutive pair of snapshots."""
     return history.alert_history(_history(spark, source_dir), DEFAULT_CONFIG.alerts)
 
 
 def tier_migration_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suppliers moving between tiers from each snapshot to the next."""
     return history.tier_migration_matrix(_history(spark, source_dir))
 
 
@@ -233,18 +268,22 @@ def tier_migration_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def row_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw value that breaks a not-null, enum, range or date rule."""
     return quality.row_rule_violations(read_inputs(spark, source_dir))
 
 
 def scorecard_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scorecard fields that are null, out of range or disagree with the tier."""
     return quality.scorecard_validation(unordered_scorecard(spark, source_dir))
 
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated primary keys in suppliers, duty schedule, scenarios and defect log."""
     return quality.key_violations(read_inputs(spark, source_dir))
 
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """POs and defect rows whose supplier or PO does not exist."""
     return quality.orphan_rows(
         _read(spark, source_dir, "purchase_orders"),
         _read(spark, source_dir, "suppliers"),
@@ -253,40 +292,49 @@ def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_po_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PO ids submitted more than once."""
     return quality.duplicate_po_ids(_read(spark, source_dir, "purchase_orders"))
 
 
 def missing_cost_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw PO rows without a unit cost."""
     return quality.missing_cost_count(_read(spark, source_dir, "purchase_orders"))
 
 
 def distinct_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw spelling of incoterm, freight mode and product category."""
     return quality.distinct_spellings(_read(spark, source_dir, "purchase_orders"))
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw, duplicate, missing-cost, in-transit, clean and delivered counts."""
     return quality.cleaning_audit(_read(spark, source_dir, "purchase_orders"))
 
 
 def quality_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six data-quality checks on the raw feed."""
     return quality.quality_log(_read(spark, source_dir, "purchase_orders"))
 
 
 def resubmission_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PO ids whose repeated submissions disagree."""
     return quality.resubmission_conflicts(_read(spark, source_dir, "purchase_orders"))
 
 
 def defect_log_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Defect flags without log rows and log rows without a flag."""
     return quality.defect_log_reconciliation(
         clean_orders(spark, source_dir), _read(spark, source_dir, "quality_defects")
     )
 
 
 def supplier_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier names held by several supplier ids."""
     return quality.supplier_name_collisions(_read(spark, source_dir, "suppliers"))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """POs whose first submission landed more than 14 days after the order date."""
     return quality.late_arrivals(_read(spark, source_dir, "purchase_orders"))
 
 
@@ -300,20 +348,24 @@ def deduplicated_orders_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_lead_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile lead time per supplier."""
     return estimates.approx_lead_time_quantiles(clean_rows(spark, source_dir))
 
 
 def approx_distinct_pos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct PO ids per supplier and order month."""
     return estimates.approx_distinct_pos(_read(spark, source_dir, "purchase_orders"))
 
 
 def audit_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible stratified sample of clean POs per supplier."""
     return estimates.audit_sample(clean_orders(spark, source_dir), fraction, seed).select(
         "po_id", "supplier_id", "po_status", "landed_spend_usd"
     )
 
 
 def tariff_rate_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duty-schedule rows whose effective rate differs from the sum of its components."""
     return quality.tariff_rate_consistency(_read(spark, source_dir, "tariff_reference"))
 
 
@@ -327,4 +379,5 @@ def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lead_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next-month mean and 90th-percentile lead time per supplier."""
     return risk_model.lead_time_forecast(clean_orders(spark, source_dir))
