@@ -18,15 +18,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _half_is_above(places: int) -> bool:
+    """Whether the double nearest to half a unit lies above the true half."""
+    return Fraction(0.5 / 10**places) > Fraction(1, 2 * 10**places)
+
+
 def round_exact(x: Column | str, places: int) -> Column:
-    """Round a double to ``places`` decimals: nearest on the exact value, ties to even."""
+    """Round a double to ``places`` decimals: nearest on the exact value, ties to even.
+
+    A column name is rounded through one SQL expression (a single call to
+    build); any other column expression through the same steps as columns.
+    """
     if not 0 <= places <= 8:
         raise ValueError("places must lie in 0..8")
-    value = (F.col(x) if isinstance(x, str) else x).cast("double")
     unit = 1.0 / 10**places
     half = 0.5 / 10**places
-    # Whether the double nearest to half a unit lies above the true half.
-    half_is_above = Fraction(half) > Fraction(1, 2 * 10**places)
+    half_is_above = _half_is_above(places)
+    if isinstance(x, str):
+        v = f"CAST(`{x}` AS DOUBLE)"
+        u = f"CAST('{unit!r}' AS DOUBLE)"
+        h = f"CAST('{half!r}' AS DOUBLE)"
+        return F.expr(
+            f"CASE WHEN abs({v}) < {u} THEN "
+            f"CASE WHEN abs({v}) > {h} OR (abs({v}) = {h} AND {str(half_is_above).upper()}) "
+            f"THEN signum({v}) * {u} ELSE 0.0D END "
+            f"ELSE CAST(regexp_replace(format_number({v}, {places}), ',', '') AS DOUBLE) END + 0.0D"
+        )
+    value = x.cast("double")
     magnitude = F.abs(value)
     rounds_up = (magnitude > F.lit(half)) | ((magnitude == F.lit(half)) & F.lit(half_is_above))
     below_unit = F.when(rounds_up, F.signum(value) * F.lit(unit)).otherwise(F.lit(0.0))

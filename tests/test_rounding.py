@@ -19,14 +19,15 @@ def _values():
     return values
 
 
-@pytest.mark.parametrize("places", [0, 1, 2, 4])
+@pytest.mark.parametrize("places", [0, 1, 2, 4, 6])
 def test_round_exact_matches_python_round(spark, places):
     values = _values()
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = [r[0] for r in df.select(round_exact("x", places)).collect()]
+    by_name, by_expression = zip(*df.select(round_exact("x", places), round_exact(F.col("x") * 1.0, places)).collect())
     expected = [round(v, places) + 0.0 for v in values]
-    mismatches = [(v, g, e) for v, g, e in zip(values, got, expected) if g != e]
-    assert not mismatches[:5]
+    for got in (by_name, by_expression):
+        mismatches = [(v, g, e) for v, g, e in zip(values, got, expected) if g != e]
+        assert not mismatches[:5]
 
 
 def test_round_exact_keeps_null(spark):
