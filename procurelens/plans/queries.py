@@ -20,38 +20,46 @@ def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_table(spark, source_dir, name)
 
 
-def clean_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean POs with supplier name and lookup flags, over the whole feed."""
-    return cleaning.clean_order_rows(
+def _clean_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
         _read(spark, source_dir, "purchase_orders"),
         _read(spark, source_dir, "suppliers"),
         _read(spark, source_dir, "tariff_reference"),
     )
 
 
+def clean_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean POs with supplier name and lookup flags, over the whole feed."""
+    return cleaning.clean_order_rows(*_clean_inputs(spark, source_dir))
+
+
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """One clean, priced row per purchase order (the first submission of each po_id)."""
     return clean_rows(spark, source_dir).select(*cleaning.CLEAN_COLUMNS)
 
 
+def _clean_and_suppliers(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    orders, suppliers, tariffs = _clean_inputs(spark, source_dir)
+    return cleaning.clean_orders(orders, suppliers, tariffs), suppliers
+
+
 def supplier_figures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unrounded per-supplier KPI figures for every master supplier."""
-    return scorecard.supplier_figures(clean_orders(spark, source_dir), _read(spark, source_dir, "suppliers"))
+    return scorecard.supplier_figures(*_clean_and_suppliers(spark, source_dir))
 
 
 def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Risk scorecard of every master supplier, lowest risk first."""
-    card = scorecard.supplier_scorecard(clean_orders(spark, source_dir), _read(spark, source_dir, "suppliers"))
-    return scorecard.ranked(card)
+    return scorecard.ranked(unordered_scorecard(spark, source_dir))
 
 
 def unordered_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scorecard.supplier_scorecard(clean_orders(spark, source_dir), _read(spark, source_dir, "suppliers"))
+    return scorecard.supplier_scorecard(*_clean_and_suppliers(spark, source_dir))
 
 
 def committed_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scorecard variant whose spend, exposure and customs days cover every status."""
-    return scorecard.committed_scorecard(clean_orders(spark, source_dir), _read(spark, source_dir, "suppliers"))
+    """Scorecard whose spend, exposure and customs days cover POs of every status."""
+    return scorecard.committed_scorecard(*_clean_and_suppliers(spark, source_dir))
 
 
 # Reports over clean POs.
