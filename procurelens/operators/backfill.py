@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from procurelens.config import DEFAULT_CONFIG, ScorecardConfig
 from procurelens.functions.kpis import composite_score, is_delivered, population_stdev, rag_status, share
 from procurelens.functions.rounding import round_exact
+from procurelens.session import checkpoint_root
 
 _SUMS = ["delivered", "on_time", "defects", "lead_sum", "lead_sum_sq", "base", "landed"]
 
@@ -34,7 +35,11 @@ def monthly_cumulative_scorecards(
         F.sum(F.when(delivered, F.col("base_spend_usd"))).alias("base"),
         F.sum(F.when(delivered, F.col("landed_spend_usd"))).alias("landed"),
     )
-    bounds = clean.agg(F.min(month).alias("first"), F.max(month).alias("last")).first()
+    # One row per supplier and month: checkpointed to the shared folder so the
+    # month bounds and the running sums read it instead of cleaning twice.
+    checkpoint_root(clean.sparkSession)
+    per_month = per_month.checkpoint(eager=True)
+    bounds = per_month.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
     if bounds is None or bounds["first"] is None:
         months = F.array().cast("array<date>")
     else:
