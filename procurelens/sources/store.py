@@ -35,7 +35,8 @@ class PartStore:
     def commits(self) -> DataFrame:
         """One row per committed part: part_id, attempt, committed_at."""
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).option("mode", "FAILFAST").json(f"{self.root}/_commits/*")
+            reader = self.spark.read.schema(_COMMIT_SCHEMA).option("mode", "FAILFAST")
+            return reader.option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
         except AnalysisException as error:
             if _missing_path(error):
                 return self.spark.createDataFrame([], _COMMIT_SCHEMA)
