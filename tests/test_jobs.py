@@ -4,9 +4,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from procurelens.operators import cleaning, scorecard
+from procurelens.operators import cleaning, history, scorecard
 from procurelens.plans import runs
 from procurelens.plans.merge import CLEAN_TABLE, CleanOrderStore
+from procurelens.schemas import SCORECARD_HISTORY
 from procurelens.sources.history_store import SnapshotHistory
 from procurelens.sources.store import PartStore
 from procurelens.streaming import jobs as streaming
@@ -233,3 +234,21 @@ def test_watermarked_monthly_counts_drop_late_landings(spark, workdir):
     got = {r["order_month"]: r["orders"] for r in
            streaming.streaming_monthly_orders_watermarked(spark, folder, target=f"{workdir}/wm").collect()}
     assert got == {"2025-06": 3}
+
+
+def test_streaming_alert_feed_over_appended_snapshots_equals_history_replay(spark, workdir):
+    from tests.test_history import FIRST, SECOND, snapshot
+
+    third = [("SUP-001", "Supplier A", 31.0, "Red", 0.70, 0.02, 0.0), ("SUP-003", "Supplier C", 5.0, "Green", 1.0, 0.0, 0.0)]
+    snapshots = [snapshot(1, "2026-05", FIRST), snapshot(2, "2026-06", SECOND), snapshot(3, "2026-07", third)]
+    folder = f"{workdir}/hist"
+    for rows in snapshots:
+        spark.createDataFrame(rows, SCORECARD_HISTORY).coalesce(1).write.mode("append").parquet(
+            f"{folder}/scorecard_history.parquet")
+        time.sleep(1.1)
+    got = streaming.streaming_alert_feed(spark, folder, target=f"{workdir}/af")
+    full = spark.createDataFrame([r for rows in snapshots for r in rows], SCORECARD_HISTORY)
+    expected = history.alert_history(full).drop("snapshot_tag")
+    columns = streaming.ALERT_STREAM_COLUMNS
+    assert sorted_rows(got, columns) == sorted_rows(expected, columns)
+    assert {r["snapshot_seq"] for r in got.collect()} == {2, 3}
