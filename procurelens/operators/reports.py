@@ -118,9 +118,14 @@ def landed_cost_report(rows: DataFrame) -> DataFrame:
 
 
 def defect_units_per_po(defects: DataFrame) -> DataFrame:
-    """Distinct defect log rows per po_id: exact repeats count once."""
+    """Distinct defect log rows per po_id: exact repeats count once.
+
+    Hash-partitioning on po_id first serves both the removal of exact repeats
+    and the per-PO sums, so the log is shuffled once.
+    """
     return (
-        defects.distinct()
+        defects.repartition("po_id")
+        .distinct()
         .groupBy("po_id")
         .agg(F.count(F.lit(1)).alias("defect_rows"), F.sum("defect_qty").alias("defect_units"))
     )
