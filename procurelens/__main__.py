@@ -1,10 +1,11 @@
-"""Command line for the scheduled jobs, for use with spark-submit.
+"""Command line for the scheduled jobs.
 
-    spark-submit -m procurelens refresh --source s3://.../inputs --target s3://.../refresh
-    spark-submit -m procurelens monthly --source ... --target ... [--tag 2026-07]
+    python -m procurelens refresh --source <inputs> --target <shared folder>
+    python -m procurelens monthly --source <inputs> --target <shared folder> [--tag 2026-07]
+    spark-submit --py-files procurelens.zip procurelens/__main__.py refresh --source ... --target ...
 
-The session comes from spark-submit; ``spark.checkpoint.dir`` must name shared
-storage on a cluster.
+Under spark-submit the session settings come from spark-submit;
+``spark.checkpoint.dir`` must name shared storage on a cluster.
 """
 
 from __future__ import annotations
