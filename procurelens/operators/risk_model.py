@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions.kpis import is_delivered
+from procurelens.session import checkpoint_root
 
 CATEGORICAL = ["country", "region", "product_category", "incoterm", "freight_mode"]
 NUMERIC = ["log_quantity", "log_unit_cost", "cost_missing", "promised_days", "supplier_late_rate"]
@@ -50,7 +51,11 @@ def _order_time_features(rows: DataFrame) -> DataFrame:
 def late_delivery_risk(clean: DataFrame, train_before: dt.date = dt.date(2026, 1, 1), max_iter: int = 25):
     """(scores, model, holdout): p_late for open and in-transit POs, the fitted pipeline,
     and delivered POs from ``train_before`` on, scored the same way with their labels."""
-    features = _order_time_features(clean)
+    # Fitting runs several passes (indexers, the target encoding, the solver);
+    # checkpointing the narrow feature table to the shared folder keeps them
+    # from re-running the cleaning each time.
+    checkpoint_root(clean.sparkSession)
+    features = _order_time_features(clean).checkpoint(eager=True)
     delivered = features.where(is_delivered())
     label = F.when(F.col("on_time_flag") == 0, 1.0).otherwise(0.0)
     training = delivered.where(F.col("po_date") < F.lit(train_before)).withColumn("label", label)
