@@ -65,7 +65,7 @@ def test_odd_distance_is_refused(spark):
 def test_groups_with_nulls_repeats_and_clashing_columns(spark):
     long_text = " ".join(f"word{i}" for i in range(400))
     rows = [
-        (5, long_text, 1), (3, long_text.upper(), 1), (3, long_text.upper(), 1), (9, long_text + " more", 1),
+        (5, long_text, 1), (3, long_text.upper(), 1), (3, long_text.upper(), 1), (9, long_text.replace(" ", "\n\t") + " ", 1),
         (None, long_text, 1), (7, None, 1), (2, "", 1), (None, "quite another text", None), (4, "some short text", 0),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint int")
