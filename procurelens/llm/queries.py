@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import simhash
+from procurelens.llm import decontamination, secrets, simhash
 from procurelens.sources.tables import read_table
 
 
@@ -13,3 +13,24 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(read_table(spark, source_dir, "documents"), shingle_words=3, max_distance=2)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items word for word, and which items."""
+    found = decontamination.find_passages(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+    return decontamination.contamination(found).select(
+        "doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated"
+    )
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of their places, and all places with ownership verdicts."""
+    found = secrets.find_secrets(read_table(spark, source_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != secrets.BARE)
+    counts = [
+        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERNS
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(secrets.span_list(base), 256).alias("base_sha256"), secrets.span_list("spans").alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
+    )
