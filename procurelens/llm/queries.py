@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import decontamination, secrets, simhash
+from procurelens.llm import decontamination, language_id, mixing, secrets, simhash
 from procurelens.sources.tables import read_table
 
 
@@ -23,14 +25,31 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _same(kind: str) -> Callable[[Column], Column]:
+    return lambda other: F.when(other == kind, kind)
+
+
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in every document: counts by pattern, a digest of their places, and all places with ownership verdicts."""
     found = secrets.find_secrets(read_table(spark, source_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"] != secrets.BARE)
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERNS
-    ]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.array_compact(F.transform(kinds, _same(kind)))).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERNS]
     return found.select(
         "doc_id", *counts, F.sha2(secrets.span_list(base), 256).alias("base_sha256"), secrets.span_list("spans").alias("spans"),
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
     )
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the ids is never learned from and measures accuracy."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.train_on(docs.where(~held_out))
+    found = language_id.identify(docs, model).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training blocks of every document under temperature-weighted sources."""
+    return mixing.mix_sources(read_table(spark, source_dir, "documents"))
