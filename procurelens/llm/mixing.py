@@ -111,7 +111,8 @@ def mix_sources(
     # Rounding guards whole numbers of epochs against the last bits of a power.
     repeats = F.round(F.col("weight") * budget / F.col("source_tokens"), 9)
     weights = weights.withColumn("repeats", F.when(F.col("source_tokens") > 0, repeats).otherwise(1.0))
-    weights = weights.withColumn("epochs", F.floor("repeats").cast("int"))
+    # Small tables of their own, so that Spark may broadcast them or split a dominant source's side of the join.
+    weights = weights.withColumn("epochs", F.floor("repeats").cast("int")).checkpoint()
 
     drawn = slim.join(weights, F.col("source").eqNullSafe(F.col("_source")), "left")
     last = F.floor(_unit(F.col("key"), F.lit(seed), F.col("epochs")) * _BINS).cast("int")
@@ -120,7 +121,7 @@ def mix_sources(
     wanted = (F.col("repeats") - F.col("epochs")) * F.col("source_tokens")
     cuts = bins.withColumn("in", upto - F.col("tokens") / 2 <= wanted).where((F.col("in")) & (wanted > 0))
     cuts = cuts.groupBy(F.col("_source").alias("_cut_source")).agg(F.max("bin").alias("cut"))
-    plan = weights.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")), "left")
+    plan = weights.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")), "left").checkpoint()
 
     blocks = max(1, round(budget / block_tokens))
     placed = slim.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
