@@ -84,22 +84,23 @@ def train(
     target = np.array([names.index(x) for x in languages])
     rng = np.random.default_rng(seed)
     embeddings = rng.normal(0, 0.1, (1 << _BUCKET_BITS, dimensions)).astype(np.float32)
-    weights = np.zeros((dimensions, len(names)), dtype=np.float32)
-    weights[:, :] = rng.normal(0, 0.1, weights.shape)
+    weights = rng.normal(0, 0.1, (dimensions, len(names))).astype(np.float32)
     kept = np.arange(len(texts)) % 5 == 4 if len(texts) >= 20 else np.zeros(len(texts), dtype=bool)
     fitted = np.flatnonzero(~kept)
+    tallies = {i: [np.unique(grams, return_counts=True) for grams in _grams(texts[i])] for i in fitted}
     steps, done = epochs * len(fitted), 0
     for _ in range(epochs):
         for i in rng.permutation(fitted):
             step = rate * (1 - done / steps)
             done += 1
-            for grams in _grams(texts[i]):
-                mean = embeddings[grams].mean(axis=0)
+            for grams, counts in tallies[i]:
+                shares = (counts / counts.sum()).astype(np.float32)
+                mean = shares @ embeddings[grams]
                 error = _softmax(mean @ weights)
                 error[target[i]] -= 1
                 change = weights @ error
                 weights -= step * 0.1 * np.outer(mean, error)
-                np.subtract.at(embeddings, grams, (step / len(grams) * change).astype(np.float32))
+                embeddings[grams] -= step * np.outer(shares, change).astype(np.float32)
     model = LanguageModel(names, (embeddings @ weights).astype(np.float32))
     if kept.any():
         logits = np.array([model.logits(texts[i]) for i in np.flatnonzero(kept)])

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import decontamination, language_id, mixing, secrets, simhash
+from procurelens.llm import decontamination, language_id, mixing, secrets, simhash, toxicity
 from procurelens.sources.tables import read_table
 
 
@@ -53,3 +53,12 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training blocks of every document under temperature-weighted sources."""
     return mixing.mix_sources(read_table(spark, source_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document; labels of a fifth of the ids are never learned from and measure accuracy."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train_on(docs.where(~held_out), read_table(spark, source_dir, "labels"))
+    found = toxicity.score(docs, model).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    return found.select("doc_id", "held_out", "score", "predicted")
