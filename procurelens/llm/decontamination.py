@@ -179,3 +179,10 @@ def remove_passages(found: DataFrame) -> DataFrame:
     slim = found.select("doc_id", F.col("text").cast("binary").alias("text"), "runs")
     id_type = slim.schema["doc_id"].dataType.simpleString()
     return slim.mapInPandas(cut, f"doc_id {id_type}, text binary").withColumn("text", F.col("text").cast("string"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without contaminated rows.  Rows are matched by id and text, so repeated or missing ids do no harm."""
+    found = contamination(find_passages(docs, benchmark)).where("contaminated")
+    bad = found.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"))
+    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import decontamination, language_id, mixing, secrets, simhash, toxicity
+from procurelens.llm import decontamination, language_id, mixing, pii, quality_rules, secrets, simhash, toxicity
 from procurelens.sources.tables import read_table
 
 
@@ -62,3 +62,18 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.train_on(docs.where(~held_out), read_table(spark, source_dir, "labels"))
     found = toxicity.score(docs, model).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     return found.select("doc_id", "held_out", "score", "predicted")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text counts of every document and whether it is kept: hard limits first, then the rules' joint verdict."""
+    found = quality_rules.quality(read_table(spark, source_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.col("good") >= 0.5)).alias("kept"), "good",
+    )
+
+
+def pseudonymous_documents(spark: SparkSession, source_dir: str, key: str = "change-this-key") -> DataFrame:
+    """Every document with personal numbers, dates and addresses replaced by pseudonyms under ``key``."""
+    return pii.pseudonymise(read_table(spark, source_dir, "documents"), key).select("doc_id", "text", "n_pseudonyms")

@@ -137,3 +137,13 @@ def near_duplicate_groups(
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(names, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """``docs`` with only the row of the smallest ``doc_id`` of each near-duplicate group.
+
+    One of several rows with that id stays; rows without an id name no group and all stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))

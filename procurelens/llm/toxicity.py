@@ -10,13 +10,13 @@ which is told from the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.llm import language_id
@@ -109,14 +109,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the widest gap among those that make the fewest mistakes."""
+    """In the widest gap among those that make the fewest mistakes, nearer to the harmless side for the sake of unseen forms."""
     order = np.argsort(logits)
     logits, toxic = logits[order], toxic[order]
     mistakes = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum((1 - toxic)[::-1])[::-1], [0]))
     edges = np.concatenate(([logits[0] - 1], logits, [logits[-1] + 1]))
     gaps = np.where(mistakes == mistakes.min(), np.diff(edges), -1)
     place = int(gaps.argmax())
-    return float((edges[place] + edges[place + 1]) / 2)
+    return float(edges[place] + 0.2 * (edges[place + 1] - edges[place]))
 
 
 def _distinct(buckets: list[np.ndarray]) -> np.ndarray:
@@ -245,21 +245,22 @@ def train_on(docs: DataFrame, labels: DataFrame, per_label: int = 2000, max_char
     return train(texts, [int(x) for x in sample["toxic"]], languages)
 
 
-def score(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id") -> DataFrame:
-    """``(doc_id, score, predicted)`` of every row, from the whole text alone.
+def scorer(spark: SparkSession, model: ToxicityModel | None) -> Callable[[str], Column]:
+    """A function from a text column to the calibrated probability of being toxic, 0 without a model.
 
-    ``score`` is the calibrated probability of being toxic, ``predicted`` is 1 from
-    0.5 on.  Null and wordless texts are scored like a text without any toxic word.
-    Without a model every score is 0.
+    Null and wordless texts are scored like a text without any toxic word.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def probability(texts: pd.Series) -> pd.Series:
         known = shared.value
-        for batch in batches:
-            scores = known.probabilities(list(batch["text"])) if known else np.zeros(len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "predicted": (scores >= 0.5).astype(np.int32)})
+        return pd.Series(known.probabilities(list(texts)) if known else np.zeros(len(texts)), dtype=float)
+
+    return lambda column: probability(F.col(column).cast("binary"))
 
-    slim = docs.select(F.col(id_col).alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    id_type = slim.schema["doc_id"].dataType.simpleString()
-    return slim.mapInPandas(predict, f"doc_id {id_type}, score double, predicted int")
+
+def score(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id") -> DataFrame:
+    """``(doc_id, score, predicted)`` of every row, from the whole text alone; ``predicted`` is 1 from a score of 0.5 on."""
+    scored = docs.select(F.col(id_col).alias("doc_id"), scorer(docs.sparkSession, model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
