@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import decontamination, language_id, mixing, pii, quality_rules, secrets, simhash, toxicity
+from procurelens.llm import decontamination, language_id, main_text, mixing, pii, quality_rules, secrets, simhash, toxicity
 from procurelens.sources.tables import read_table
 
 
@@ -77,3 +77,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, source_dir: str, key: str = "change-this-key") -> DataFrame:
     """Every document with personal numbers, dates and addresses replaced by pseudonyms under ``key``."""
     return pii.pseudonymise(read_table(spark, source_dir, "documents"), key).select("doc_id", "text", "n_pseudonyms")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page, without menus, notices, adverts, comments and markup."""
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
