@@ -8,7 +8,6 @@ labelled pages and decoded by Viterbi.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -77,7 +76,7 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return (top + np.log(np.exp(values - top).sum(axis=axis, keepdims=True))).squeeze(axis)
 
 
-def train(pages: list[str], rounds: int = 300, rate: float = 0.5, decay: float = 1e-3) -> BlockField:
+def train(pages: list[str], rounds: int = 600, rate: float = 0.1, decay: float = 1e-3) -> BlockField:
     """Fit the field to pages whose main text is marked ``data-text``, by gradient ascent on the log-likelihood."""
     chains = [c for c in map(blocks, pages) if c]
     field = BlockField(sorted({f for c in chains for b in c for f in features(b)}))
@@ -96,8 +95,8 @@ def train(pages: list[str], rounds: int = 300, rate: float = 0.5, decay: float =
             emit += have.T @ (labels - np.exp(ahead + behind - total)) / len(chains)
             pairs = ahead[:-1, :, None] + field.move + (scores + behind)[1:, None, :] - total
             move += (labels[:-1].T @ labels[1:] - np.exp(pairs).sum(axis=0)) / len(chains)
-        field.emit += rate * emit / 10
-        field.move += rate * move / 10
+        field.emit += rate * emit
+        field.move += rate * move
     return field
 
 

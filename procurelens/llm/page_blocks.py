@@ -138,7 +138,8 @@ def labelled_pages() -> list[str]:
         f"<ul><li>{_PROSE[0]}</li><li>{_PROSE[2]}</li></ul></article><section id=comments>{_note('comment', '', '')}</section></main>"
         f"{_note('related', '<aside>', '</aside>')}{footer}</body>",
         f"<body>{plain_menu}{_note('notice', '<div class=cookie-notice>', '</div>')}<div class=content><div data-text><h1>{head}</h1>{prose}"
-        f"<blockquote>{_PROSE[4]}</blockquote></div>{_note('ad', '<div class=advert>', '</div>')}<div data-text>{prose}</div></div>{comments}{plain_footer}</body>",
+        f"<blockquote>{_PROSE[4]}</blockquote></div>{_note('ad', '<div class=advert>', '</div>')}<div data-text>{prose}<div>{_PROSE[3]}</div></div></div>{comments}{plain_footer}</body>",
+        f"<body>{plain_menu}<div class=content data-text><h1>{head}</h1>{prose}<div>{_PROSE[1]}</div></div>{comments}</body>",
         f"<body>{plain_menu}<table><tr><td class=sidebar>{_note('related', '', '')}</td><td data-text><h2>{head}</h2>{prose}</td></tr></table>{plain_footer}</body>",
         f"<body>{menu}<main data-text><h1>{head}</h1><p>{_PROSE[2]}</p></main>{_note('form', '<form>', '</form>', 'label')}{footer}</body>",
         f"<body>{_note('notice', '<div id=consent role=dialog>', '</div>')}<article><header data-text><h1>{head}</h1></header><div data-text>{prose}</div>"
