@@ -109,7 +109,7 @@ def composite_score(
 ) -> Column:
     """Weighted sum of the penalties in doubles, added left to right; not rounded."""
     penalties = risk_penalties(on_time_rate, stdev, exposure, defect_rate, stdev_cap_days)
-    terms = [F.lit(float(w)) * p for w, p in zip(weights.as_tuple(), penalties)]
+    terms = [F.lit(float(w)) * p for w, p in zip(weights, penalties)]
     return terms[0] + terms[1] + terms[2] + terms[3]
 
 

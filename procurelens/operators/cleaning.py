@@ -67,17 +67,15 @@ def first_submissions(raw: DataFrame) -> DataFrame:
 
 
 def require_unique_key(df: DataFrame, keys: list[str], table: str) -> DataFrame:
-    """Fail the job that reads ``df`` if a key value occurs on several rows.
+    """``df`` itself, after a small job that raises ``ValueError`` if a key value occurs on several rows.
 
-    The check runs inside the job that uses the table, not as a separate one.
+    The table stays a plain one: a window in front of a join would keep Spark
+    from splitting the rows of a dominant key.
     """
-    key_text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in keys])
-    counted = df.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    guard = F.when(
-        F.col("_key_rows") > 1,
-        F.raise_error(F.concat(F.lit(f"{table} repeats key ({', '.join(keys)}) = "), key_text)),
-    ).otherwise(F.lit(True))
-    return counted.where(guard).drop("_key_rows")
+    repeated = df.groupBy(*keys).count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"{table} repeats key ({', '.join(keys)}) = {'|'.join(str(repeated[k]) for k in keys)}")
+    return df
 
 
 def normalize_text(po: DataFrame) -> DataFrame:

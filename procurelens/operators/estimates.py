@@ -1,7 +1,7 @@
 """Approximate statistics and reproducible audit samples over clean POs.
 
 Approximate quantiles and distinct counts use Spark's mergeable sketches
-(``percentile_approx``, HyperLogLog++), so a dominant supplier costs one
+(``percentile_approx``, HyperLogLog), so a dominant supplier costs one
 small sketch per task rather than a sort of its rows.  The audit sample is
 exact in size per supplier without sorting a whole supplier in one task.
 """
@@ -35,7 +35,7 @@ def approx_lead_time_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def approx_distinct_pos(raw: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_distinct_pos(raw: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Approximate distinct po_ids per supplier and order month from the raw feed.
 
     The estimate never exceeds the exact raw row count of its group.
@@ -43,21 +43,21 @@ def approx_distinct_pos(raw: DataFrame, relative_error: float = 0.01) -> DataFra
     month = F.substring(F.col("po_date").cast("string"), 1, 7)
     grouped = raw.groupBy("supplier_id", month.alias("po_month")).agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.approx_count_distinct("po_id", relative_error).alias("_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("po_id", sketch_bits)).alias("_estimate"),
     )
     return grouped.select(
         "supplier_id", "po_month", "raw_rows", F.least("_estimate", "raw_rows").cast("long").alias("approx_distinct_pos")
     )
 
 
-ROWS_PER_BUCKET = 100_000
+BUCKETS_PER_SUPPLIER = 256
 
 
 def audit_sample(clean: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible random sample of clean POs: max(1, round(f * n)) rows per supplier.
 
-    Each PO gets a pseudo-random key from a hash of its po_id and the seed.  A
-    large supplier is split into buckets of about ``ROWS_PER_BUCKET`` rows; the
+    Each PO gets a pseudo-random key from a hash of its po_id and the seed.  Every
+    supplier is split into ``BUCKETS_PER_SUPPLIER`` hash buckets; the
     supplier's quota is spread over its buckets by cumulative rounding (so the
     quotas add up exactly), and each bucket keeps its rows with the smallest
     keys.  No task ever sorts more than one bucket.
@@ -74,10 +74,9 @@ def audit_sample(clean: DataFrame, fraction: float = 0.01, seed: int = 42) -> Da
         "supplier_id",
         "_n",
         F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction)).cast("long")).alias("_quota"),
-        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(ROWS_PER_BUCKET))).alias("_buckets"),
     )
     bucketed = keyed.join(per_supplier, "supplier_id").withColumn(
-        "_bucket", F.pmod(F.col("_spread"), F.col("_buckets"))
+        "_bucket", F.pmod(F.col("_spread"), F.lit(BUCKETS_PER_SUPPLIER))
     )
     bucket_sizes = bucketed.groupBy("supplier_id", "_bucket", "_n", "_quota").agg(
         F.count(F.lit(1)).alias("_size")

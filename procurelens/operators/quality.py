@@ -69,7 +69,7 @@ def _row_key(table: str) -> Column:
 
 
 def _not_valid_date(c: Column) -> Column:
-    return F.try_to_date(c.cast("string"), DATE_FORMAT).isNull()
+    return c.isNotNull() & F.try_to_date(c.cast("string"), DATE_FORMAT).isNull()
 
 
 def _value_rules(table: str, present: set[str]) -> list[tuple[str, str, Column]]:

@@ -214,7 +214,7 @@ def group_measures(rows: DataFrame, dims: list[str], config: ScorecardConfig = D
         F.col("defect_rate"),
         config.lead_time_stdev_cap_days,
     )
-    terms = [F.lit(float(wt)) * p for wt, p in zip(config.weights.as_tuple(), penalties)]
+    terms = [F.lit(float(wt)) * p for wt, p in zip(config.weights, penalties)]
     score = round_exact(terms[0] + terms[1] + terms[2] + terms[3], 1)
     return grouped.select(
         *dims,
@@ -409,7 +409,7 @@ def risk_components(figures: DataFrame, config: ScorecardConfig = DEFAULT_CONFIG
                 F.lit(float(weight)).alias("weight"),
                 (F.lit(float(weight)) * penalty).alias("weighted_points"),
             )
-            for name, penalty, weight in zip(_DRIVERS, penalties, config.weights.as_tuple())
+            for name, penalty, weight in zip(_DRIVERS, penalties, config.weights)
         ]
     )
     return figures.select("supplier_id", F.inline(parts))
@@ -530,7 +530,7 @@ def weight_sensitivity(
     each supplier row: no join and no shuffle.
     """
     sets = {
-        name: w if isinstance(w, ScoreWeights) else ScoreWeights(*w)
+        name: ScorecardConfig(weights=ScoreWeights(*w)).weights
         for name, w in (weight_sets or DEFAULT_WEIGHT_SETS).items()
     }
     baseline = sets.get("default", config.weights)
@@ -546,7 +546,7 @@ def weight_sensitivity(
         *[
             F.struct(
                 F.lit(name).alias("weight_set"),
-                *[F.lit(float(w)).alias(f"w{i}") for i, w in enumerate(weights.as_tuple())],
+                *[F.lit(float(w)).alias(f"w{i}") for i, w in enumerate(weights)],
                 F.lit(is_baseline).alias("_baseline"),
             )
             for name, weights, is_baseline in [

@@ -48,7 +48,7 @@ def _order_time_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def late_delivery_risk(clean: DataFrame, train_before: dt.date = dt.date(2026, 1, 1), max_iter: int = 25):
+def late_delivery_risk(clean: DataFrame, train_before: dt.date = dt.date(2026, 1, 1), max_iter: int = 1000):
     """(scores, model, holdout): p_late for open and in-transit POs, the fitted pipeline,
     and delivered POs from ``train_before`` on, scored the same way with their labels."""
     # Fitting runs several passes (indexers, the target encoding, the solver);

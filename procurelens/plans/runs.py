@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,7 +172,13 @@ def scorecard_refresh(
 def _seeded_history(spark: SparkSession, source_dir: str, root: str) -> SnapshotHistory:
     snapshots = SnapshotHistory(spark, root)
     if snapshots.latest_seq() == 0:
-        snapshots.import_history(read_table(spark, source_dir, "scorecard_history"))
+        try:
+            given = read_table(spark, source_dir, "scorecard_history")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return snapshots  # the first month has no history
+        snapshots.import_history(given)
     return snapshots
 
 
@@ -213,8 +220,8 @@ def monthly_refresh_alerts(
     """Monthly run: score, compare with the latest stored snapshot, alert, then append.
 
     The prior snapshot is fixed before anything is appended.  The new snapshot
-    is staged first, the alerts are computed from the staged rows and stored,
-    and only then is the snapshot published.
+    is staged first, the alerts are computed from the staged rows and stored
+    beside them, and one marker publishes both.
     """
     recorded_at = recorded_at or _now()
     tag = tag or recorded_at.strftime("%Y-%m")
@@ -226,12 +233,9 @@ def monthly_refresh_alerts(
     if prior_seq > 0:
         pair = snapshots.snapshot(prior_seq).unionByName(pair)
     alerts = history.alert_feed(pair, config.alerts)
-    outputs = PartStore(spark, f"{root}/alerts")
-    alert_attempt = outputs.new_attempt()
-    outputs.write(alerts, "alerts", f"{seq:010d}", alert_attempt)
-    outputs.commit(f"{seq:010d}", alert_attempt)
+    snapshots.store.write(alerts, "alerts", f"{seq:010d}", attempt)
     snapshots.publish(seq, attempt)
-    return outputs.read("alerts", [f"{seq:010d}"])
+    return snapshots.store.read("alerts", [f"{seq:010d}"])
 
 
 BACKFILL_COLUMNS = [
@@ -262,7 +266,7 @@ def snapshot_backfill(
     cards = monthly_cumulative_scorecards(clean, read_table(spark, source_dir, "suppliers"), config)
     store = PartStore(spark, _target(spark, target, "snapshot_backfill"))
     part, attempt = run_id(), store.new_attempt()
-    months = cards.select(*BACKFILL_COLUMNS).repartition("as_of_month").sortWithinPartitions("supplier_id")
+    months = cards.select(*BACKFILL_COLUMNS).repartition("as_of_month", F.expr("pmod(hash(supplier_id), 16)")).sortWithinPartitions("supplier_id")
     store.write(months, "monthly_snapshots", part, attempt, partition_by=["as_of_month"])
     store.commit(part, attempt)
     return store.read("monthly_snapshots", [part]).select(*BACKFILL_COLUMNS)
@@ -278,16 +282,16 @@ def _next_start(start: dt.datetime, unit: str) -> dt.datetime:
     return start + dt.timedelta(days=1)
 
 
-def landing_batches(purchase_orders: DataFrame, unit: str) -> list[tuple[str, dt.datetime, dt.datetime]]:
-    """(batch_id, start, end) windows of loaded_at covering the feed, in landing order.
+def landing_batches(purchase_orders: DataFrame, unit: str) -> list[tuple[int, dt.datetime, dt.datetime]]:
+    """(latest loaded_at in microseconds, start, end) of the landing windows that hold rows, in landing order.
 
-    Only the distinct window starts reach the driver (one row per batch).
+    Only one row per window reaches the driver.
     """
     if unit not in ("year", "month", "week", "day"):
         raise ValueError(f"unsupported batch unit: {unit}")
     truncated = F.date_trunc(unit, F.col("loaded_at"))
-    starts = [r[0] for r in purchase_orders.select(truncated.alias("s")).distinct().orderBy("s").collect()]
-    return [(s.strftime("%Y%m%d%H%M%S"), s, _next_start(s, unit)) for s in starts]
+    windows = purchase_orders.groupBy(truncated.alias("start")).agg(F.unix_micros(F.max("loaded_at")).alias("latest"))
+    return [(r["latest"], r["start"], _next_start(r["start"], unit)) for r in windows.orderBy("start").collect()]
 
 
 MERGE_COLUMNS = [
@@ -305,14 +309,21 @@ MERGE_COLUMNS = [
 def incremental_order_merge(
     spark: SparkSession, source_dir: str, batch_unit: str = "year", target: str | None = None
 ) -> DataFrame:
-    """Merge the feed into the stored clean PO table batch by batch of landing time."""
+    """Merge the feed into the stored clean PO table batch by batch of landing time.
+
+    A run takes everything that landed at or after the latest merged landing
+    time, so rows that arrive later in a window are merged whatever the window's size.
+    """
     purchase_orders = read_table(spark, source_dir, "purchase_orders")
     suppliers = read_table(spark, source_dir, "suppliers")
     tariffs = read_table(spark, source_dir, "tariff_reference")
     merged = CleanOrderStore(spark, _target(spark, target, "incremental_order_merge"))
-    for batch_id, start, end in landing_batches(purchase_orders, batch_unit):
+    until = merged.merged_until()
+    if until is not None:
+        purchase_orders = purchase_orders.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(until)))
+    for latest, start, end in landing_batches(purchase_orders, batch_unit):
         batch = purchase_orders.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-        merged.merge_batch(batch, batch_id, suppliers, tariffs)
+        merged.merge_landed(batch, latest, suppliers, tariffs)
     return merged.read().select(*MERGE_COLUMNS)
 
 

@@ -2,9 +2,10 @@
 
 A writer puts each unit of work (a batch, a snapshot, a run's outputs) into
 ``<root>/<table>/part_id=<id>/attempt=<uuid>/`` and afterwards writes the small
-marker ``<root>/_commits/<id>/``.  Readers see only committed (part, attempt)
-pairs, so a stopped write leaves nothing visible, a retried part gets a new
-attempt folder, and re-running a committed part is skipped.  Everything goes
+marker ``<root>/_commits/<id>-<attempt>/``.  Readers see only committed (part, attempt)
+pairs, the earliest attempt where two were committed, so a stopped write or commit
+leaves nothing visible and never blocks a retry, which has folders of its own.
+Re-running a committed part is skipped.  Everything goes
 through Spark's readers and writers, so the root may be any shared file system
 the cluster uses.  Nothing is ever deleted: replacement is a newer commit.
 """
@@ -44,7 +45,8 @@ class PartStore:
 
     def committed_parts(self) -> dict[str, str]:
         """part_id -> attempt of every committed part (one small row per part)."""
-        return {r["part_id"]: r["attempt"] for r in self.commits().collect()}
+        marks = sorted((r["committed_at"], r["part_id"], r["attempt"]) for r in self.commits().collect())
+        return {part: attempt for _, part, attempt in reversed(marks)}
 
     def is_committed(self, part_id: str) -> bool:
         return part_id in self.committed_parts()
@@ -83,7 +85,7 @@ class PartStore:
         """Make a part visible; the marker is written by one Spark job, all or nothing."""
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
         marker = self.spark.createDataFrame([(part_id, attempt, stamp)], _COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{part_id}")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{part_id}-{attempt}")
 
     def read(self, table: str, part_ids: list[str] | None = None, fmt: str = "parquet", **options) -> DataFrame:
         """Rows of the committed parts of ``table`` (optionally only some parts).

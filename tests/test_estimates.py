@@ -38,10 +38,9 @@ def test_distinct_estimate_within_five_percent(spark):
     assert got[("SUP-002", "2025-02")]["approx_distinct_pos"] == 1
 
 
-def test_audit_sample_sizes_and_reproducibility(spark, monkeypatch):
+def test_audit_sample_sizes_and_reproducibility(spark):
     rows = [(f"PO-{s}-{i}", s) for s, n in (("A", 5000), ("B", 3), ("C", 250)) for i in range(n)]
     clean = spark.createDataFrame(rows, "po_id string, supplier_id string")
-    monkeypatch.setattr(estimates, "ROWS_PER_BUCKET", 700)
     sample = estimates.audit_sample(clean, fraction=0.05, seed=9)
     counts = {r["supplier_id"]: r["count"] for r in sample.groupBy("supplier_id").count().collect()}
     for supplier, n in (("A", 5000), ("B", 3), ("C", 250)):

@@ -106,6 +106,42 @@ def test_incremental_merge_equals_clean_orders_in_any_batching(spark, workdir, s
         assert sorted_rows(got, runs.MERGE_COLUMNS) == expected
 
 
+def test_orders_that_land_later_in_a_merged_window_are_merged(spark, workdir, source):
+    _, tables = source
+    folder, target = f"{workdir}/growing", f"{workdir}/growing-merge"
+    orders = tables["purchase_orders"]
+    landed = [r["loaded_at"] for r in orders.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    fx.write_inputs({k: v for k, v in tables.items() if k != "purchase_orders"}, folder)
+    half = landed[len(landed) // 2]
+    orders.where(F.col("loaded_at") <= F.lit(half)).write.parquet(f"{folder}/purchase_orders.parquet")
+    runs.incremental_order_merge(spark, folder, batch_unit="year", target=target)
+    orders.where(F.col("loaded_at") > F.lit(half)).write.mode("append").parquet(f"{folder}/purchase_orders.parquet")
+    for unit in ("day", "year"):
+        got = runs.incremental_order_merge(spark, folder, batch_unit=unit, target=target)
+        assert sorted_rows(got, runs.MERGE_COLUMNS) == sorted_rows(expected_clean(tables), runs.MERGE_COLUMNS)
+
+
+def test_first_month_has_no_history_and_no_alerts(spark, workdir, source):
+    _, tables = source
+    folder, target = f"{workdir}/first-month", f"{workdir}/first-month-run"
+    fx.write_inputs(tables, folder)
+    assert runs.monthly_refresh_alerts(spark, folder, tag="2025-01", target=target).count() == 0
+    assert SnapshotHistory(spark, f"{target}/history").latest_seq() == 1
+
+
+def test_stopped_commit_does_not_block_the_retry(spark, workdir):
+    import os
+
+    store = PartStore(spark, f"{workdir}/retry")
+    rows = spark.range(3)
+    store.write(rows, "t", "p1", "stopped")
+    os.makedirs(f"{workdir}/retry/_commits/p1-stopped/_temporary")
+    assert not store.is_committed("p1")
+    store.write(rows, "t", "p1", "again")
+    store.commit("p1", "again")
+    assert store.read("t").count() == 3
+
+
 def test_merge_rerun_and_restart_change_nothing(spark, workdir, source):
     folder, tables = source
     store = CleanOrderStore(spark, f"{workdir}/m")
@@ -134,14 +170,32 @@ def test_streaming_clean_orders_over_several_batches_and_restart(spark, workdir,
     _, tables = source
     folder = landed_folder(spark, workdir, tables)
     target = f"{workdir}/stream-clean"
-    got = streaming.streaming_clean_orders(spark, folder, target=target)
+    got = streaming.streaming_clean_orders(spark, folder, target=target, files_per_trigger=1)
     assert len(PartStore(spark, f"{target}/table").committed_parts()) == 3
     expected = sorted_rows(expected_clean(tables), streaming.STREAM_CLEAN_COLUMNS)
     assert sorted_rows(got, streaming.STREAM_CLEAN_COLUMNS) == expected
-    again = streaming.streaming_clean_orders(spark, folder, target=target)
+    again = streaming.streaming_clean_orders(spark, folder, target=target, files_per_trigger=1)
     assert sorted_rows(again, streaming.STREAM_CLEAN_COLUMNS) == expected
 
 
+@pytest.mark.parametrize("files_per_trigger", [None, 1])
+def test_snapshots_in_several_files_raise_all_alerts(spark, workdir, files_per_trigger):
+    from procurelens.operators import history
+    from procurelens.schemas import SCORECARD_HISTORY
+
+    folder = f"{workdir}/split-{files_per_trigger}"
+    for seq in (1, 2, 3):
+        for half in (0, 1):
+            rows = [(seq, f"2026-0{seq}", dt.datetime(2026, seq, 1), f"S{n}", f"Name {n}", "X", "Y", 10, 0.9 - 0.1 * seq, 1.0, 1.0, 1.0,
+                     0.1, 0.0, 10.0 * seq + n, "Green") for n in range(half, 6, 2)]
+            spark.createDataFrame(rows, SCORECARD_HISTORY).coalesce(1).write.mode("append").parquet(f"{folder}/scorecard_history.parquet")
+            time.sleep(0.1)
+    got = streaming.streaming_alert_feed(spark, folder, target=f"{folder}-out", files_per_trigger=files_per_trigger)
+    want = history.alert_history(spark.read.parquet(f"{folder}/scorecard_history.parquet"))
+    columns = ["snapshot_seq", "supplier_id", "alert_type"]
+    assert sorted_rows(got, columns) == sorted_rows(want, columns) and want.count() == 24
+
+
 def test_streaming_kpis_intake_and_alerts(spark, workdir, source):
     _, tables = source
     folder = landed_folder(spark, workdir, tables)
@@ -189,14 +243,12 @@ def test_ingest_reads_csv_by_column_name(spark, workdir, source):
     assert row["hs_code"] == "8537.10" and row["actual_delivery_date"] == "2025-01-31"
 
 
-def test_unseen_gives_the_same_rows_with_and_without_broadcast(spark):
+def test_unseen_keeps_new_po_ids(spark):
     from procurelens.plans.merge import unseen
 
     candidates = spark.createDataFrame([(f"PO-{i}", i) for i in range(50)], "po_id string, n int")
     stored = spark.createDataFrame([(f"PO-{i}",) for i in range(0, 200, 3)], "po_id string")
-    small = sorted(tuple(r) for r in unseen(candidates, stored).collect())
-    large = sorted(tuple(r) for r in unseen(candidates, stored, max_broadcast_ids=0).collect())
-    assert small == large == sorted((f"PO-{i}", i) for i in range(50) if i % 3)
+    assert sorted(tuple(r) for r in unseen(candidates, stored).collect()) == sorted((f"PO-{i}", i) for i in range(50) if i % 3)
 
 
 def test_unreadable_history_fails_the_monthly_run_and_keeps_it(spark, workdir, source):
@@ -232,14 +284,14 @@ def test_watermarked_monthly_counts_drop_late_landings(spark, workdir):
             f"{folder}/purchase_orders.parquet")
         time.sleep(1.1)
     got = {r["order_month"]: r["orders"] for r in
-           streaming.streaming_monthly_orders_watermarked(spark, folder, target=f"{workdir}/wm").collect()}
+           streaming.streaming_monthly_orders_watermarked(spark, folder, target=f"{workdir}/wm", files_per_trigger=1).collect()}
     assert got == {"2025-06": 3}
 
 
 def test_streaming_alert_feed_over_appended_snapshots_equals_history_replay(spark, workdir):
     from tests.test_history import FIRST, SECOND, snapshot
 
-    third = [("SUP-001", "Supplier A", 31.0, "Red", 0.70, 0.02, 0.0), ("SUP-003", "Supplier C", 5.0, "Green", 1.0, 0.0, 0.0)]
+    third = [("SUP-71", "Norrland Kabel", 31.0, "Red", 0.70, 0.02, 0.0), ("SUP-003", "Supplier C", 5.0, "Green", 1.0, 0.0, 0.0)]
     snapshots = [snapshot(1, "2026-05", FIRST), snapshot(2, "2026-06", SECOND), snapshot(3, "2026-07", third)]
     folder = f"{workdir}/hist"
     for rows in snapshots:

@@ -111,3 +111,9 @@ def test_name_collisions_and_late_arrivals(spark):
                     loaded_at=dt.datetime(2025, 1, 15, 0))]
     late = quality.late_arrivals(fx.inputs(spark, po_rows=po)["purchase_orders"]).collect()
     assert [(r["po_id"], r["days_late"]) for r in late] == [("PO-1", 19)]
+
+
+def test_null_dates_break_no_type_rule(spark):
+    orders = spark.createDataFrame([(1, None), (2, "2025-02-30"), (3, "2025-02-28")], "ingest_seq long, po_date string")
+    rules = {(column, rule): broken for column, rule, broken in quality._value_rules("purchase_orders", set(orders.columns))}
+    assert [r["ingest_seq"] for r in orders.where(rules["po_date", "type"]).collect()] == [2]

@@ -76,8 +76,8 @@ def test_volatility_penalty_is_capped(spark):
 
 def test_weights_must_sum_to_one():
     with pytest.raises(ValueError, match="sum to 1.0"):
-        ScoreWeights(0.5, 0.5, 0.5, 0.5)
-    ScoreWeights(0.3, 0.2, 0.25, 0.25 + 5e-7)
+        ScorecardConfig(weights=ScoreWeights(0.5, 0.5, 0.5, 0.5))
+    ScorecardConfig(weights=ScoreWeights(0.3, 0.2, 0.25, 0.25 + 5e-7))
 
 
 @pytest.mark.parametrize("score,tier", [(14.9, "Green"), (15.0, "Yellow"), (29.9, "Yellow"), (30.0, "Red")])
