@@ -290,7 +290,7 @@ def landing_batches(purchase_orders: DataFrame, unit: str) -> list[tuple[int, dt
     if unit not in ("year", "month", "week", "day"):
         raise ValueError(f"unsupported batch unit: {unit}")
     truncated = F.date_trunc(unit, F.col("loaded_at"))
-    windows = purchase_orders.groupBy(truncated.alias("start")).agg(F.unix_micros(F.max("loaded_at")).alias("latest"))
+    windows = purchase_orders.groupBy(truncated.alias("start")).agg(F.unix_micros(F.max("loaded_at").cast("timestamp")).alias("latest"))
     return [(r["latest"], r["start"], _next_start(r["start"], unit)) for r in windows.orderBy("start").collect()]
 
 
