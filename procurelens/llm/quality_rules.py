@@ -2,8 +2,8 @@
 
 Simple rules vote for a document, against it, or abstain.  No rule is right all the
 time, so expectation-maximisation estimates from all documents how often each
-rule votes for good and for bad ones, and a document's quality is the
-probability of being good given its votes.  Few rules have few patterns of
+rule votes for good ones and for each kind of bad ones, and a document's quality
+is the probability of being good given its votes.  Few rules have few patterns of
 votes, so the estimation works on the exact count of each pattern.
 """
 
@@ -73,6 +73,7 @@ def rule_votes() -> dict[str, Column]:
     share = lambda column: F.col(column) / words
     length = F.col("word_chars") / words
     capitals = F.col("n_upper") / F.greatest("n_letters", F.lit(1))
+    letters = F.col("n_letters") / F.greatest("word_chars", F.lit(1))
     return {
         "symbols": _vote(share("n_symbols") < 0.02, share("n_symbols") > 0.1),
         "repeats": _vote(share("n_repeat_words") < 0.1, share("n_repeat_words") > 0.3),
@@ -80,31 +81,44 @@ def rule_votes() -> dict[str, Column]:
         "word_length": _vote(length.between(3, 12), ~length.between(2, 20)),
         "capitals": _vote(capitals < 0.15, capitals > 0.4),
         "variety": _vote((share("n_distinct") > 0.25) & (F.col("n_words") >= 50), share("n_distinct") < 0.1),
-        "length": _vote(F.col("n_words") >= 100, F.col("n_words") < 30),
+        "letters": _vote(letters > 0.93, letters < 0.9),
     }
 
 
-def fit_votes(patterns: list[tuple[int, ...]], counts: list[int], prior: float = 0.8, most_rounds: int = 500) -> list[float]:
+def fit_votes(patterns: list[tuple[int, ...]], counts: list[int], good_share: float = 0.8, most_rounds: int = 500) -> list[float]:
     """Probability of being good for each pattern of votes, by expectation-maximisation until it settles.
 
-    Votes are taken as independent given the quality.  ``prior`` is the share of good
-    documents to start from; rules start as better than chance.
+    Bad documents are bad in different ways: there is a kind for each rule, whose
+    documents that rule votes against, and one that all rules doubt.  How common a kind
+    is and how often the other rules vote for and against it come from the counts; votes are
+    taken as independent within a kind.  A kind has to explain more documents than half
+    its number of estimated rates, or it is dropped.  So several votes against a document
+    make it bad, and a vote that stands alone is weighed by how often it errs.
     """
     votes, weight = np.array(patterns), np.array(counts, dtype=float)
-    seen = np.stack([votes == v for v in (GOOD, BAD, ABSTAIN)])  # vote x pattern x rule
-    rates = np.stack([np.tile([[0.7], [0.1], [0.2]], votes.shape[1]), np.tile([[0.2], [0.6], [0.2]], votes.shape[1])])
-    good = np.full(len(votes), prior)
+    rules = votes.shape[1]
+    seen = np.stack([votes == v for v in (GOOD, BAD, ABSTAIN)]).astype(float)  # vote x pattern x rule
+    rates = np.tile(np.array([0.8, 0.05, 0.15])[None, :, None], (rules + 2, 1, rules))  # kind x vote x rule
+    rates[-1] = np.array([0.2, 0.6, 0.2])[:, None]
+    shares = np.append(good_share, np.full(rules + 1, (1 - good_share) / (rules + 1)))
+    own = np.arange(rules)
+    chances = np.zeros((len(votes), rules + 2))
     for _ in range(most_rounds):
-        logs = np.stack([(seen * np.log(r)[:, None, :]).sum(axis=(0, 2)) for r in rates])
-        new = 1 / (1 + np.exp(np.clip(logs[1] - logs[0] + np.log((1 - prior) / prior), -500, 500)))
-        settled, good = np.abs(new - good).max() < 1e-9, new
+        rates[own + 1, :, own] = [0.005, 0.99, 0.005]
+        with np.errstate(divide="ignore"):  # a dropped kind has share 0
+            logs = np.einsum("vpr,kvr->pk", seen, np.log(rates)) + np.log(shares)
+        new = np.exp(logs - logs.max(axis=1, keepdims=True))
+        new /= new.sum(axis=1, keepdims=True)
+        settled, chances = np.abs(new - chances).max() < 1e-9, new
         if settled:
             break
-        prior = float(np.clip((good * weight).sum() / weight.sum(), 1e-6, 1 - 1e-6))
-        for k, belongs in enumerate((good * weight, (1 - good) * weight)):
-            tallies = (seen * belongs[None, :, None]).sum(axis=1) + 1.0
-            rates[k] = tallies / tallies.sum(axis=0)
-    return good.tolist()
+        members = chances * weight[:, None]
+        explained = np.maximum(members.sum(axis=0) - rules, 0)
+        explained[0] = max(explained[0], 1)
+        shares = explained / explained.sum()
+        tallies = np.einsum("vpr,pk->kvr", seen, members) + 1
+        rates = tallies / tallies.sum(axis=1, keepdims=True)
+    return chances[:, 0].tolist()
 
 
 def quality(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -48,3 +48,11 @@ def test_odd_rows(spark):
     assert len(found) == len(rows)
     assert all(found[i] > 0.5 for i in range(40)) and all(found[i] < 0.5 for i in range(40, 50))
     assert qr.quality(docs.limit(0)).count() == 0
+
+
+def test_verdict_agrees_with_labelled_documents(spark, data_root):
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    found = qr.quality(docs).where("n_words >= 50 AND 2 * n_repeat_words <= n_words").join(labels, "doc_id")
+    shares = {r["quality"]: r["kept"] for r in found.groupBy("quality").agg({"*": "count", "good": "avg"}).withColumnRenamed("avg(good)", "kept").collect()}
+    assert shares[1] > 0.98 and shares[0] < 0.1
