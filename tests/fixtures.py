@@ -1,5 +1,6 @@
-"""Small hand-built inputs: three suppliers (domestic, nearshore, offshore) and eight
-PO submissions, one of them a repeat, with their expected scorecard worked out by hand."""
+"""A small procurement month, made up for the tests: a transformer maker at home, a cable
+tray maker next door and a chiller maker overseas, with eight order submissions of
+which the last repeats the first.  Expected figures in the tests are worked out by hand."""
 
 from __future__ import annotations
 
@@ -11,23 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from procurelens.schemas import PURCHASE_ORDERS, QUALITY_DEFECTS, SUPPLIERS, TARIFF_REFERENCE, TARIFF_SCENARIOS
 
 SUPPLIER_ROWS = [
-    ("SUP-001", "Domestic Alpha", "United States", "Domestic", "Austin", "GPU Servers", dt.date(2020, 1, 1), "Y"),
-    ("SUP-002", "Nearshore Beta", "Mexico", "Nearshore", None, "Network Switches", dt.date(2020, 1, 1), "Y"),
-    ("SUP-003", "Offshore Gamma", "China", "Offshore", "Shenzhen", "PDU / MEP Equipment", dt.date(2020, 1, 1), "N/A"),
+    ("SUP-11", "Tallgrass Power", "United States", "Domestic", "Omaha", "Transformers", dt.date(2021, 3, 8), "Y"),
+    ("SUP-24", "Cobalto Redes", "Mexico", "Nearshore", None, "Cable Trays", dt.date(2022, 9, 19), "Y"),
+    ("SUP-37", "Hoa Sen Cooling", "Vietnam", "Offshore", "Hai Phong", "Chillers", dt.date(2019, 11, 4), "N/A"),
 ]
 
 TARIFF_ROWS = [
-    ("United States", "8471.50", "GPU Servers", Decimal("0"), Decimal("0"), Decimal("0"), "Y", Decimal("0")),
-    ("Mexico", "8517.62", "Network Switches", Decimal("0"), Decimal("0"), Decimal("0"), "Y", Decimal("0")),
-    ("China", "8537.10", "PDU / MEP Equipment", Decimal("0.1"), Decimal("0.25"), Decimal("0"), "N", Decimal("0.35")),
+    ("United States", "8504.34", "Transformers", Decimal("0"), Decimal("0"), Decimal("0"), "Y", Decimal("0")),
+    ("Mexico", "7308.90", "Cable Trays", Decimal("0"), Decimal("0"), Decimal("0"), "Y", Decimal("0")),
+    ("Vietnam", "8418.60", "Chillers", Decimal("0.04"), Decimal("0"), Decimal("0.15"), "N", Decimal("0.19")),
 ]
 
-_CATEGORY = {"SUP-001": ("GPU Servers", "8471.50"), "SUP-002": ("Network Switches", "8517.62"), "SUP-003": ("PDU / MEP Equipment", "8537.10")}
+_GOODS = {supplier[0]: (tariff[2], tariff[1]) for supplier, tariff in zip(SUPPLIER_ROWS, TARIFF_ROWS)}
 
 
 def po_row(seq, po_id, supplier, ordered, promised, actual, qty, cost, customs, defect, status, **overrides):
-    category, hs_code = _CATEGORY.get(supplier, ("Other", "0000.00"))
-    ocean = supplier == "SUP-003"
+    category, hs_code = _GOODS.get(supplier, ("Unlisted", "9999.99"))
+    ocean = supplier == "SUP-37"
     row = {
         "po_id": po_id,
         "supplier_id": supplier,
@@ -51,23 +52,23 @@ def po_row(seq, po_id, supplier, ordered, promised, actual, qty, cost, customs,
 
 
 PO_ROWS = [
-    po_row(1, "PO-100", "SUP-001", "2025-01-01", "2025-01-15", "2025-01-11", 10, 1000, 0, "N", "Delivered"),
-    po_row(2, "PO-101", "SUP-001", "2025-01-01", "2025-01-15", "2025-01-13", 10, 1000, 0, "N", "Delivered"),
-    po_row(3, "PO-200", "SUP-002", "2025-01-01", "2025-01-15", "2025-01-16", 5, 500, 2, "N", "Delivered"),
-    po_row(4, "PO-201", "SUP-002", "2025-01-01", "2025-01-30", "2025-01-26", 5, 500, 2, "N", "Delivered"),
-    po_row(5, "PO-300", "SUP-003", "2025-01-01", "2025-01-25", "2025-01-31", 20, 200, 5, "Y", "Delivered"),
-    po_row(6, "PO-301", "SUP-003", "2025-01-01", "2025-02-10", "2025-02-20", 20, 200, 7, "N", "Delivered"),
-    po_row(7, "PO-400", "SUP-001", "2025-06-01", "2025-06-20", "", 5, 1000, 0, "N", "In Transit"),
-    po_row(8, "PO-100", "SUP-001", "2025-01-01", "2025-01-15", "2025-01-11", 10, 1000, 0, "N", "Delivered"),
+    po_row(1, "PO-T1", "SUP-11", "2025-03-03", "2025-03-21", "2025-03-15", 4, 2500, 0, "N", "Delivered"),
+    po_row(2, "PO-C1", "SUP-24", "2025-02-03", "2025-02-20", "2025-02-23", 12, 80, 1, "N", "Delivered"),
+    po_row(3, "PO-H1", "SUP-37", "2025-04-01", "2025-05-10", "2025-05-04", 6, 300, 4, "Y", "Delivered"),
+    po_row(4, "PO-T2", "SUP-11", "2025-03-10", "2025-03-28", "2025-03-28", 2, 2500, 0, "N", "Delivered"),
+    po_row(5, "PO-C2", "SUP-24", "2025-02-10", "2025-03-01", "2025-02-22", 7, 80, 2, "N", "Delivered"),
+    po_row(6, "PO-H2", "SUP-37", "2025-04-01", "2025-05-10", "2025-05-18", 10, 300, 9, "N", "Delivered"),
+    po_row(7, "PO-T3", "SUP-11", "2025-08-04", "2025-08-25", "", 3, 2500, 0, "N", "In Transit"),
+    po_row(8, "PO-T1", "SUP-11", "2025-03-03", "2025-03-21", "2025-03-15", 4, 2500, 0, "N", "Delivered"),
 ]
 
 SCENARIO_ROWS = [
-    ("Current (Jul 2026)", "Additive", Decimal("0"), "Rates as scheduled"),
-    ("+10% escalation", "Additive", Decimal("0.1"), None),
-    ("Universal 50%", "Absolute", Decimal("0.5"), "Flat rate"),
+    ("As scheduled", "Additive", Decimal("0"), "No change"),
+    ("Seven points more", "Additive", Decimal("0.07"), None),
+    ("Flat thirty", "Absolute", Decimal("0.3"), "One rate for all"),
 ]
 
-DEFECT_ROWS = [("DEF-0001", "PO-300", "SUP-003", "Functional Failure", 2, dt.date(2025, 2, 2), "Replaced")]
+DEFECT_ROWS = [("DEF-51", "PO-H1", "SUP-37", "Bent fins", 3, dt.date(2025, 5, 6), "Replaced")]
 
 
 def frame(spark: SparkSession, rows, schema) -> DataFrame:

@@ -20,14 +20,14 @@ def by_id(df):
 def test_eight_submissions_become_seven_orders(spark):
     rows = by_id(clean(spark))
     assert len(rows) == 7
-    assert rows["PO-100"]["ingest_seq"] == 1
-    assert rows["PO-300"]["landed_spend_usd"] == Decimal("5400.000000")
-    assert rows["PO-300"]["tariff_dollars"] == Decimal("1400.000000")
-    assert rows["PO-300"]["landed_cost_per_unit"] == Decimal("270.000000")
-    assert rows["PO-400"]["lead_time_days"] == 0
-    assert rows["PO-400"]["on_time_flag"] is None
-    assert rows["PO-200"]["on_time_flag"] == 0
-    assert rows["PO-201"]["on_time_flag"] == 1
+    assert rows["PO-T1"]["ingest_seq"] == 1
+    assert rows["PO-H1"]["landed_spend_usd"] == Decimal("2142.000000")
+    assert rows["PO-H1"]["tariff_dollars"] == Decimal("342.000000")
+    assert rows["PO-H1"]["landed_cost_per_unit"] == Decimal("357.000000")
+    assert rows["PO-T3"]["lead_time_days"] == 0
+    assert rows["PO-T3"]["on_time_flag"] is None
+    assert rows["PO-C1"]["on_time_flag"] == 0
+    assert rows["PO-C2"]["on_time_flag"] == 1
 
 
 def test_columns_and_types(spark):
@@ -42,8 +42,8 @@ def test_columns_and_types(spark):
 
 def test_first_submission_wins_even_if_later_copy_is_more_complete(spark):
     rows = [
-        fx.po_row(1, "PO-1", "SUP-002", "2025-01-01", "2025-01-15", "", 5, None, 2, "N", "In Transit"),
-        fx.po_row(2, "PO-1", "SUP-002", "2025-01-01", "2025-01-15", "2025-01-10", 5, 500, 2, "N", "Delivered"),
+        fx.po_row(1, "PO-1", "SUP-24", "2025-01-01", "2025-01-15", "", 5, None, 2, "N", "In Transit"),
+        fx.po_row(2, "PO-1", "SUP-24", "2025-01-01", "2025-01-15", "2025-01-10", 5, 500, 2, "N", "Delivered"),
     ]
     only = clean(spark, rows).collect()
     assert len(only) == 1
@@ -54,23 +54,23 @@ def test_first_submission_wins_even_if_later_copy_is_more_complete(spark):
 
 def test_text_is_stripped_and_recased(spark):
     rows = [
-        fx.po_row(1, "PO-1", "SUP-002", "2025-01-01", "2025-01-15", "2025-01-10", 5, 500, 2, " y\t", " delivered ",
-                  incoterm="\tfob ", freight_mode="  ocean", product_category="Network Switches  "),
-        fx.po_row(2, "PO-2", "SUP-002", "2025-01-01", "2025-01-15", "", 5, 500, 2, "N", "in-transit",
+        fx.po_row(1, "PO-1", "SUP-24", "2025-01-01", "2025-01-15", "2025-01-10", 5, 500, 2, " y\t", " delivered ",
+                  incoterm="\tfob ", freight_mode="  ocean", product_category="Cable Trays  "),
+        fx.po_row(2, "PO-2", "SUP-24", "2025-01-01", "2025-01-15", "", 5, 500, 2, "N", "in-transit",
                   incoterm=None, freight_mode=None),
     ]
     got = by_id(clean(spark, rows))
     first = got["PO-1"]
     assert (first["po_status"], first["defect_flag"], first["incoterm"], first["freight_mode"]) == (
         "Delivered", "Y", "FOB", "Ocean")
-    assert first["product_category"] == "Network Switches"
+    assert first["product_category"] == "Cable Trays"
     assert got["PO-2"]["po_status"] == "In-Transit"
     assert got["PO-2"]["incoterm"] is None and got["PO-2"]["freight_mode"] is None
 
 
 @pytest.mark.parametrize("actual", ["TBD", "2025-02-30", " ", ""])
 def test_bad_actual_date_gives_zero_lead_time_and_late(spark, actual):
-    rows = [fx.po_row(1, "PO-1", "SUP-002", "2025-01-01", "2025-01-15", actual, 5, 500, 2, "N", "Delivered")]
+    rows = [fx.po_row(1, "PO-1", "SUP-24", "2025-01-01", "2025-01-15", actual, 5, 500, 2, "N", "Delivered")]
     row = clean(spark, rows).first()
     assert row["actual_delivery_date"] is None
     assert row["lead_time_days"] == 0
@@ -79,8 +79,8 @@ def test_bad_actual_date_gives_zero_lead_time_and_late(spark, actual):
 
 def test_actual_on_promised_date_is_on_time_and_negative_lead_kept(spark):
     rows = [
-        fx.po_row(1, "PO-1", "SUP-002", "2025-01-10", "2025-01-15", "2025-01-15", 5, 500, 2, "N", "Delivered"),
-        fx.po_row(2, "PO-2", "SUP-002", "2025-01-10", "2025-01-15", "2025-01-08", 5, 500, 2, "N", "Delivered"),
+        fx.po_row(1, "PO-1", "SUP-24", "2025-01-10", "2025-01-15", "2025-01-15", 5, 500, 2, "N", "Delivered"),
+        fx.po_row(2, "PO-2", "SUP-24", "2025-01-10", "2025-01-15", "2025-01-08", 5, 500, 2, "N", "Delivered"),
     ]
     got = by_id(clean(spark, rows))
     assert got["PO-1"]["on_time_flag"] == 1
@@ -89,13 +89,13 @@ def test_actual_on_promised_date_is_on_time_and_negative_lead_kept(spark):
 
 def test_unknown_supplier_and_missing_tariff(spark):
     rows = [
-        fx.po_row(1, "PO-1", "SUP-999", "2025-01-01", "2025-01-15", "2025-01-10", 5, 500, 2, "N", "Delivered"),
-        fx.po_row(2, "PO-2", "SUP-003", "2025-01-01", "2025-01-15", "2025-01-10", 5, 100, 2, "N", "Delivered",
-                  hs_code="8537.1"),
+        fx.po_row(1, "PO-1", "SUP-98", "2025-01-01", "2025-01-15", "2025-01-10", 5, 500, 2, "N", "Delivered"),
+        fx.po_row(2, "PO-2", "SUP-37", "2025-01-01", "2025-01-15", "2025-01-10", 5, 100, 2, "N", "Delivered",
+                  hs_code="8418.6"),
     ]
     got = by_id(clean(spark, rows))
     assert got["PO-1"]["country"] is None and got["PO-1"]["base_effective_rate"] == Decimal("0")
-    assert got["PO-2"]["country"] == "China"
+    assert got["PO-2"]["country"] == "Vietnam"
     assert got["PO-2"]["base_effective_rate"] == Decimal("0")
     assert got["PO-2"]["tariff_dollars"] == Decimal("0")
 
@@ -137,4 +137,4 @@ def test_dates_parse_from_date_columns_too(spark):
     t = fx.inputs(spark)
     typed = t["purchase_orders"].withColumn("po_date", F.to_date("po_date"))
     out = cleaning.clean_orders(typed, t["suppliers"], t["tariff_reference"])
-    assert out.where(F.col("po_id") == "PO-100").first()["po_date"] == dt.date(2025, 1, 1)
+    assert out.where(F.col("po_id") == "PO-T1").first()["po_date"] == dt.date(2025, 3, 3)

@@ -10,12 +10,12 @@ from tests import fixtures as fx
 def test_quantiles_lie_within_rank_tolerance(spark):
     rng = random.Random(3)
     rows = []
-    for supplier, n in (("SUP-001", 1500), ("SUP-002", 7), ("SUP-003", 400)):
+    for supplier, n in (("SUP-11", 1500), ("SUP-24", 7), ("SUP-37", 400)):
         for i in range(n):
             rows.append((f"{supplier}-{i}", supplier, "Delivered", True, rng.choice([rng.randint(0, 40), 5, 5, 90])))
     df = spark.createDataFrame(rows, "po_id string, supplier_id string, po_status string, supplier_known boolean, lead_time_days int")
     got = {r["supplier_id"]: r for r in estimates.approx_lead_time_quantiles(df).collect()}
-    for supplier in ("SUP-001", "SUP-002", "SUP-003"):
+    for supplier in ("SUP-11", "SUP-24", "SUP-37"):
         values = sorted(r[4] for r in rows if r[1] == supplier)
         n = len(values)
         assert got[supplier]["n"] == n
@@ -29,13 +29,13 @@ def test_quantiles_lie_within_rank_tolerance(spark):
 def test_distinct_estimate_within_five_percent(spark):
     rows = []
     for i in range(3000):
-        rows.append((f"PO-{i % 2000}", "SUP-001", "2025-01-05"))
-    rows += [("PO-x", "SUP-002", "2025-02-01")] * 4
+        rows.append((f"PO-{i % 2000}", "SUP-11", "2025-01-05"))
+    rows += [("PO-x", "SUP-24", "2025-02-01")] * 4
     df = spark.createDataFrame(rows, "po_id string, supplier_id string, po_date string")
     got = {(r["supplier_id"], r["po_month"]): r for r in estimates.approx_distinct_pos(df).collect()}
-    big = got[("SUP-001", "2025-01")]
+    big = got[("SUP-11", "2025-01")]
     assert big["raw_rows"] == 3000 and abs(big["approx_distinct_pos"] - 2000) <= 100
-    assert got[("SUP-002", "2025-02")]["approx_distinct_pos"] == 1
+    assert got[("SUP-24", "2025-02")]["approx_distinct_pos"] == 1
 
 
 def test_audit_sample_sizes_and_reproducibility(spark):
@@ -59,4 +59,4 @@ def test_sample_keeps_clean_values(spark):
     sample = estimates.audit_sample(clean, fraction=0.5, seed=1)
     assert sample.columns == clean.columns
     assert set(map(tuple, sample.collect())) <= set(map(tuple, clean.collect()))
-    assert sample.where(F.col("supplier_id") == "SUP-003").count() == 1
+    assert sample.where(F.col("supplier_id") == "SUP-37").count() == 1

@@ -14,11 +14,11 @@ from procurelens.streaming import jobs as streaming
 from tests import fixtures as fx
 
 MORE_PO = [
-    fx.po_row(9, "PO-500", "SUP-002", "2025-02-01", "2025-02-20", "2025-02-25", 3, 100, 1, "N", "Delivered",
+    fx.po_row(9, "PO-500", "SUP-24", "2025-02-01", "2025-02-20", "2025-02-25", 3, 100, 1, "N", "Delivered",
               loaded_at=dt.datetime(2025, 2, 2)),
-    fx.po_row(10, "PO-500", "SUP-002", "2025-02-01", "2025-02-20", "2025-02-25", 3, 120, 1, "N", "Delivered",
+    fx.po_row(10, "PO-500", "SUP-24", "2025-02-01", "2025-02-20", "2025-02-25", 3, 120, 1, "N", "Delivered",
               loaded_at=dt.datetime(2025, 3, 2)),
-    fx.po_row(11, "PO-501", "SUP-003", "2025-02-01", "2025-02-20", "", 3, None, 1, "N", "Open",
+    fx.po_row(11, "PO-501", "SUP-37", "2025-02-01", "2025-02-20", "", 3, None, 1, "N", "Open",
               loaded_at=dt.datetime(2025, 3, 5)),
 ]
 
@@ -91,7 +91,7 @@ def test_monthly_refresh_compares_then_appends(spark, workdir, source):
     alerts = runs.monthly_refresh_alerts(spark, folder, tag="2025-02", recorded_at=dt.datetime(2025, 2, 28),
                                          target=target).collect()
     kinds = {(a["supplier_id"], a["alert_type"]) for a in alerts}
-    assert ("SUP-003", "RISK SCORE SURGE") in kinds and ("SUP-003", "RAG STATUS MIGRATION") in kinds
+    assert ("SUP-37", "RISK SCORE SURGE") in kinds and ("SUP-37", "RAG STATUS MIGRATION") in kinds
     assert seed.latest_seq() == 2
     again = runs.monthly_refresh_alerts(spark, folder, tag="2025-02", recorded_at=dt.datetime(2025, 3, 1),
                                         target=target).collect()
@@ -200,8 +200,8 @@ def test_streaming_kpis_intake_and_alerts(spark, workdir, source):
     _, tables = source
     folder = landed_folder(spark, workdir, tables)
     kpis = {r["supplier_id"]: r for r in streaming.streaming_delivery_kpis(spark, folder, target=f"{workdir}/k").collect()}
-    assert (kpis["SUP-001"]["delivered_pos"], kpis["SUP-001"]["in_transit_pos"]) == (2, 1)
-    assert kpis["SUP-002"]["delivered_pos"] == 3 and kpis["SUP-003"]["on_time_rate"] == 0.0
+    assert (kpis["SUP-11"]["delivered_pos"], kpis["SUP-11"]["in_transit_pos"]) == (2, 1)
+    assert kpis["SUP-24"]["delivered_pos"] == 3 and kpis["SUP-37"]["on_time_rate"] == 0.5
     days = streaming.streaming_intake_by_day(spark, folder, target=f"{workdir}/d")
     totals = days.agg(F.sum("rows_landed"), F.sum("new_pos"), F.sum("resubmissions")).first()
     assert tuple(totals) == (11, 9, 2)
@@ -211,21 +211,21 @@ def test_backfill_matches_scorecard_at_each_cut_off(spark, workdir, source):
     folder, tables = source
     cards = runs.snapshot_backfill(spark, folder, target=f"{workdir}/bf")
     clean = expected_clean(tables)
-    for month, cut in (("2025-01", "2025-02-01"), ("2025-06", "2025-07-01")):
+    for month, cut in (("2025-03", "2025-04-01"), ("2025-08", "2025-09-01")):
         direct = scorecard.supplier_scorecard(clean.where(F.col("po_date") < cut), tables["suppliers"])
         want = sorted_rows(direct, ["supplier_id", "delivered_pos", "on_time_rate", "composite_risk_score", "rag_status"])
         got = sorted_rows(cards.where(F.col("as_of_month") == month),
                           ["supplier_id", "delivered_pos", "on_time_rate", "composite_risk_score", "rag_status"])
         assert got == want
-    assert cards.select("as_of_month").distinct().count() == 6
+    assert cards.select("as_of_month").distinct().count() == 7
 
 
 def test_export_round_trip(spark, workdir, source):
     folder, tables = source
     rows = {r["po_id"]: r for r in runs.bi_flat_export(spark, folder, target=f"{workdir}/x").collect()}
-    assert rows["PO-400"]["actual_delivery_date"] is None
-    assert rows["PO-300"]["po_year_month"] == "2025-01"
-    assert rows["PO-300"]["landed_spend_usd"] == "5400.000000"
+    assert rows["PO-T3"]["actual_delivery_date"] is None
+    assert rows["PO-H1"]["po_year_month"] == "2025-04"
+    assert rows["PO-H1"]["landed_spend_usd"] == "2142.000000"
 
 
 def test_ingest_reads_csv_by_column_name(spark, workdir, source):
@@ -239,8 +239,8 @@ def test_ingest_reads_csv_by_column_name(spark, workdir, source):
     assert counts["purchase_orders"] == 11 and counts["suppliers"] == 3
     stored = PartStore(spark, f"{workdir}/c").read_latest("purchase_orders")
     assert dict(stored.dtypes)["unit_cost_usd"] == "decimal(12,2)"
-    row = stored.where(F.col("po_id") == "PO-300").first()
-    assert row["hs_code"] == "8537.10" and row["actual_delivery_date"] == "2025-01-31"
+    row = stored.where(F.col("po_id") == "PO-H1").first()
+    assert row["hs_code"] == "8418.60" and row["actual_delivery_date"] == "2025-05-04"
 
 
 def test_unseen_keeps_new_po_ids(spark):
@@ -271,11 +271,11 @@ def test_unreadable_history_fails_the_monthly_run_and_keeps_it(spark, workdir, s
 def test_watermarked_monthly_counts_drop_late_landings(spark, workdir):
     folder = f"{workdir}/late"
     batches = [
-        [fx.po_row(1, "PO-A", "SUP-001", "2025-06-01", "2025-06-20", "", 1, 1, 0, "N", "Open"),
-         fx.po_row(2, "PO-B", "SUP-001", "2025-06-10", "2025-06-20", "", 1, 1, 0, "N", "Open")],
-        [fx.po_row(4, "PO-A", "SUP-001", "2025-06-01", "2025-06-20", "", 1, 1, 0, "N", "Open"),
-         fx.po_row(5, "PO-D", "SUP-001", "2025-06-20", "2025-07-20", "", 1, 1, 0, "N", "Open")],
-        [fx.po_row(6, "PO-C", "SUP-001", "2025-01-05", "2025-01-20", "", 1, 1, 0, "N", "Open")],
+        [fx.po_row(1, "PO-A", "SUP-11", "2025-06-01", "2025-06-20", "", 1, 1, 0, "N", "Open"),
+         fx.po_row(2, "PO-B", "SUP-11", "2025-06-10", "2025-06-20", "", 1, 1, 0, "N", "Open")],
+        [fx.po_row(4, "PO-A", "SUP-11", "2025-06-01", "2025-06-20", "", 1, 1, 0, "N", "Open"),
+         fx.po_row(5, "PO-D", "SUP-11", "2025-06-20", "2025-07-20", "", 1, 1, 0, "N", "Open")],
+        [fx.po_row(6, "PO-C", "SUP-11", "2025-01-05", "2025-01-20", "", 1, 1, 0, "N", "Open")],
     ]
     tables = fx.inputs(spark)
     fx.write_inputs({k: v for k, v in tables.items() if k != "purchase_orders"}, folder)
@@ -291,7 +291,7 @@ def test_watermarked_monthly_counts_drop_late_landings(spark, workdir):
 def test_streaming_alert_feed_over_appended_snapshots_equals_history_replay(spark, workdir):
     from tests.test_history import FIRST, SECOND, snapshot
 
-    third = [("SUP-71", "Norrland Kabel", 31.0, "Red", 0.70, 0.02, 0.0), ("SUP-003", "Supplier C", 5.0, "Green", 1.0, 0.0, 0.0)]
+    third = [("SUP-71", "Norrland Kabel", 31.0, "Red", 0.70, 0.02, 0.0), ("SUP-37", "Lindqvist Rör", 5.0, "Green", 1.0, 0.0, 0.0)]
     snapshots = [snapshot(1, "2026-05", FIRST), snapshot(2, "2026-06", SECOND), snapshot(3, "2026-07", third)]
     folder = f"{workdir}/hist"
     for rows in snapshots:

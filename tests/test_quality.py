@@ -9,18 +9,18 @@ from tests import fixtures as fx
 def planted(spark):
     t = fx.inputs(spark)
     bad_po = [
-        fx.po_row(20, "PO-X", "SUP-001", "2025-13-01", "2025-01-15", "TBD", 0, -1, -2, "maybe", "Lost"),
+        fx.po_row(20, "PO-X", "SUP-11", "2025-13-01", "2025-01-15", "TBD", 0, -1, -2, "maybe", "Lost"),
         fx.po_row(21, "PO-Y", None, "2025-01-01", "2025-01-15", "", 1, 1, 0, "N", "Open"),
     ]
     t["purchase_orders"] = t["purchase_orders"].unionByName(spark.createDataFrame(bad_po, t["purchase_orders"].schema))
     t["suppliers"] = t["suppliers"].unionByName(spark.createDataFrame(
-        [("SUP-009", "Odd", "Peru", "Far", None, "X", dt.date(2020, 1, 1), "Maybe")], SUPPLIERS))
+        [("SUP-77", "Odd", "Peru", "Far", None, "X", dt.date(2020, 1, 1), "Maybe")], SUPPLIERS))
     t["tariff_reference"] = t["tariff_reference"].unionByName(spark.createDataFrame(
         [("Peru", "1.1", "X", Decimal("1.5"), Decimal("0"), Decimal("0"), "Y", Decimal("1.5"))], TARIFF_REFERENCE))
     t["tariff_scenarios"] = t["tariff_scenarios"].unionByName(spark.createDataFrame(
         [("Odd", "Scaled", Decimal("1"), None)], TARIFF_SCENARIOS))
     t["quality_defects"] = t["quality_defects"].unionByName(spark.createDataFrame(
-        [("DEF-9", "PO-NONE", "SUP-404", "Scratch", 0, dt.date(2025, 2, 2), "lost")] * 2, QUALITY_DEFECTS))
+        [("DEF-9", "PO-NONE", "SUP-99", "Scratch", 0, dt.date(2025, 2, 2), "lost")] * 2, QUALITY_DEFECTS))
     return t
 
 
@@ -35,8 +35,8 @@ def test_every_rule_catches_its_planted_violation(spark):
         ("purchase_orders", "20", "defect_flag", "enum"),
         ("purchase_orders", "20", "po_status", "enum"),
         ("purchase_orders", "21", "supplier_id", "not_null"),
-        ("suppliers", "SUP-009", "region", "enum"),
-        ("suppliers", "SUP-009", "usmca_qualifying", "enum"),
+        ("suppliers", "SUP-77", "region", "enum"),
+        ("suppliers", "SUP-77", "usmca_qualifying", "enum"),
         ("tariff_reference", "Peru|1.1", "base_mfn_rate", "range"),
         ("tariff_reference", "Peru|1.1", "base_effective_rate", "range"),
         ("tariff_scenarios", "Odd", "adjustment_type", "enum"),
@@ -52,7 +52,7 @@ def test_keys_and_orphans(spark):
     assert keys == {("quality_defects", "DEF-9"): 2}
     orphans = {tuple(r) for r in quality.orphan_rows(t["purchase_orders"], t["suppliers"], t["quality_defects"]).collect()}
     assert orphans == {
-        ("defect_supplier", "DEF-9", "SUP-404"),
+        ("defect_supplier", "DEF-9", "SUP-99"),
         ("defect_po", "DEF-9", "PO-NONE"),
     }
 
@@ -70,10 +70,10 @@ def test_audit_counts(spark):
 
 def test_resubmission_conflicts_and_spellings(spark):
     rows = [
-        fx.po_row(1, "PO-1", "SUP-002", "2025-01-01", "2025-01-15", "", 5, None, 2, "N", "In Transit"),
-        fx.po_row(2, "PO-1", "SUP-002", "2025-01-01", "2025-01-15", "2025-01-10", 5, 500, 2, "N", "Delivered"),
-        fx.po_row(3, "PO-2", "SUP-002", "2025-01-01", "2025-01-15", "", 5, None, 2, "N", "Open", incoterm=None),
-        fx.po_row(4, "PO-2", "SUP-002", "2025-01-01", "2025-01-15", "", 5, None, 2, "N", "Open", incoterm=None),
+        fx.po_row(1, "PO-1", "SUP-24", "2025-01-01", "2025-01-15", "", 5, None, 2, "N", "In Transit"),
+        fx.po_row(2, "PO-1", "SUP-24", "2025-01-01", "2025-01-15", "2025-01-10", 5, 500, 2, "N", "Delivered"),
+        fx.po_row(3, "PO-2", "SUP-24", "2025-01-01", "2025-01-15", "", 5, None, 2, "N", "Open", incoterm=None),
+        fx.po_row(4, "PO-2", "SUP-24", "2025-01-01", "2025-01-15", "", 5, None, 2, "N", "Open", incoterm=None),
     ]
     raw = fx.inputs(spark, po_rows=rows)["purchase_orders"]
     conflicts = quality.resubmission_conflicts(raw).collect()
@@ -87,27 +87,27 @@ def test_defect_reconciliation_counts_repeats_once(spark):
     t = fx.inputs(spark)
     clean = cleaning.clean_orders(t["purchase_orders"], t["suppliers"], t["tariff_reference"])
     log = spark.createDataFrame(
-        fx.DEFECT_ROWS * 2 + [("DEF-2", "PO-101", "SUP-001", "Scratch", 3, dt.date(2025, 2, 2), "Pending")],
+        fx.DEFECT_ROWS * 2 + [("DEF-2", "PO-T2", "SUP-11", "Scratch", 3, dt.date(2025, 2, 2), "Pending")],
         QUALITY_DEFECTS,
     )
     rows = {r["po_id"]: r for r in quality.defect_log_reconciliation(clean, log).collect()}
-    assert set(rows) == {"PO-101"}
-    assert (rows["PO-101"]["issue"], rows["PO-101"]["defect_rows"], rows["PO-101"]["defect_units"]) == (
+    assert set(rows) == {"PO-T2"}
+    assert (rows["PO-T2"]["issue"], rows["PO-T2"]["defect_rows"], rows["PO-T2"]["defect_units"]) == (
         "log_without_flag", 1, 3)
 
 
 def test_name_collisions_and_late_arrivals(spark):
     suppliers = spark.createDataFrame(
-        fx.SUPPLIER_ROWS + [("SUP-004", "Domestic Alpha", "Canada", "Nearshore", None, "X", dt.date(2020, 1, 1), "Y"),
-                            ("SUP-005", "Domestic Alpha ", "Canada", "Nearshore", None, "X", dt.date(2020, 1, 1), "Y")],
+        fx.SUPPLIER_ROWS + [("SUP-41", "Tallgrass Power", "Canada", "Nearshore", None, "X", dt.date(2020, 1, 1), "Y"),
+                            ("SUP-52", "Tallgrass Power ", "Canada", "Nearshore", None, "X", dt.date(2020, 1, 1), "Y")],
         SUPPLIERS,
     )
     rows = quality.supplier_name_collisions(suppliers).collect()
     assert [(r["supplier_name"], r["suppliers"], r["supplier_ids"]) for r in rows] == [
-        ("Domestic Alpha", 2, ["SUP-001", "SUP-004"])]
-    po = [fx.po_row(1, "PO-1", "SUP-001", "2025-01-01", "2025-01-15", "", 1, 1, 0, "N", "Open",
+        ("Tallgrass Power", 2, ["SUP-11", "SUP-41"])]
+    po = [fx.po_row(1, "PO-1", "SUP-11", "2025-01-01", "2025-01-15", "", 1, 1, 0, "N", "Open",
                     loaded_at=dt.datetime(2025, 1, 20, 6)),
-          fx.po_row(2, "PO-2", "SUP-001", "2025-01-01", "2025-01-15", "", 1, 1, 0, "N", "Open",
+          fx.po_row(2, "PO-2", "SUP-11", "2025-01-01", "2025-01-15", "", 1, 1, 0, "N", "Open",
                     loaded_at=dt.datetime(2025, 1, 15, 0))]
     late = quality.late_arrivals(fx.inputs(spark, po_rows=po)["purchase_orders"]).collect()
     assert [(r["po_id"], r["days_late"]) for r in late] == [("PO-1", 19)]

@@ -22,17 +22,17 @@ def card(spark, **kw):
 
 def test_fixture_scorecard(spark):
     rows = card(spark)
-    a, b, c = rows["SUP-001"], rows["SUP-002"], rows["SUP-003"]
+    a, b, c = rows["SUP-11"], rows["SUP-24"], rows["SUP-37"]
     assert (a["delivered_pos"], a["in_transit_pos"], a["on_time_rate"]) == (2, 1, 1.0)
-    assert (a["avg_lead_time_days"], a["median_lead_time_days"], a["lead_time_stdev_days"]) == (11.0, 11.0, 1.0)
-    assert a["total_base_spend"] == Decimal("20000.00") and a["composite_risk_score"] == 1.0
-    assert a["rag_status"] == "Green"
-    assert (b["on_time_rate"], b["lead_time_stdev_days"], b["avg_customs_days"]) == (0.5, 5.0, 2.0)
-    assert (b["composite_risk_score"], b["rag_status"]) == (20.0, "Yellow")
-    assert c["total_landed_spend"] == Decimal("10800.00") and c["tariff_dollars"] == Decimal("2800.00")
-    assert (c["tariff_exposure_pct"], c["defect_rate_pct"], c["avg_customs_days"]) == (0.35, 0.5, 6.0)
-    # 61.25 exactly: ties go to even, so the score is 61.2, not 61.3.
-    assert (c["composite_risk_score"], c["rag_status"]) == (61.2, "Red")
+    assert (a["avg_lead_time_days"], a["median_lead_time_days"], a["lead_time_stdev_days"]) == (15.0, 15.0, 3.0)
+    assert a["total_base_spend"] == Decimal("15000.00")
+    assert (a["composite_risk_score"], a["rag_status"]) == (3.0, "Green")
+    assert (b["on_time_rate"], b["lead_time_stdev_days"], b["avg_customs_days"]) == (0.5, 4.0, 1.5)
+    assert (b["composite_risk_score"], b["rag_status"]) == (19.0, "Yellow")
+    assert c["total_landed_spend"] == Decimal("5712.00") and c["tariff_dollars"] == Decimal("912.00")
+    assert (c["tariff_exposure_pct"], c["defect_rate_pct"], c["avg_customs_days"]) == (0.19, 0.5, 6.5)
+    # 15 + 7 + 4.75 + 12.5 is exactly 39.25: ties go to even, so the score is 39.2, not 39.3.
+    assert (c["composite_risk_score"], c["rag_status"]) == (39.2, "Red")
 
 
 def test_columns(spark):
@@ -48,30 +48,30 @@ def test_supplier_without_orders_scores_thirty_red(spark):
 
 
 def test_unknown_supplier_orders_are_ignored(spark):
-    extra = fx.PO_ROWS + [fx.po_row(9, "PO-900", "SUP-404", "2025-01-01", "2025-01-15", "2025-01-20", 1, 5, 0, "Y", "Delivered")]
+    extra = fx.PO_ROWS + [fx.po_row(9, "PO-900", "SUP-99", "2025-01-01", "2025-01-15", "2025-01-20", 1, 5, 0, "Y", "Delivered")]
     rows = card(spark, po_rows=extra)
-    assert set(rows) == {"SUP-001", "SUP-002", "SUP-003"}
+    assert set(rows) == {"SUP-11", "SUP-24", "SUP-37"}
 
 
 def test_null_cost_counts_but_adds_no_spend(spark):
     rows = [
-        fx.po_row(1, "PO-1", "SUP-002", "2025-01-01", "2025-01-15", "2025-01-10", 5, None, 2, "N", "Delivered"),
-        fx.po_row(2, "PO-2", "SUP-002", "2025-01-01", "2025-01-15", "2025-01-10", 5, 100, 2, "N", "Delivered"),
+        fx.po_row(1, "PO-1", "SUP-24", "2025-01-01", "2025-01-15", "2025-01-10", 5, None, 2, "N", "Delivered"),
+        fx.po_row(2, "PO-2", "SUP-24", "2025-01-01", "2025-01-15", "2025-01-10", 5, 100, 2, "N", "Delivered"),
     ]
-    row = card(spark, po_rows=rows)["SUP-002"]
+    row = card(spark, po_rows=rows)["SUP-24"]
     assert row["delivered_pos"] == 2 and row["total_base_spend"] == Decimal("500.00")
 
 
 def test_volatility_penalty_is_capped(spark):
     rows = [
-        fx.po_row(1, "PO-1", "SUP-001", "2025-01-01", "2025-12-31", "2025-01-02", 1, 10, 0, "N", "Delivered"),
-        fx.po_row(2, "PO-2", "SUP-001", "2025-01-01", "2025-12-31", "2025-04-01", 1, 10, 0, "N", "Delivered"),
+        fx.po_row(1, "PO-1", "SUP-11", "2025-01-01", "2025-12-31", "2025-01-02", 1, 10, 0, "N", "Delivered"),
+        fx.po_row(2, "PO-2", "SUP-11", "2025-01-01", "2025-12-31", "2025-04-01", 1, 10, 0, "N", "Delivered"),
     ]
     clean, suppliers = score_inputs(spark, po_rows=rows)
     figures = scorecard.supplier_figures(clean, suppliers)
-    parts = {r["driver"]: r for r in reports.risk_components(figures).where(F.col("supplier_id") == "SUP-001").collect()}
+    parts = {r["driver"]: r for r in reports.risk_components(figures).where(F.col("supplier_id") == "SUP-11").collect()}
     assert parts["volatility"]["penalty"] == 100.0
-    assert card(spark, po_rows=rows)["SUP-001"]["composite_risk_score"] == 20.0
+    assert card(spark, po_rows=rows)["SUP-11"]["composite_risk_score"] == 20.0
 
 
 def test_weights_must_sum_to_one():
@@ -98,8 +98,8 @@ def test_components_add_up_to_the_score(spark):
 def test_committed_scorecard_counts_every_status(spark):
     clean, suppliers = score_inputs(spark)
     rows = {r["supplier_id"]: r for r in scorecard.committed_scorecard(clean, suppliers).collect()}
-    assert rows["SUP-001"]["total_base_spend"] == Decimal("25000.00")
-    assert rows["SUP-001"]["delivered_pos"] == 2
+    assert rows["SUP-11"]["total_base_spend"] == Decimal("22500.00")
+    assert rows["SUP-11"]["delivered_pos"] == 2
 
 
 def test_scorecards_agree_when_everything_is_delivered_priced_and_matched(spark):
@@ -120,7 +120,7 @@ def test_totals_row(spark):
     clean, suppliers = score_inputs(spark)
     rows = {r["row_label"]: r for r in reports.scorecard_totals(scorecard.supplier_figures(clean, suppliers)).collect()}
     total = rows["TOTAL"]
-    assert total["delivered_pos"] == 6 and total["on_time_pos"] == 3
-    assert total["total_landed_spend"] == Decimal("35800.00")
-    assert total["on_time_rate"] == 0.5
-    assert total["tariff_exposure_pct"] == round(2800 / 33000, 4)
+    assert total["delivered_pos"] == 6 and total["on_time_pos"] == 4
+    assert total["total_landed_spend"] == Decimal("22232.00")
+    assert total["on_time_rate"] == 0.6667
+    assert total["tariff_exposure_pct"] == round(912 / 21320, 4)
