@@ -19,7 +19,7 @@ from procurelens.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="procurelens")
     parser.add_argument("job", choices=["refresh", "monthly", "ingest", "backfill", "merge"])
-    parser.add_argument("--source", required=True, help="folder with <table>.parquet inputs")
+    parser.add_argument("--source", required=True, help="folder with <table>.parquet or <table>.csv inputs, or an ingest's target")
     parser.add_argument("--target", required=True, help="shared folder for the stored outputs")
     parser.add_argument("--tag", default=None, help="snapshot tag of a monthly run (default: this month)")
     parser.add_argument("--batch-unit", default="day", choices=["year", "month", "week", "day"])

@@ -21,7 +21,7 @@ from procurelens.operators.backfill import monthly_cumulative_scorecards
 from procurelens.plans.merge import CLEAN_TABLE, CleanOrderStore
 from procurelens.schemas import INPUT_TABLES
 from procurelens.session import run_folder
-from procurelens.sources.history_store import SnapshotHistory
+from procurelens.sources.history_store import SnapshotHistory, read_json_history
 from procurelens.sources.ingest import load_raw_inputs
 from procurelens.sources.store import PartStore, run_id
 from procurelens.sources.tables import read_table
@@ -51,7 +51,7 @@ def row_counts(store: PartStore, names, part: str) -> DataFrame:
     return combined
 
 
-def raw_ingest(spark: SparkSession, source_dir: str, target: str | None = None, fmt: str = "parquet") -> DataFrame:
+def raw_ingest(spark: SparkSession, source_dir: str, target: str | None = None, fmt: str | None = None) -> DataFrame:
     """Check and store the five raw inputs as typed tables; row counts per stored table.
 
     Nothing is cleaned: repeats, untrimmed text and text dates are kept, and
@@ -177,7 +177,7 @@ def _seeded_history(spark: SparkSession, source_dir: str, root: str) -> Snapshot
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return snapshots  # the first month has no history
+            given = read_json_history(spark, f"{source_dir.rstrip('/')}/scorecard_history.json")  # none in the first month
         snapshots.import_history(given)
     return snapshots
 

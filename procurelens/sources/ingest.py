@@ -14,25 +14,50 @@ from pyspark.sql import types as T
 from procurelens.schemas import INPUT_TABLES, REQUIRED_COLUMNS, SCHEMAS
 
 
+FORMATS = ("parquet", "csv")
+_ROWS_PER_FILE = 1 << 33  # a row's number in its file stays below this
+
+
+FORMATS = ("parquet", "csv")
+_ROWS_PER_FILE = 1 << 33  # a row's number in its file stays below this
+
+
 def input_path(source_dir: str, name: str, fmt: str) -> str:
-    extension = "parquet" if fmt == "parquet" else fmt
-    return f"{source_dir.rstrip('/')}/{name}.{extension}"
-
-
-def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw input; a missing file raises FileNotFoundError."""
-    path = input_path(source_dir, name, fmt)
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("escape", '"')
-    try:
-        df = reader.load(path)
-        df.schema  # resolves the files now, so a missing input fails here
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            raise FileNotFoundError(f"input {name} not found at {path}") from error
-        raise
-    return df
+    return f"{source_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def numbered_by_file(df: DataFrame, position: Column, column: str) -> DataFrame:
+    """Number rows by file name, then by ``position`` in the file; numbers rise but leave gaps."""
+    files = [(path, n) for n, path in enumerate(sorted(set(df.inputFiles())))]
+    order = df.sparkSession.createDataFrame(files, "_file string, _file_number long")
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), position.alias("_position"))
+    number = F.col("_file_number") * _ROWS_PER_FILE + F.col("_position") + 1
+    return placed.join(order, "_file").withColumn(column, number).drop("_file", "_file_number", "_position")
+
+
+def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """One raw input in the given format, or else Parquet if there is any and CSV if not.
+
+    Purchase orders without an ``ingest_seq`` are numbered in feed order.  A CSV file is
+    read by one task, because quoted fields may hold line breaks: land large
+    feeds as several files.  A missing input raises FileNotFoundError.
+    """
+    for each in (fmt,) if fmt else FORMATS:
+        reader = spark.read.format(each)
+        position = F.col("_metadata.row_index")
+        if each == "csv":
+            reader = reader.options(header="true", escape='"', multiLine="true")
+            position = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROWS_PER_FILE - 1))
+        try:
+            df = reader.load(input_path(source_dir, name, each))
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                continue
+            raise
+        if name == "purchase_orders" and "ingest_seq" not in map(str.lower, df.columns):
+            df = numbered_by_file(df, position, "ingest_seq")
+        return df
+    raise FileNotFoundError(f"input {name} not found in {source_dir}")
 
 
 def missing_required_columns(tables: dict[str, DataFrame]) -> list[tuple[str, str]]:
@@ -63,8 +88,7 @@ def _typed(column: Column, target: T.DataType, source: T.DataType) -> Column:
 def typed_input(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns by name and cast them; absent optional columns are null.
 
-    Raw purchase orders keep their dates as text.  Without an ``ingest_seq``
-    column, feed order is taken from the scan order of the file.
+    Raw purchase orders keep their dates as text.
     """
     schema = SCHEMAS[name]
     by_lower = {c.lower(): c for c in df.columns}
@@ -73,10 +97,7 @@ def typed_input(df: DataFrame, name: str) -> DataFrame:
     for field in schema.fields:
         actual = by_lower.get(field.name)
         if actual is None:
-            if name == "purchase_orders" and field.name == "ingest_seq":
-                columns.append((F.monotonically_increasing_id() + 1).alias("ingest_seq"))
-            else:
-                columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
             typed = _typed(F.col(f"`{actual}`"), field.dataType, source_types[field.name])
             columns.append(typed.alias(field.name))
@@ -84,7 +105,7 @@ def typed_input(df: DataFrame, name: str) -> DataFrame:
 
 
 def load_raw_inputs(
-    spark: SparkSession, source_dir: str, fmt: str = "parquet", names=INPUT_TABLES
+    spark: SparkSession, source_dir: str, fmt: str | None = None, names=INPUT_TABLES
 ) -> dict[str, DataFrame]:
     """The five raw inputs, checked for required columns, typed by name."""
     raw = {name: read_raw(spark, source_dir, name, fmt) for name in names}
