@@ -98,6 +98,12 @@ def flat_export_rows(clean: DataFrame) -> DataFrame:
 EXPORT_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": ""}
 
 
+def list_export(store: PartStore, part: str, attempt: str) -> None:
+    """Add a stored export to ``bi_export_list``, where BI tools find its folder; the greatest ``export`` is current."""
+    row = store.spark.createDataFrame([(part, store.part_path("bi_export", part, attempt))], "export string, folder string")
+    row.coalesce(1).write.mode("append").option("header", "true").csv(f"{store.root}/bi_export_list")
+
+
 def read_export(store: PartStore, part: str) -> DataFrame:
     rows = store.read("bi_export", [part], fmt="csv", header="true")
     return rows.select(
@@ -112,7 +118,10 @@ def read_export(store: PartStore, part: str) -> DataFrame:
 
 
 def bi_flat_export(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Write the clean PO table as CSV with a header for BI tools; rows read back."""
+    """Write the clean PO table as CSV with a header for BI tools; rows read back.
+
+    A new export takes the place of the previous one at the head of ``bi_export_list``.
+    """
     store = PartStore(spark, _target(spark, target, "bi_flat_export"))
     clean = cleaning.clean_orders(
         read_table(spark, source_dir, "purchase_orders"),
@@ -122,6 +131,7 @@ def bi_flat_export(spark: SparkSession, source_dir: str, target: str | None = No
     part, attempt = run_id(), store.new_attempt()
     store.write(flat_export_rows(clean), "bi_export", part, attempt, fmt="csv", **EXPORT_OPTIONS)
     store.commit(part, attempt)
+    list_export(store, part, attempt)
     return read_export(store, part)
 
 
@@ -166,6 +176,7 @@ def scorecard_refresh(
     store.write(quality.cleaning_audit(stored("purchase_orders")), "cleaning_audit", part, attempt)
     store.write(flat_export_rows(stored(CLEAN_TABLE)), "bi_export", part, attempt, fmt="csv", **EXPORT_OPTIONS)
     store.commit(part, attempt)
+    list_export(store, part, attempt)
     return store.read("scorecard", [part]).select(*REFRESH_COLUMNS).orderBy("composite_risk_score", "supplier_id")
 
 
@@ -255,8 +266,8 @@ def snapshot_backfill(
 ) -> DataFrame:
     """Month-end cumulative scorecards for every month of the order history.
 
-    All months are computed in one pass and written by one job, one folder per
-    month (``as_of_month=yyyy-MM``), published together by one commit.
+    All months are computed in one pass and written by one job as one snapshot
+    per month; one marker publishes them together, in month order.
     """
     clean = cleaning.clean_orders(
         read_table(spark, source_dir, "purchase_orders"),
@@ -265,11 +276,13 @@ def snapshot_backfill(
     )
     cards = monthly_cumulative_scorecards(clean, read_table(spark, source_dir, "suppliers"), config)
     store = PartStore(spark, _target(spark, target, "snapshot_backfill"))
-    part, attempt = run_id(), store.new_attempt()
-    months = cards.select(*BACKFILL_COLUMNS).repartition("as_of_month", F.expr("pmod(hash(supplier_id), 16)")).sortWithinPartitions("supplier_id")
-    store.write(months, "monthly_snapshots", part, attempt, partition_by=["as_of_month"])
-    store.commit(part, attempt)
-    return store.read("monthly_snapshots", [part]).select(*BACKFILL_COLUMNS)
+    run, attempt = run_id(), store.new_attempt()
+    rows = cards.select(*BACKFILL_COLUMNS).repartition("as_of_month", F.expr("pmod(hash(supplier_id), 16)"))
+    months = store.write_parts(rows, "monthly_snapshots", F.concat(F.lit(f"{run}-"), "as_of_month"), attempt)
+    if not months:  # no dated orders yet
+        return spark.createDataFrame([], rows.schema)
+    store.commit_in_order(months, attempt)
+    return store.read("monthly_snapshots", months)
 
 
 def _next_start(start: dt.datetime, unit: str) -> dt.datetime:

@@ -16,7 +16,8 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "part_id string, attempt string, committed_at string"
 
@@ -68,24 +69,32 @@ class PartStore:
         part_id: str,
         attempt: str,
         fmt: str = "parquet",
-        partition_by: list[str] | None = None,
         **options,
     ) -> str:
         """Write one table of a part; invisible to readers until ``commit``."""
         path = self.part_path(table, part_id, attempt)
         writer = df.write.mode("errorifexists").format(fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
         for key, value in options.items():
             writer = writer.option(key, value)
         writer.save(path)
         return path
 
+    def write_parts(self, df: DataFrame, table: str, part_id: Column, attempt: str) -> list[str]:
+        """Write many parts of one table in one job, each row to its ``part_id``; returns the ids in order."""
+        rows = df.withColumns({"part_id": part_id, "attempt": F.lit(attempt)})
+        rows.write.mode("append").partitionBy("part_id", "attempt").parquet(f"{self.root}/{table}")
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{table}").where(F.col("attempt") == attempt)
+        return [r["part_id"] for r in written.select("part_id").distinct().orderBy("part_id").collect()]
+
     def commit(self, part_id: str, attempt: str) -> None:
         """Make a part visible; the marker is written by one Spark job, all or nothing."""
+        self.commit_in_order([part_id], attempt)
+
+    def commit_in_order(self, part_ids: list[str], attempt: str) -> None:
+        """Make several parts of one attempt visible together, listed in the given order."""
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-        marker = self.spark.createDataFrame([(part_id, attempt, stamp)], _COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{part_id}-{attempt}")
+        marker = self.spark.createDataFrame([(part_id, attempt, stamp) for part_id in part_ids], _COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{part_ids[-1]}-{attempt}")
 
     def read(self, table: str, part_ids: list[str] | None = None, fmt: str = "parquet", **options) -> DataFrame:
         """Rows of the committed parts of ``table`` (optionally only some parts).

@@ -218,6 +218,8 @@ def test_backfill_matches_scorecard_at_each_cut_off(spark, workdir, source):
                           ["supplier_id", "delivered_pos", "on_time_rate", "composite_risk_score", "rag_status"])
         assert got == want
     assert cards.select("as_of_month").distinct().count() == 7
+    parts = [r["part_id"][-7:] for r in PartStore(spark, f"{workdir}/bf").commits().collect()]
+    assert parts == [f"2025-0{month}" for month in range(2, 9)]
 
 
 def test_export_round_trip(spark, workdir, source):
@@ -226,6 +228,9 @@ def test_export_round_trip(spark, workdir, source):
     assert rows["PO-T3"]["actual_delivery_date"] is None
     assert rows["PO-H1"]["po_year_month"] == "2025-04"
     assert rows["PO-H1"]["landed_spend_usd"] == "2142.000000"
+    runs.bi_flat_export(spark, folder, target=f"{workdir}/x")
+    current = spark.read.csv(f"{workdir}/x/bi_export_list", header=True).orderBy(F.desc("export")).first()["folder"]
+    assert spark.read.csv(current, header=True).count() == 9
 
 
 def test_ingest_reads_csv_by_column_name(spark, workdir, source):
