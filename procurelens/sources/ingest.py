@@ -13,19 +13,6 @@ from pyspark.sql import types as T
 
 from procurelens.schemas import INPUT_TABLES, REQUIRED_COLUMNS, SCHEMAS
 
-
-FORMATS = ("parquet", "csv")
-_ROWS_PER_FILE = 1 << 33  # a row's number in its file stays below this
-
-
-FORMATS = ("parquet", "csv")
-_ROWS_PER_FILE = 1 << 33  # a row's number in its file stays below this
-
-
-FORMATS = ("parquet", "csv")
-_ROWS_PER_FILE = 1 << 33  # a row's number in its file stays below this
-
-
 FORMATS = ("parquet", "csv")
 _ROWS_PER_FILE = 1 << 33  # a row's number in its file stays below this
 
@@ -36,11 +23,13 @@ def input_path(source_dir: str, name: str, fmt: str) -> str:
 
 def numbered_by_file(df: DataFrame, position: Column, column: str) -> DataFrame:
     """Number rows by file name, then by ``position`` in the file; numbers rise but leave gaps."""
-    files = [(path, n) for n, path in enumerate(sorted(set(df.inputFiles())))]
+    # A local file is file:///a in one place and file:/a in the other.
+    files = [(path.replace("file:///", "file:/"), n) for n, path in enumerate(sorted(set(df.inputFiles())))]
     order = df.sparkSession.createDataFrame(files, "_file string, _file_number long")
-    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), position.alias("_position"))
-    number = F.col("_file_number") * _ROWS_PER_FILE + F.col("_position") + 1
-    return placed.join(order, "_file").withColumn(column, number).drop("_file", "_file_number", "_position")
+    placed = df.select("*", F.replace("_metadata.file_path", F.lit("file:///"), F.lit("file:/")).alias("_file"), position.alias("_position"))
+    file_number = F.coalesce("_file_number", F.raise_error(F.concat(F.lit("input file without a number: "), "_file")).cast("long"))
+    number = file_number * _ROWS_PER_FILE + F.col("_position") + 1
+    return placed.join(order, "_file", "left").withColumn(column, number).drop("_file", "_file_number", "_position")
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:

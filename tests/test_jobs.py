@@ -282,40 +282,6 @@ def test_history_kept_as_json_is_taken_over(spark, workdir, source):
     assert {a["supplier_id"] for a in alerts} == {"SUP-37"} and "RISK SCORE SURGE" in {a["alert_type"] for a in alerts}
 
 
-def test_everything_runs_from_csv_in_feed_order(spark, workdir, source):
-    _, tables = source
-    folder, stored = f"{workdir}/feed", f"{workdir}/feed-stored"
-    for name, df in tables.items():
-        if name != "purchase_orders":
-            df.coalesce(1).write.option("header", True).csv(f"{folder}/{name}.csv")
-    orders = tables["purchase_orders"].toPandas().drop(columns=["ingest_seq", "loaded_at"])
-    orders.loc[0, "freight_mode"] = 'Truck, "express"\nvia depot'
-    os.makedirs(f"{folder}/purchase_orders.csv")
-    # The second file is the longer one, which Spark reads first.
-    for name, part in (("2025-01.csv", orders[:2]), ("2025-02.csv", orders[2:])):
-        part.to_csv(f"{folder}/purchase_orders.csv/{name}", index=False)
-    runs.raw_ingest(spark, folder, target=stored)
-    columns = ["po_id", "po_status", "unit_cost_usd", "landed_spend_usd"]
-    for place in (folder, stored):
-        clean = queries.clean_orders(spark, place)
-        assert sorted(map(str, clean.select(*columns).collect())) == sorted(map(str, expected_clean(tables).select(*columns).collect()))
-        in_order = [r["po_id"] for r in clean.orderBy("ingest_seq").collect()]
-        assert in_order == list(dict.fromkeys(orders["po_id"]))
-        assert clean.where("po_id = 'PO-T1'").first()["freight_mode"] == 'Truck, "Express"\nVia Depot'
-    assert runs.scorecard_refresh(spark, folder, target=f"{workdir}/feed-refresh").count() == 3
-
-
-def test_history_kept_as_json_is_taken_over(spark, workdir, source):
-    _, tables = source
-    folder = f"{workdir}/json-history"
-    fx.write_inputs(tables, folder)
-    row = {"Supplier_ID": "SUP-37", "Supplier_Name": "Hoa Sen Cooling", "Composite_Risk_Score": 4.0, "RAG_Status": "Green"}
-    with open(f"{folder}/scorecard_history.json", "w") as handle:
-        json.dump([{"snapshot_tag": "2025-07", "recorded_at": "2025-07-31T06:00:00", "scorecard": [row]}], handle)
-    alerts = runs.monthly_refresh_alerts(spark, folder, tag="2025-08", target=f"{workdir}/json-run").collect()
-    assert {a["supplier_id"] for a in alerts} == {"SUP-37"} and "RISK SCORE SURGE" in {a["alert_type"] for a in alerts}
-
-
 def test_unseen_keeps_new_po_ids(spark):
     from procurelens.plans.merge import unseen
 
