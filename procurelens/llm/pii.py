@@ -8,6 +8,8 @@ addresses, which are no numbers, get a keyed name.  Everything is a DataFrame ex
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,15 @@ EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}
 DATE = _EDGE + r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9A-Za-z])"
 ADDRESS = _EDGE + r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9A-Za-z])"
 PHONE = r"(?<![0-9A-Za-z])(?:\+1[ .-]?)?\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
-CARD = _EDGE + r"(?:[0-9][ -]?){12,18}[0-9](?![0-9A-Za-z])"
-ANY = "|".join((EMAIL, DATE, ADDRESS, PHONE, CARD))
+# Card numbers as they are written: in one piece or in the groups printed on cards.  Valid ones get a mark in front,
+# a code point that is no character, because a pattern can't tell them from other numbers; the next groups may have marks too.
+_MARK = "\ufdd0"
+_GAP = f"[ -]{_MARK}*"
+_END = r"(?![0-9A-Za-z])"
+_CARD_GROUPS = ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (8, 8))
+CARD = "(?:[0-9]{13,19}|" + "|".join(_GAP.join(f"[0-9]{{{n}}}" for n in groups) for groups in _CARD_GROUPS) + ")" + _END
+LONG_CARD = _GAP.join(["[0-9]{4}"] * 4 + ["[0-9]{3}"]) + _END
+ANY = "|".join((_MARK * 2 + LONG_CARD, _MARK + CARD, EMAIL, DATE, ADDRESS, PHONE))
 
 
 def _permuted(left: Column, right: Column, sizes: tuple[Column | int, Column | int], key: str, salt: str) -> tuple[Column, Column]:
@@ -60,6 +69,21 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d)
 
 
+def _is_card(value: Column) -> Column:
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return (_luhn_sum(F.substring(digits, F.lit(1), F.length(digits) - 1)) + F.substring(digits, -1, 1).cast("int")) % 10 == 0
+
+
+def _marked(text: Column, pattern: str, valid: Callable[[Column], Column], mark: str) -> Column:
+    """``text`` with ``mark`` before each match of ``pattern`` that is ``valid``, also where matches overlap."""
+    padded = F.concat(F.lit(" "), text)  # a cut at the very start would leave no piece before it
+    start = f"{_EDGE}(?=({pattern}))(?!{EMAIL})"
+    values = F.concat(F.array(F.lit("")), F.regexp_extract_all(padded, F.lit(start), F.lit(1)))
+    pieces = F.zip_with(F.split(padded, start, -1), values, lambda piece, value: F.concat(
+        F.when(value == "", "").when(valid(value), mark).otherwise(""), piece))
+    return F.when(text.rlike(start), F.substring(F.array_join(pieces, ""), F.lit(2), F.length(text) * 2)).otherwise(text)
+
+
 def _in_place(value: Column, digits: Column) -> Column:
     """``digits`` put in the places of the digits of ``value``; everything between them stays."""
     places = F.split(value, "")
@@ -73,10 +97,9 @@ def _in_place(value: Column, digits: Column) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one matched value; unchanged if its numbers aren't valid (a month 13, an octet 300).
+    """The pseudonym of one matched value; null if its numbers aren't valid (a month 13, an octet 300, a wrong check digit).
 
-    * card and account numbers of 13 to 19 digits: all digits but the last are permuted, and the last
-      one keeps the Luhn check valid, or as far off as it was;
+    * card numbers of 13 to 19 digits: all digits but the last are permuted, and the last one keeps the Luhn check valid;
     * telephone numbers: the ten digits are permuted, the country code stays;
     * IPv4 addresses: permuted among all addresses;
     * dates from 1900 to 2099: permuted among the days of those years;
@@ -87,7 +110,7 @@ def pseudonym(value: Column, key: str) -> Column:
     body, last = F.substring(digits, F.lit(1), F.length(digits) - 1), F.substring(digits, -1, 1).cast("int")
     new_body = _digits_permuted(body, key, "card")
     new_last = F.pmod(last + _luhn_sum(body) - _luhn_sum(new_body), F.lit(10)).cast("string")
-    card = _in_place(value, F.concat(new_body, new_last))
+    card = F.when(_is_card(value), _in_place(value, F.concat(new_body, new_last)))
 
     code = F.length(digits) - 10
     phone = _in_place(value, F.concat(F.substring(digits, F.lit(1), code), _digits_permuted(F.substring(digits, -10, 10), key, "phone")))
@@ -95,12 +118,12 @@ def pseudonym(value: Column, key: str) -> Column:
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
     left, right = _permuted(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], (65536, 65536), key, "address")
     address = F.concat_ws(".", *(part.cast("string") for half in (left, right) for part in (F.shiftright(half, 8), half % 256)))
-    address = F.when(F.forall(octets, lambda o: o < 256), address).otherwise(value)
+    address = F.when(F.forall(octets, lambda o: o < 256), address)
 
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(_FIRST_DAY).cast("date"))
     left, right = _permuted(F.floor(day / _DAY_HALVES[1]), day % _DAY_HALVES[1], _DAY_HALVES, key, "date")
     moved = F.date_add(F.lit(_FIRST_DAY).cast("date"), (left * _DAY_HALVES[1] + right).cast("int"))
-    date = F.when(day.isNotNull(), F.date_format(moved, "yyyy-MM-dd")).otherwise(value)
+    date = F.when(day.isNotNull(), F.date_format(moved, "yyyy-MM-dd"))
 
     name = F.concat(F.lit("user-"), F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lower(value)), 256), 1, 16), F.lit("@example.invalid"))
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -114,15 +137,21 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """``docs`` with personal values in ``text_col`` replaced, and their number in ``n_pseudonyms``.
 
     The text is cut at the values and joined again around their pseudonyms, so
-    everything between them stays as it is.  Null texts stay null with 0 values;
-    an existing column ``n_pseudonyms`` is replaced.
+    everything between them stays as it is, and so do numbers that only look like
+    a value.  Null texts stay null with 0 values; an existing column ``n_pseudonyms`` is replaced.
     """
-    text = F.col(text_col)
-    values = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    pieces = F.zip_with(F.split(text, ANY, -1), F.transform(values, lambda v: pseudonym(v, key)), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    found = text.rlike(ANY)
-    count = F.when(found, F.size(values)).otherwise(0)
-    return docs.withColumns({
-        "n_pseudonyms": F.coalesce(count, F.lit(0)).cast("long"),
-        text_col: F.when(found, F.array_join(pieces, "")).otherwise(text),
-    })
+    text = _marked(F.col(text_col), CARD, _is_card, _MARK)
+    text = F.when(text.rlike(LONG_CARD), _marked(text, LONG_CARD, _is_card, _MARK * 2)).otherwise(text)
+    marked = docs.withColumn("_marked", text)
+    text = F.col("_marked")
+    values = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda v: F.replace(v, F.lit(_MARK), F.lit("")))
+    changes = F.transform(values, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
+    marked = marked.withColumn("_changes", F.when(text.rlike(ANY), changes))
+    pieces = F.zip_with(F.split(text, ANY, -1), "_changes", lambda gap, c: F.concat(
+        F.replace(gap, F.lit(_MARK), F.lit("")), F.coalesce(c["new"], c["old"], F.lit(""))))
+    count = F.size(F.filter("_changes", lambda c: c["new"].isNotNull()))
+    found = F.col("_changes").isNotNull()
+    return marked.withColumns({
+        "n_pseudonyms": F.when(found, count).otherwise(0).cast("long"),
+        text_col: F.when(found, F.array_join(pieces, "")).otherwise(F.col(text_col)),
+    }).drop("_marked", "_changes")

@@ -19,7 +19,7 @@ def luhn(number):
 
 def test_formats_and_surroundings_stay(spark):
     texts = [
-        "pay 4111 1111 1111 1111 now", "n° 9807915762804490, é", "call +1 (017) 555-7713!", "ip 97.51.17.173.", "born 1984-02-29\n",
+        "pay 4111 1111 1111 1111 now", "n° 6011000990139424, é", "call +1 (017) 555-7713!", "ip 97.51.17.173.", "born 1984-02-29\n",
         "to anne.42@mail7.example.com today",
     ]
     new = changed(spark, texts)
@@ -41,11 +41,23 @@ def test_equal_values_stay_linked_and_invalid_ones_stay(spark):
     assert new[2:] == ["300.1.1.1", "2025-02-30", "x1984-02-29", None, "", "no numbers 12"]
 
 
+def test_only_valid_card_numbers_change(spark):
+    kept = ["at 1700000000000 ms", "2019 2020 2021 2022", "1 2 3 4 5 6 7 8 9 10 11", "n° 9807915762804490", "2025-02-30"]
+    cards = ["2024 4111 1111 1111 1111", "4111 1111 1111 1111 12/26", "4111111111111111 27.65.93.188", "3782-822463-10005", "4111 1111 1111 1111 110"]
+    docs = spark.createDataFrame(list(enumerate(kept + cards)), "doc_id long, text string")
+    rows = pii.pseudonymise(docs, "k1").orderBy("doc_id").collect()
+    assert [(r["text"], r["n_pseudonyms"]) for r in rows[:5]] == [(t, 0) for t in kept]
+    assert [r["n_pseudonyms"] for r in rows[5:]] == [1, 1, 2, 1, 1]
+    assert rows[5]["text"][:5] == "2024 " and luhn(rows[5]["text"][5:]) == 0 and "4111 1111" not in rows[5]["text"]
+    assert rows[6]["text"][19:] == " 12/26" and luhn(rows[6]["text"][:19]) == 0
+    assert all(len(r["text"]) == len(t) for r, t in zip(rows[5:7] + rows[8:], cards[:2] + cards[3:]))
+
+
 def test_pseudonyms_are_permutations(spark):
     days = spark.range(0, 73049, 7).select(F.date_format(F.expr("date_add(date'1900-01-01', cast(id as int))"), "yyyy-MM-dd").alias("v"))
     numbers = spark.range(10000).select(F.concat(F.lit("400000000"), F.lpad(F.col("id").cast("string"), 4, "0")).alias("v"))
     for values in (days, numbers):
-        new = values.select(pii.pseudonym(F.col("v"), "key").alias("p"))
+        new = values.select(F.coalesce(pii.pseudonym(F.col("v"), "key"), "v").alias("p"))
         assert new.distinct().count() == values.count()
 
 
