@@ -14,7 +14,8 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!-)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_MAYBE_HIDDEN = re.compile(r"hidden|display", re.I)
 _LABEL = re.compile(r"\bdata-text\b")
 _SPACE = re.compile(r"\s+")
 
@@ -39,6 +40,17 @@ class Block:
     labelled: bool  # inside an element marked data-text
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden``, ``aria-hidden=true`` or a style with ``display: none``."""
+    if not _MAYBE_HIDDEN.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value).strip().lower())
+    style = dict(re.findall(r"(?:^|;)\s*([a-z-]+)\s*:\s*([a-z-]+)", values.get("style", "")))
+    return "hidden" in values or values.get("aria-hidden") == "true" or style.get("display") == "none"
+
+
 def blocks(page: str | None) -> list[Block]:
     """Blocks of a page in order, with character references decoded and white space runs turned into one space.
 
@@ -88,7 +100,7 @@ def blocks(page: str | None) -> list[Block]:
                     pass
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[4]))
         words = tuple(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
-        stack.append((tag, words, bool(_HIDDEN.search(match[4])), bool(_LABEL.search(match[4]))))
+        stack.append((tag, words, _is_hidden(match[4]), bool(_LABEL.search(match[4]))))
     write(page[last:])
     flush()
     return found

@@ -22,6 +22,15 @@ def test_layouts_that_were_not_learned(before, after, wrap):
     assert mt.main_text(page(before, after, wrap), mt.default_field()) == "\n".join(STORY)
 
 
+@pytest.mark.parametrize("attributes, hidden", [
+    ('style="overflow:hidden"', False), ("class='overflow-hidden'", False), ('title="The hidden valley"', False), ("data-hidden=no", False),
+    ('aria-hidden="false"', False), ('title="display: none"', False), ("hidden", True), ('class=a HIDDEN=""', True), ("aria-hidden=true", True),
+    ('style="color:red; display : none !important"', True),
+])
+def test_only_real_attributes_hide_an_element(attributes, hidden):
+    assert [b.text for b in blocks(f"<div {attributes}><p>Text</p></div>")] == ([] if hidden else ["Text"])
+
+
 def test_learned_pages_are_decoded_without_mistakes():
     for markup in labelled_pages():
         chain = blocks(markup)
