@@ -8,7 +8,8 @@ from dataclasses import dataclass
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|textarea|select|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(script|style|noscript|template|svg|textarea|select|title)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
@@ -24,6 +25,8 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that leave an open head open; scripts, styles and titles are skipped as a whole.
+_IN_HEAD = frozenset("base link meta".split())
 # A new paragraph or item ends an open one, which pages often don't close.
 _CLOSED_BY_BLOCKS = frozenset(["p"])
 _CLOSED_BY_OWN_KIND = frozenset("li dt dd tr td th option".split())
@@ -56,7 +59,7 @@ def blocks(page: str | None) -> list[Block]:
 
     Comments, scripts, styles, the head and hidden elements have no text.
     Unclosed and stray tags are taken as browsers take them, roughly: a closing tag
-    closes everything opened since its element.
+    closes everything opened since its element, and text or a body element ends an open head.
     """
     page = page or ""
     found: list[Block] = []
@@ -71,7 +74,13 @@ def blocks(page: str | None) -> list[Block]:
             found.append(Block(text, tuple(s[0] for s in stack if s[0] not in INLINE), names, linked, any(s[3] for s in stack)))
         pieces.clear()
 
+    def end_head() -> None:
+        if stack and stack[-1][0] == "head":
+            stack.pop()
+
     def write(text: str) -> None:
+        if text.strip():
+            end_head()
         if text and not any(s[2] for s in stack):
             pieces.append((text, any(s[0] == "a" for s in stack)))
 
@@ -89,6 +98,8 @@ def blocks(page: str | None) -> list[Block]:
                 while stack.pop()[0] != tag:
                     pass
             continue
+        if tag not in _IN_HEAD:
+            end_head()
         if tag == "br":
             write(" ")
         if tag in _EMPTY or match[4].endswith("/"):
@@ -100,7 +111,7 @@ def blocks(page: str | None) -> list[Block]:
                     pass
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[4]))
         words = tuple(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
-        stack.append((tag, words, _is_hidden(match[4]), bool(_LABEL.search(match[4]))))
+        stack.append((tag, words, tag == "head" or _is_hidden(match[4]), bool(_LABEL.search(match[4]))))
     write(page[last:])
     flush()
     return found

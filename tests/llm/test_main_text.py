@@ -31,6 +31,15 @@ def test_only_real_attributes_hide_an_element(attributes, hidden):
     assert [b.text for b in blocks(f"<div {attributes}><p>Text</p></div>")] == ([] if hidden else ["Text"])
 
 
+@pytest.mark.parametrize("markup", [
+    "<head><title>x</title><body><p>Text</p>", "<head><meta charset=utf-8><style>p{}</style><title>x</title><p>Text</p>", "<title>x</title><p>Text",
+    "<head><title>x</title>\n<link href=a></head><body>Text", "<head><title>x</title>Text", '<svg class="icon" /><p>Text</p>',
+    "<p><svg/>Text</p><svg><text>x</text></svg>", "<svg viewBox='0 0 1 1'><path d='M0' /><text>x</text></svg>Text", "<svg-icon></svg-icon><p>Text</p>",
+])
+def test_skipped_elements_end_where_browsers_end_them(markup):
+    assert [b.text for b in blocks(markup)] == ["Text"]
+
+
 def test_learned_pages_are_decoded_without_mistakes():
     for markup in labelled_pages():
         chain = blocks(markup)
