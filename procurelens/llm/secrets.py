@@ -25,7 +25,14 @@ PATTERNS = {
 }
 MIN_ASSIGNED_CHARS = 6
 BARE = "bare"
-_BARE_PATTERN = r"[A-Za-z0-9+/_.=-]{20,}"
+# Tokens without the punctuation around them and any "name=" before them, then their parts between slashes and full stops.
+# Under 20 characters they need a letter and a digit, since words and plain numbers can't be told from a text's own.
+_BARE_PATTERNS = tuple(
+    rf"(?<![A-Za-z0-9]){near}(?:(?=[{inner}]*[0-9])(?=[{inner}]*[A-Za-z])|(?=[{inner}]{{20}}))"
+    rf"([A-Za-z0-9][{inner}]{{{MIN_ASSIGNED_CHARS - 2},}}[A-Za-z0-9])(?![A-Za-z0-9])=*"
+    for near, inner in (("", "A-Za-z0-9+/_.-"), (r"(?:(?<=[/.])|(?=[A-Za-z0-9+_-]+[/.]))", "A-Za-z0-9+_-"))
+)
+_TRIMMED = r"([A-Za-z0-9](?:[A-Za-z0-9+/_.-]*[A-Za-z0-9])?)[^A-Za-z0-9]*$"
 _RANKS = {kind: rank for rank, kind in enumerate([*PATTERNS, BARE])}
 _BLOCK = 1000
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,digest:string>"
@@ -41,6 +48,11 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
     return F.when(text.rlike(pattern), F.filter(steps, lambda step: step["size"].isNotNull()))
 
 
+def _trimmed(value: Column) -> Column:
+    """An assigned value as it is compared with bare tokens: without a "name=" before it and punctuation around it."""
+    return F.when(value.rlike("[A-Za-z0-9]"), F.regexp_extract(value, _TRIMMED, 1)).otherwise(value)
+
+
 def _spans(steps: Column, kind: str) -> Column:
     """Matches with their start and end: running sums within blocks, then over the blocks."""
 
@@ -53,7 +65,7 @@ def _spans(steps: Column, kind: str) -> Column:
             span = F.struct(
                 start.alias("start"), F.lit(_RANKS[kind]).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
                 F.when(F.length(step["value"]) >= (MIN_ASSIGNED_CHARS if kind == "assign" else 0),
-                       F.sha2(step["value"], 256)).alias("digest"),
+                       F.sha2(_trimmed(step["value"]) if kind == "assign" else step["value"], 256)).alias("digest"),
             )
             return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
@@ -77,22 +89,22 @@ def _spans(steps: Column, kind: str) -> Column:
 
 
 def _candidates(docs: DataFrame, id_col: str, owner_col: str, repository_col: str) -> DataFrame:
-    """``base`` spans of the patterns and ``bare`` mixed tokens outside them, for every row."""
-    patterns = PATTERNS | {BARE: (_BARE_PATTERN, 0)}
+    """``base`` spans of the patterns and ``bare`` tokens outside them, for every row."""
+    parts = [f"{BARE}_{i}" for i in range(len(_BARE_PATTERNS))]
+    patterns = PATTERNS | {part: (pattern, 1) for part, pattern in zip(parts, _BARE_PATTERNS)}
     text = F.coalesce(F.col("text"), F.lit(""))
     slim = docs.select(
         F.col(id_col).alias("doc_id"), F.col(owner_col).cast("string").alias("owner"),
         F.col(repository_col).cast("string").alias("repository"), F.xxhash64("text").alias("text_key"),
         *(_matches(text, *pattern).alias(kind) for kind, pattern in patterns.items()),
     )
-    mixed = F.filter(BARE, lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
     spans = slim.select(
         "doc_id", "owner", "repository", "text_key",
         F.array_sort(F.concat(*(_spans(F.col(kind), kind) for kind in PATTERNS))).alias("base"),
-        F.when(F.size(mixed) > 0, _spans(F.col(BARE), BARE)).alias(BARE),
+        F.array_distinct(F.concat(*(_spans(F.col(part), BARE) for part in parts))).alias(BARE),
     )
     outside = F.filter(BARE, lambda b: ~F.exists("base", lambda s: (s["start"] < b["end"]) & (b["start"] < s["end"])))
-    return spans.withColumn(BARE, F.coalesce(outside, F.array().cast(f"array<{_SPAN}>")))
+    return spans.withColumn(BARE, outside)
 
 
 def find_secrets(
@@ -101,7 +113,7 @@ def find_secrets(
     """``(doc_id, text_key, spans)`` for every row of ``docs``.
 
     A span has ``start`` and ``end`` (code points, end exclusive), ``kind``, the
-    value's ``digest``, ``owners`` and ``repositories`` (how many publish the value) and
+    value's ``digest`` (without punctuation around the value), ``owners`` and ``repositories`` (how many publish the value) and
     ``live`` (fewer than ``min_owners`` owners).  Spans of the patterns are always
     listed; a bare token is listed if the patterns found its value elsewhere and
     it is live.  ``text_key`` is the XXH64 of the text and tells rows with the

@@ -50,6 +50,16 @@ def test_ownership_separates_examples_from_live_values(spark):
     assert secrets.redact(docs, found).count() == len(rows)
 
 
+def test_copies_without_context_are_found_in_sentences_and_addresses(spark):
+    short, padded = "hx7Qp2", "Zk3/vT+9aLmQ0w=="
+    texts = [f"password = {short}.", f"It is {short}.", f"see /a?key={short}&b", f"at https://example.com/{short}/in", f"({short})", f"x{short} {short}x",
+             f"token: {padded}", f"use {padded}, or k={padded}"]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    hidden = [r["text"] for r in secrets.redact(docs, secrets.find_secrets(docs)).orderBy("doc_id").collect()]
+    assert hidden == ["[SECRET]", "It is [SECRET].", "see /a?key=[SECRET]&b", "at https://example.com/[SECRET]/in", "([SECRET])", texts[5],
+                      "[SECRET]", "use [SECRET], or k=[SECRET]"]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert secrets.find_secrets(docs).count() == 0
