@@ -53,6 +53,25 @@ def test_only_valid_card_numbers_change(spark):
     assert all(len(r["text"]) == len(t) for r, t in zip(rows[5:7] + rows[8:], cards[:2] + cards[3:]))
 
 
+def test_forms_of_other_countries(spark):
+    texts = ["+49 30 12345678", "+33 1 23 45 67 89", "2125550123", "030 12345678", "01 23 45 67 89", "31.12.1984", "12/31/1984", "1984-12-31",
+             "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "123-45-6789", "1 84 12 76 451 089 46", "86 095 742 719", "12345678Z", "X1234567L"]
+    kept = ["DE88370400440532013000", "31.13.1984", "000-45-6789", "86 095 742 718", "12345678A", "1700000000", "version 1.2.2024x"]
+    docs = spark.createDataFrame(list(enumerate(f"a {t}, b" for t in texts + kept)), "doc_id long, text string")
+    rows = pii.pseudonymise(docs, "k1").orderBy("doc_id").collect()
+    new = [r["text"][2:-3] for r in rows]
+    assert new[len(texts):] == kept and [r["n_pseudonyms"] for r in rows] == [1] * len(texts) + [0] * len(kept)
+    shape = lambda text: "".join("9" if c.isdigit() else c for c in text)
+    assert all(a != b and shape(a[:-1]) == shape(b[:-1]) for a, b in zip(texts, new))
+    assert new[0][:4] == "+49 " and new[0][4:].replace(" ", "") == new[3][1:].replace(" ", "")
+    assert dt.datetime.strptime(new[5], "%d.%m.%Y") == dt.datetime.strptime(new[6], "%m/%d/%Y") == dt.datetime.fromisoformat(new[7])
+    for number in new[8:10]:
+        number = number.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+    again = spark.createDataFrame([(t,) for t in new[: len(texts)]], "text string")
+    assert pii.pseudonymise(again, "k1").where("n_pseudonyms = 0").count() <= 2  # a new number may have no valid area
+
+
 def test_pseudonyms_are_permutations(spark):
     days = spark.range(0, 73049, 7).select(F.date_format(F.expr("date_add(date'1900-01-01', cast(id as int))"), "yyyy-MM-dd").alias("v"))
     numbers = spark.range(10000).select(F.concat(F.lit("400000000"), F.lpad(F.col("id").cast("string"), 4, "0")).alias("v"))
