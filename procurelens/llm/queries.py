@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.llm import decontamination, language_id, main_text, mixing, pii, quality_rules, secrets, simhash, toxicity
+from procurelens.llm import piece_encoding, ranked_search
 from procurelens.sources.tables import read_table
 
 
@@ -83,3 +85,22 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every web page, without menus, notices, adverts, comments and markup."""
     pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
     return main_text.extract(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_pieces(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """Token count of every document, and digests of its tokens, of their source bytes and of the text decoded from them.
+
+    The model is ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names, if no other is given.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_encoding.encode(read_table(spark, source_dir, "documents"), model_file)
+    slim = encoded.select("doc_id", "ids", F.sha2("bounds", 256).alias("bounds_sha256"))
+    return piece_encoding.decode(slim, model_file).select(
+        "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"), "bounds_sha256",
+    )
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), top=50)
