@@ -62,11 +62,11 @@ class CharacterMap:
 class _Known(dict):
     """Encoded words; the short ones are kept, up to a number that bounds the memory."""
 
-    def __init__(self, encode: Callable[[str], tuple[bytes, bytes]]):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, word: str) -> tuple[bytes, bytes]:
+    def __missing__(self, word: str) -> bytes:
         found = self.encode(word)
         if len(word) <= _SHORT:
             if len(self) >= _REMEMBERED:
@@ -96,11 +96,23 @@ class PieceModel:
         self.begin, self.end = model.trainer_spec.bos_id, model.trainer_spec.eos_id
         self.characters = CharacterMap(rules.precompiled_charsmap) if rules.precompiled_charsmap else None
         self.leading_space, self.single_spaces = rules.add_dummy_prefix, rules.remove_extra_whitespaces
-        # Merges never cross a place where no piece has these neighbours, so words are encoded one by one.
-        across = any(re.search(f"[^{_SPACE}]{_SPACE}", piece) for piece in self.ids)
-        self.words = re.compile("(?s).+" if across else f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
+        self.words = self._word_pattern()
         self.known = _Known(self._encode_word)
 
+    def _word_pattern(self) -> re.Pattern:
+        """Cuts a text where no piece can reach across, so that merging each word alone gives the same pieces.
+
+        That is so in front of spaces, and between a letter and most marks and digits, if no piece has such neighbours.
+        """
+        neighbours = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
+        if any(two == _SPACE != one for one, two in neighbours):
+            return re.compile("(?s).+")
+        known = {character for piece in self.ids for character in piece} - {_SPACE}
+        letters = {character for character in known if character.isalpha()}
+        marks = known - letters - {two for one, two in neighbours if one in letters}
+        letter, mark = ("".join(map(re.escape, sorted(some))) for some in (letters, marks))
+        return re.compile(f"(?s)(?=.){_SPACE}*[^{_SPACE}{letter}]*(?:[{letter}]+[^{_SPACE}{letter}{mark}][^{_SPACE}{letter}]*)*[{letter}]*")
+
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The text as the model reads it, and for each of its characters the source byte it comes from, then the end."""
         source = text.encode()
@@ -175,22 +187,20 @@ class PieceModel:
             offer(left, after[left])
         return [part for part in parts if part]
 
-    def _encode_word(self, word: str) -> tuple[bytes, bytes]:
-        """Piece ids and the number of characters that each piece covers; only the last of an unknown character's bytes covers it."""
-        ids, covered = [], []
+    def _encode_word(self, word: str) -> bytes:
+        """The word's piece ids, each with the number of characters it covers; only the last of an unknown character's bytes covers it."""
+        found = []
         for part in self._merge(word):
             if part in self.ids:
-                ids.append(self.ids[part])
-                covered.append(len(part))
+                found += (self.ids[part], len(part))
             else:
-                spelled = part.encode()
-                ids += (self.bytes[byte] for byte in spelled)
-                covered += [0] * (len(spelled) - 1) + [1]
-        return struct.pack(f"<{len(ids)}I", *ids), struct.pack(f"<{len(ids)}I", *covered)
+                for byte in part.encode():
+                    found += (self.bytes[byte], 0)
+                found[-1] = 1
+        return struct.pack(f"<{len(found)}I", *found)
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids, and the source bytes at which the pieces start, then the end of the last one."""
         normal, origins = self.normalise(text)
-        found = [*map(self.known.__getitem__, self.words.findall(normal))]
-        ids, covered = (np.frombuffer(b"".join(part), dtype="<u4") for part in (zip(*found) if found else ((), ())))
-        return ids, origins[np.concatenate(([0], np.cumsum(covered, dtype=np.int64)))]
+        found = np.frombuffer(b"".join(map(self.known.__getitem__, self.words.findall(normal))), dtype="<u4")
+        return found[::2], origins[np.concatenate(([0], np.cumsum(found[1::2], dtype=np.int64)))]

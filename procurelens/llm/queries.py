@@ -93,11 +93,10 @@ def document_pieces(spark: SparkSession, source_dir: str, model_file: str | None
     The model is ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names, if no other is given.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = piece_encoding.encode(read_table(spark, source_dir, "documents"), model_file)
-    slim = encoded.select("doc_id", "ids", F.sha2("bounds", 256).alias("bounds_sha256"))
-    return piece_encoding.decode(slim, model_file).select(
+    encoded = piece_encoding.encode(read_table(spark, source_dir, "documents"), model_file, spell=True)
+    return encoded.select(
         "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"), "bounds_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"), F.sha2("bounds", 256).alias("bounds_sha256"),
     )
 
 

@@ -52,14 +52,14 @@ def test_other_models_are_refused():
 def test_round_trip_of_odd_rows(spark):
     texts = [None, "word " * 100_000, "z" * 100_000, *odd_texts(50, seed=2)]
     rows = [(i, text, "x") for i, text in enumerate(texts)] + [(1, texts[1], "x"), (None, "no id", None)]
-    encoded = piece_encoding.encode(spark.createDataFrame(rows, "doc_id long, text string, ids string"), MODEL)
+    encoded = piece_encoding.encode(spark.createDataFrame(rows, "doc_id long, text string, ids string"), MODEL, spell=True)
     found = piece_encoding.decode(encoded, MODEL).collect()
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     given = {i: text or "" for i, text, _ in rows}
     assert sorted(r["doc_id"] or 0 for r in found) == sorted(i or 0 for i, _, _ in rows)
     for row in found:
         text = given[row["doc_id"]]
-        assert row["text"] == text.replace("▁", " ")  # the model writes spaces that way
+        assert row["decoded"] == row["text"] == text.replace("▁", " ")  # the model writes spaces that way
         assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)
-        assert np.frombuffer(row["bounds"], "<i8")[-1] == len(text.encode())
+        assert np.frombuffer(row["bounds"], "<u4")[-1] == len(text.encode())
     assert piece_encoding.decode(encoded.limit(0), MODEL).count() == 0
