@@ -64,23 +64,24 @@ class ToxicityModel:
         """Scores of whole texts.  Long ones are read in pieces that overlap by a filter's width."""
         best = np.zeros((len(texts), len(self.weights)), dtype=np.float32)
         owners: list[int] = []
-        starts: list[int] = []
+        edges: list[int] = []  # of the places at which each text's windows begin
         words: list[bytes] = []
 
         def read() -> None:
             numbers = _Numbers({b"": 0})
+            words.append(b"")  # so that the last edge lies inside
             places = np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words))
             table = self.embeddings[_buckets(list(numbers))].sum(axis=1)
             table[0] = 0
-            strongest = np.concatenate([np.maximum.reduceat(a, starts) for a in self.answers(table, places)], axis=1)
+            strongest = np.concatenate([np.maximum.reduceat(a, edges)[::2] for a in self.answers(table, places)], axis=1)
             np.maximum.at(best, owners, strongest)
-            owners.clear(), starts.clear(), words.clear()
+            owners.clear(), edges.clear(), words.clear()
 
         for owner, text in enumerate(texts):
             own = words_of(text)
             for start in range(0, max(1, len(own)), _PIECE):
                 owners.append(owner)
-                starts.append(len(words))
+                edges += (len(words), len(words) + max(1, min(_PIECE, len(own) - start)))
                 words += own[start : start + _PIECE + len(_PAD)]
                 words += [b"", *_PAD]
                 if len(words) > _PIECE:
@@ -229,9 +230,13 @@ def _calibrate(
     model.sharpness = float(min(2.0 ** np.arange(-4, 3, 0.25), key=lambda s: np.logaddexp(0, -s * margins * (2 * toxic - 1)).mean()))
 
 
-def train_on(docs: DataFrame, labels: DataFrame, per_label: int = 2000, max_chars: int = 20_000) -> ToxicityModel | None:
+def train_on(
+    docs: DataFrame, labels: DataFrame, per_label: int = 2000, max_chars: int = 20_000, per_language: int = 500
+) -> ToxicityModel | None:
     """Train on labelled documents: a sample bounded by ``per_label`` texts of up to ``max_chars`` characters for each label.
 
+    Languages are learned from up to ``per_language`` texts of each in that sample, chosen by a hash of the text.
+
     ``docs`` has ``doc_id``, ``text`` and ``lang`` (which only teaches to tell
     languages from texts), ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  ``None`` unless both labels occur.
     """
@@ -240,8 +245,9 @@ def train_on(docs: DataFrame, labels: DataFrame, per_label: int = 2000, max_char
     if sample["toxic"].nunique() < 2:
         return None
     texts = [t.encode() for t in sample["text"]]
-    spoken = [(t, x) for t, x in zip(texts, sample["lang"]) if x is not None][:1500]
-    languages = language_id.train([t for t, _ in spoken], [x for _, x in spoken]) if spoken else None
+    spoken = pd.DataFrame({"text": texts, "lang": sample["lang"], "draw": list(map(crc32, texts))}).dropna(subset=["lang"])
+    spoken = spoken.sort_values(["draw", "text"]).groupby("lang").head(per_language)
+    languages = language_id.train(list(spoken["text"]), list(spoken["lang"])) if len(spoken) else None
     return train(texts, [int(x) for x in sample["toxic"]], languages)
 
 
@@ -261,6 +267,9 @@ def scorer(spark: SparkSession, model: ToxicityModel | None) -> Callable[[str],
 
 
 def score(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id") -> DataFrame:
-    """``(doc_id, score, predicted)`` of every row, from the whole text alone; ``predicted`` is 1 from a score of 0.5 on."""
+    """``(doc_id, score, predicted)`` of every row, from the whole text alone; ``predicted`` is 1 from a score of 0.5 on.
+
+    Null and wordless texts get a score like any other.  Repeated rows stay repeated, and an empty table gives an empty one.
+    """
     scored = docs.select(F.col(id_col).alias("doc_id"), scorer(docs.sparkSession, model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

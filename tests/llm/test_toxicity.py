@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from procurelens.llm import toxicity
@@ -32,6 +33,20 @@ def test_held_out_texts_with_unseen_forms(model):
     assert sum(right) / len(right) >= 0.97
 
 
+def test_scores_are_those_of_each_text_alone(model):
+    """Every window of every text, one by one."""
+    rng = random.Random(4)
+    texts = [text(rng, i % 3 == 0, ENDINGS).encode() for i in range(60)] + [b"", None, b"grobnik", b"", b"grobniken ba"]
+    expected = []
+    for each in texts:
+        words = [w.lower() for w in (each or b"").split()] + [b""] * 3
+        table = model.embeddings[toxicity._buckets(words)].sum(axis=1) * np.array([w != b"" for w in words])[:, None]
+        best = [[max(0, max(sum(table[i + k] @ f[k][:, n] for k in range(len(f))) for i in range(len(words) - 2))) for n in range(f.shape[2])] for f in model.filters]
+        expected.append(np.concatenate(best) @ model.weights + model.bias)
+    np.testing.assert_allclose(model.logits(texts), expected, atol=1e-4)
+    np.testing.assert_allclose([model.logits([each])[0] for each in texts], expected, atol=1e-4)
+
+
 def test_one_insult_late_in_a_long_text(model):
     calm = " ".join(MILD * 90)
     found = model.probabilities([calm.encode(), (calm + " grobniks").encode(), b"", None])
