@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from procurelens.functions.values import is_broken, read_value
 from procurelens.schemas import INPUT_TABLES, REQUIRED_COLUMNS, SCHEMAS
 
 FORMATS = ("parquet", "csv")
@@ -74,16 +75,20 @@ def check_required_columns(tables: dict[str, DataFrame]) -> None:
         raise ValueError(f"inputs are missing required columns: {listed}")
 
 
-def _typed(column: Column, target: T.DataType, source: T.DataType) -> Column:
+def _typed(column: Column, target: T.DataType, source: T.DataType, name: str) -> Column:
     if source == target:
         return column
-    if isinstance(source, T.StringType) and isinstance(target, T.DateType):
-        return F.try_to_date(column, "yyyy-MM-dd")
-    return column.try_cast(target)
+    if not isinstance(source, T.StringType):
+        return column.try_cast(target)
+    message = F.concat(F.lit(f"{name} holds a value that is no {target.simpleString()}: "), column)
+    return F.when(is_broken(column, target), F.raise_error(message).cast(target)).otherwise(read_value(column, target))
 
 
 def typed_input(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns by name and cast them; absent optional columns are null.
+    """Select the declared columns by name and read their values; absent optional columns are null.
+
+    A text that doesn't fit its column's type, such as a cost of 1,250.00, fails the job that reads it: it
+    never turns into a null.  ``procurelens.plans.quarantine`` loads order feeds that hold such values.
 
     Raw purchase orders keep their dates as text.
     """
@@ -96,7 +101,7 @@ def typed_input(df: DataFrame, name: str) -> DataFrame:
         if actual is None:
             columns.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
-            typed = _typed(F.col(f"`{actual}`"), field.dataType, source_types[field.name])
+            typed = _typed(F.col(f"`{actual}`"), field.dataType, source_types[field.name], f"{name}.{field.name}")
             columns.append(typed.alias(field.name))
     return df.select(*columns)
 

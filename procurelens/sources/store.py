@@ -111,6 +111,11 @@ class PartStore:
             reader = reader.option(key, value)
         return reader.load(paths)
 
+    def read_with_part(self, table: str) -> DataFrame:
+        """All committed rows of ``table`` with the ``part_id`` they belong to."""
+        rows = self.read(table)
+        return rows.withColumn("part_id", F.regexp_extract("_metadata.file_path", "/part_id=([^/]+)/", 1))
+
     def read_latest(self, table: str, fmt: str = "parquet", **options) -> DataFrame:
         latest = self.latest_part()
         if latest is None:
