@@ -92,8 +92,13 @@ def late_delivery_risk(clean: DataFrame, train_before: dt.date = dt.date(2026, 1
 
 
 def lead_time_forecast(clean: DataFrame, decay: float = 0.7, damping: float = 0.5, recent_months: int = 6) -> DataFrame:
-    """Next-month mean and 90th-percentile lead time per supplier from monthly history."""
+    """Mean and 90th-percentile lead time of each supplier for the month after the latest delivery of any supplier.
+
+    A supplier's trend, damped, carries one month beyond its own last delivery; its forecast stays level from there on.
+    """
+    checkpoint_root(clean.sparkSession)
     delivered = clean.where(is_delivered() & F.col("actual_delivery_date").isNotNull())
+    delivered = delivered.select("supplier_id", "actual_delivery_date", "lead_time_days").checkpoint()
     month_index = F.year("actual_delivery_date") * 12 + F.month("actual_delivery_date") - 1
     monthly = delivered.groupBy("supplier_id", month_index.alias("m")).agg(
         F.avg("lead_time_days").alias("x")
@@ -122,7 +127,8 @@ def lead_time_forecast(clean: DataFrame, decay: float = 0.7, damping: float = 0.
     recent = delivered.join(last.select("supplier_id", "last_m"), "supplier_id").where(
         month_index > F.col("last_m") - recent_months
     ).groupBy("supplier_id").agg(F.percentile_approx("lead_time_days", 0.9, 10_000).alias("p90"))
-    next_month = F.col("last_m") + 1
+    latest = delivered.agg(F.max(month_index)).first()[0]
+    next_month = F.lit(None if latest is None else latest + 1).cast("int")
     return sums.join(recent, "supplier_id").select(
         "supplier_id",
         F.format_string("%04d-%02d", (next_month / 12).cast("int"), (next_month % 12 + 1).cast("int")).alias(

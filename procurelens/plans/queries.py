@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.config import DEFAULT_CONFIG
-from procurelens.operators import cleaning, estimates, history, quality, reports, risk_model, scenarios, scorecard
+from procurelens.operators import alternates, backfill, cleaning, estimates, history, quality, reports, risk_model, scenarios, scorecard
 from procurelens.sources.tables import read_inputs, read_table
 from procurelens.sources.views import register_views
 
@@ -389,3 +389,14 @@ def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 def lead_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next-month mean and 90th-percentile lead time per supplier."""
     return risk_model.lead_time_forecast(clean_orders(spark, source_dir))
+
+
+def alternate_suppliers(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """Up to ``k`` Green suppliers for every product code that a Red supplier delivers, cheapest first."""
+    clean, suppliers = _clean_and_suppliers(spark, source_dir)
+    return alternates.alternate_suppliers(clean, scorecard.supplier_scorecard(clean, suppliers), k)
+
+
+def score_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end risk scores that orders landing after the month's end changed."""
+    return backfill.score_restatements(clean_rows(spark, source_dir), _read(spark, source_dir, "suppliers"))

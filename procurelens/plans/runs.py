@@ -193,6 +193,16 @@ def _seeded_history(spark: SparkSession, source_dir: str, root: str) -> Snapshot
     return snapshots
 
 
+def history_import(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Take ``scorecard_history.json`` (a document or a folder of them) into the stored history of the monthly run; the history after it.
+
+    Nothing is stored if a document can't be read.
+    """
+    snapshots = SnapshotHistory(spark, f"{_target(spark, target, 'history_import')}/history")
+    snapshots.import_history(read_json_history(spark, f"{source_dir.rstrip('/')}/scorecard_history.json"))
+    return snapshots.read()
+
+
 def _current_scorecard(spark: SparkSession, source_dir: str, config: ScorecardConfig) -> DataFrame:
     clean = cleaning.clean_orders(
         read_table(spark, source_dir, "purchase_orders"),
