@@ -9,11 +9,12 @@ so it does not depend on partitioning or row order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.config import ScoreWeights, TierThresholds
 
+
 def is_delivered() -> Column:
     """Normalized status Delivered."""
     return F.col("po_status") == "Delivered"
@@ -36,7 +37,6 @@ def kpi_aggregates(
         F.count_if(delivered & (F.col("defect_flag") == "Y")).alias("defect_pos"),
         F.sum(F.when(delivered, lead)).alias("lead_sum"),
         F.sum(F.when(delivered, lead * lead)).alias("lead_sum_sq"),
-        F.median(F.when(delivered, F.col("lead_time_days"))).alias("lead_median"),
         F.sum(F.when(customs_scope, F.col("customs_clearance_days").cast("long"))).alias("customs_sum"),
         F.count_if(customs_scope).alias("customs_pos"),
         F.sum(F.when(spend_scope, F.col("base_spend_usd"))).alias("base_sum"),
@@ -44,6 +44,27 @@ def kpi_aggregates(
     ]
 
 
+def kpi_sums(clean: DataFrame, key: str, **scopes: Column) -> DataFrame:
+    """The sums of ``kpi_aggregates`` for each ``key``, with the exact median lead time of deliveries.
+
+    Sums are taken for each lead time first, of which a key has few; the median is then read off their running count.
+    """
+    by_lead_time = clean.groupBy(key, "lead_time_days").agg(*kpi_aggregates(**scopes))
+    sums = [c for c in by_lead_time.columns if c not in (key, "lead_time_days")]
+    whole = Window.partitionBy(key)
+    counted = by_lead_time.withColumns({
+        "_all": F.sum("delivered_pos").over(whole),
+        "_upto": F.sum("delivered_pos").over(whole.orderBy("lead_time_days").rowsBetween(Window.unboundedPreceding, 0)),
+    })
+
+    def at(place: Column) -> Column:
+        inside = (place <= F.col("_upto")) & (place > F.col("_upto") - F.col("delivered_pos"))
+        return F.max(F.when(inside, F.col("lead_time_days")))
+
+    middle = (at(F.floor((F.col("_all") + 1) / 2)) + at(F.floor(F.col("_all") / 2) + 1)) / 2
+    return counted.groupBy(key).agg(*[F.sum(c).alias(c) for c in sums], middle.alias("lead_median"))
+
+
 def share(part: Column, whole: Column) -> Column:
     """part / whole as a double, 0 when whole is 0 or null."""
     return F.when(whole > 0, part.cast("double") / whole.cast("double")).otherwise(F.lit(0.0))
@@ -73,7 +94,6 @@ def kpi_figures() -> dict[str, Column]:
         "on_time_rate": share(F.col("on_time_pos"), n),
         "defect_rate": share(F.col("defect_pos"), n),
         "avg_lead_time": share(F.col("lead_sum"), n),
-        "median_lead_time": F.when(n > 0, F.col("lead_median")).otherwise(F.lit(0.0)),
         "lead_time_stdev": population_stdev(n, F.col("lead_sum"), F.col("lead_sum_sq")),
         "avg_customs": share(F.col("customs_sum"), F.col("customs_pos")),
         "base_spend": base,

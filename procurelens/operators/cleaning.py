@@ -8,6 +8,8 @@ duty rate for (origin, HS code), and price the order.  Nothing is rounded.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,16 +68,19 @@ def first_submissions(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_first_seq", first).where(F.col("ingest_seq") == F.col("_first_seq")).drop("_first_seq")
 
 
-def require_unique_key(df: DataFrame, keys: list[str], table: str) -> DataFrame:
-    """``df`` itself, after a small job that raises ``ValueError`` if a key value occurs on several rows.
+def require_unique_keys(*tables: tuple[str, DataFrame, list[str]]) -> None:
+    """One small job that raises ``ValueError`` if a key value occurs on several rows of a (name, table, keys).
 
-    The table stays a plain one: a window in front of a join would keep Spark
+    The check stands apart from the joins: a window in front of a join would keep Spark
     from splitting the rows of a dominant key.
     """
-    repeated = df.groupBy(*keys).count().where("count > 1").first()
-    if repeated:
-        raise ValueError(f"{table} repeats key ({', '.join(keys)}) = {'|'.join(str(repeated[k]) for k in keys)}")
-    return df
+    repeated = [
+        df.groupBy(*keys).count().where("count > 1").select(F.concat(F.lit(f"{name} repeats key ({', '.join(keys)}) = "), F.concat_ws("|", *keys)).alias("found"))
+        for name, df, keys in tables
+    ]
+    found = reduce(DataFrame.union, repeated).agg(F.min("found")).first()[0]
+    if found:
+        raise ValueError(found)
 
 
 def normalize_text(po: DataFrame) -> DataFrame:
@@ -187,8 +192,7 @@ def prepare_submissions(raw: DataFrame) -> DataFrame:
 def enrich_orders(po: DataFrame, suppliers: DataFrame, tariffs: DataFrame, check_keys: bool = True) -> DataFrame:
     """Supplier lookup, duty lookup and pricing of first submissions already prepared."""
     if check_keys:
-        suppliers = require_unique_key(suppliers, ["supplier_id"], "suppliers")
-        tariffs = require_unique_key(tariffs, ["country", "hs_code"], "tariff_reference")
+        require_unique_keys(("suppliers", suppliers, ["supplier_id"]), ("tariff_reference", tariffs, ["country", "hs_code"]))
     return price_orders(attach_tariff(attach_supplier(po, suppliers), tariffs))
 
 

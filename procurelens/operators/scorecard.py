@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from procurelens.config import DEFAULT_CONFIG, ScorecardConfig
 from procurelens.functions.kpis import (
-    is_delivered,
     composite_score,
-    kpi_aggregates,
     kpi_figures,
+    kpi_sums,
     rag_status,
 )
 from procurelens.functions.rounding import round_exact, round_money
@@ -62,11 +61,11 @@ def supplier_figures(
     """
     every_row = F.lit(True)
     scope = every_row if spend_all_statuses else None
-    kpis = clean.groupBy("supplier_id").agg(
-        *kpi_aggregates(is_delivered(), spend_scope=scope, customs_scope=scope)
-    )
+    kpis = kpi_sums(clean, "supplier_id", spend_scope=scope, customs_scope=scope)
     spine = suppliers.select("supplier_id", "supplier_name", "country", "region", "primary_category")
-    figures = spine.join(kpis, "supplier_id", "left").withColumns(kpi_figures())
+    figures = spine.join(kpis, "supplier_id", "left").withColumns(
+        kpi_figures() | {"median_lead_time": F.coalesce("lead_median", F.lit(0.0))}
+    )
     raw_score = composite_score(
         F.col("on_time_rate"),
         F.col("lead_time_stdev"),

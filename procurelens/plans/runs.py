@@ -240,23 +240,24 @@ def monthly_refresh_alerts(
 ) -> DataFrame:
     """Monthly run: score, compare with the latest stored snapshot, alert, then append.
 
-    The prior snapshot is fixed before anything is appended.  The new snapshot
+    The prior snapshot is the one before the new one's number.  The new snapshot
     is staged first, the alerts are computed from the staged rows and stored
-    beside them, and one marker publishes both.
+    beside them, and one marker publishes both.  If another run has taken the number
+    meanwhile, its snapshot becomes the prior one and this one the next.
     """
     recorded_at = recorded_at or _now()
     tag = tag or recorded_at.strftime("%Y-%m")
     root = _target(spark, target, "monthly_refresh")
     snapshots = _seeded_history(spark, source_dir, f"{root}/history")
-    prior_seq = snapshots.latest_seq()
-    seq, attempt = snapshots.stage(_current_scorecard(spark, source_dir, config), tag, recorded_at)
-    pair = snapshots.staged(seq, attempt)
-    if prior_seq > 0:
-        pair = snapshots.snapshot(prior_seq).unionByName(pair)
-    alerts = history.alert_feed(pair, config.alerts)
-    snapshots.store.write(alerts, "alerts", f"{seq:010d}", attempt)
-    snapshots.publish(seq, attempt)
-    return snapshots.store.read("alerts", [f"{seq:010d}"])
+    card = _current_scorecard(spark, source_dir, config)
+    while True:
+        seq, attempt = snapshots.stage(card, tag, recorded_at)
+        card = pair = snapshots.staged(seq, attempt)
+        if seq > 1:
+            pair = snapshots.snapshot(seq - 1).unionByName(pair)
+        snapshots.store.write(history.alert_feed(pair, config.alerts), "alerts", f"{seq:010d}", attempt)
+        if snapshots.publish(seq, attempt):
+            return snapshots.store.read("alerts", [f"{seq:010d}"])
 
 
 BACKFILL_COLUMNS = [
