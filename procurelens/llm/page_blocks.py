@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
+# A quote opens a value only straight after an equals sign; anywhere else it is an ordinary character.
+_REST = r"""(?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
-    r"|<(script|style|noscript|template|svg|textarea|select|title)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    rf"|<svg(?=[\s/]){_REST}(?<=/)>"
+    rf"|<(script|style|noscript|template|svg|textarea|select|title)(?=[\s/>]){_REST}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)({_REST})(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -19,6 +22,7 @@ _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\
 _MAYBE_HIDDEN = re.compile(r"hidden|display", re.I)
 _LABEL = re.compile(r"\bdata-text\b")
 _SPACE = re.compile(r"\s+")
+_NEAREST = 100  # elements around a block that tell about it
 
 # Elements that run inside a line of text; every other element starts a new block.
 INLINE = frozenset(
@@ -64,25 +68,38 @@ def blocks(page: str | None) -> list[Block]:
     page = page or ""
     found: list[Block] = []
     stack: list[tuple[str, tuple[str, ...], bool, bool]] = []  # tag, names, hidden, labelled
+    around: Counter = Counter()  # open elements by tag, and hidden and labelled ones
     pieces: list[tuple[str, bool]] = []
 
+    def enter(tag: str, names: tuple[str, ...], hidden: bool, labelled: bool) -> None:
+        stack.append((tag, names, hidden, labelled))
+        around.update({tag: 1, "*hidden": hidden, "*labelled": labelled})
+
+    def leave(tag: str) -> None:
+        """Ends the innermost open ``tag`` and everything inside it."""
+        while True:
+            ended, _, hidden, labelled = stack.pop()
+            around.subtract({ended: 1, "*hidden": hidden, "*labelled": labelled})
+            if ended == tag:
+                return
+
     def flush() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(p for p, _ in pieces))).strip()
         if text:
-            linked = sum(len(p) for p, inside in pieces if inside)
-            names = tuple(n for _, own, _, _ in stack for n in own)
-            found.append(Block(text, tuple(s[0] for s in stack if s[0] not in INLINE), names, linked, any(s[3] for s in stack)))
+            linked, near = sum(len(p) for p, inside in pieces if inside), stack[-_NEAREST:]
+            names = tuple(n for _, own, _, _ in near for n in own)
+            found.append(Block(text, tuple(s[0] for s in near if s[0] not in INLINE), names, linked, around["*labelled"] > 0))
         pieces.clear()
 
     def end_head() -> None:
         if stack and stack[-1][0] == "head":
-            stack.pop()
+            leave("head")
 
     def write(text: str) -> None:
         if text.strip():
             end_head()
-        if text and not any(s[2] for s in stack):
-            pieces.append((text, any(s[0] == "a" for s in stack)))
+        if text and not around["*hidden"]:
+            pieces.append((text, around["a"] > 0))
 
     last = 0
     for match in _TOKEN.finditer(page):
@@ -94,9 +111,8 @@ def blocks(page: str | None) -> list[Block]:
         if tag not in INLINE:
             flush()
         if match[2]:
-            if any(s[0] == tag for s in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if around[tag] > 0:
+                leave(tag)
             continue
         if tag not in _IN_HEAD:
             end_head()
@@ -105,13 +121,12 @@ def blocks(page: str | None) -> list[Block]:
         if tag in _EMPTY or match[4].endswith("/"):
             continue
         if tag not in INLINE:
-            tops = [s[0] for s in stack if s[0] not in INLINE][-1:]
-            if tops and (tops[0] in _CLOSED_BY_BLOCKS or tops[0] == tag and tag in _CLOSED_BY_OWN_KIND):
-                while stack.pop()[0] != tops[0]:
-                    pass
+            top = next((s[0] for s in reversed(stack) if s[0] not in INLINE), "")
+            if top in _CLOSED_BY_BLOCKS or top == tag and tag in _CLOSED_BY_OWN_KIND:
+                leave(top)
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[4]))
         words = tuple(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
-        stack.append((tag, words, tag == "head" or _is_hidden(match[4]), bool(_LABEL.search(match[4]))))
+        enter(tag, words, tag == "head" or _is_hidden(match[4]), bool(_LABEL.search(match[4])))
     write(page[last:])
     flush()
     return found

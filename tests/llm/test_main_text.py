@@ -66,3 +66,15 @@ def test_odd_rows(spark):
     assert mt.extract(pages.limit(0)).count() == 0
     long_page = "<article>" + "<p>A sentence of some length.</p>" * 100_000
     assert mt.main_text(long_page, mt.default_field()).count("\n") == 99_999
+
+
+def test_quotes_outside_values_are_ordinary_characters():
+    page = """<p title=Don't>one</p><p class="a"">two</p><p title=5">three</p><p title = 'a>b' x>four</p><p title="it's>">five</p>"""
+    assert [b.text for b in blocks(page)] == ["one", "two", "three", "four", "five"]
+
+
+def test_deep_and_long_pages_take_linear_time():
+    deep = "<div class=x>" * 100_000 + "inside" + "</div>" * 50_000 + "after"
+    assert [b.text for b in blocks(deep)] == ["inside", "after"]
+    assert len(blocks("<div><i>" * 20_000 + "<p>x</p>" * 20_000)) == 20_000
+    assert blocks("<a b=" * 100_000) == []
