@@ -26,6 +26,9 @@ PHONE = r"(?<![0-9A-Za-z])(?:\+1[ .-]?)?\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-
 # Card numbers as they are written: in one piece or in the groups printed on cards.  Valid ones get a mark in front,
 # a code point that is no character, because a pattern can't tell them from other numbers; the next groups may have marks too.
 _MARK = "\ufdd0"
+# Marks that a text holds itself are written in another way meanwhile.
+_STAND_IN = "\ufdd1"
+_OWN_MARKS = [(_STAND_IN, _STAND_IN + ";"), (_MARK, _STAND_IN + ",")]
 _GAP = f"[ -]{_MARK}*"
 _END = r"(?![0-9A-Za-z])"
 _CARD_GROUPS = ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (8, 8))
@@ -46,12 +49,15 @@ NIR = _EDGE + "[12] ?[0-9]{2} ?(?:0[1-9]|1[0-2]) ?[0-9]{2} ?[0-9]{3} ?[0-9]{3} ?
 TAX_ID = _EDGE + "[1-9][0-9] ?[0-9]{3} ?[0-9]{3} ?[0-9]{3}" + _END
 DNI = _EDGE + "(?:[0-9]{8}|[XYZ]-?[0-9]{7})-?[A-Z]" + _END
 _DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
-# Telephone numbers with a country code, and those without one that begin with 0 or have ten digits in one piece.
+# Telephone numbers with a country code, and those without one that begin with 0.  Ten digits in one piece count
+# only after a word for telephones, since any other number may look like that.
 WORLD_PHONE = _EDGE + r"(?:\+|00(?=[1-9][0-9]{1,2}[ ./-]))[1-9](?:[ ./-]?\(?[0-9]\)?){7,13}" + _END
-LOCAL_PHONE = _EDGE + "(?:0[1-9](?:[ .-]?[0-9]{2}){4}|0[1-9][0-9]{1,4}[ /-][0-9]{5,8}|[2-9](?!11)[0-8][0-9][2-9](?!11)[0-9]{6})" + _END
+LOCAL_PHONE = _EDGE + "(?:0[1-9](?:[ .-]?[0-9]{2}){4}|0[1-9][0-9]{1,4}[ /-][0-9]{5,8})" + _END
+BARE_PHONE = "[2-9](?!11)[0-8][0-9][2-9](?!11)[0-9]{6}" + _END
+_TOLD = "(?<=(?i:phone|mobile|cell|fax|call|sms|tel|telefon|handy|mobil|téléphone|portable|appelez|teléfono|móvil)\\.?(?: at| on| no\\.?| is)?[ :]{1,3})"
 _COUNTRY_CODE = "^(?:00)?(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ANY = "|".join((
-    _MARK * 2 + LONG_CARD, _MARK + CARD, EMAIL, IBAN, DATE, LOCAL_DATE, ADDRESS, SSN, NIR, TAX_ID, DNI, PHONE, WORLD_PHONE, LOCAL_PHONE,
+    _MARK * 2 + LONG_CARD, _MARK + CARD, EMAIL, IBAN, DATE, LOCAL_DATE, ADDRESS, SSN, NIR, TAX_ID, DNI, PHONE, WORLD_PHONE, LOCAL_PHONE, _TOLD + BARE_PHONE,
 ))
 
 
@@ -227,18 +233,25 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(PHONE) & F.length(digits).isin(10, 11), phone).when(whole(WORLD_PHONE), other_phone)
         .when(whole(DNI), _dni(value, digits, key))
         .when(whole(NIR), F.coalesce(_nir(value, digits, key), card)).when(whole(TAX_ID), _tax_id(value, digits, key))
-        .when(whole(LOCAL_PHONE), other_phone).otherwise(card)
+        .when(whole(LOCAL_PHONE) | whole(BARE_PHONE), other_phone).otherwise(card)
     )
 
 
+def _swapped(text: Column, pairs: list[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal values in ``text_col`` replaced, and their number in ``n_pseudonyms``.
 
     The text is cut at the values and joined again around their pseudonyms, so
     everything between them stays as it is, and so do numbers that only look like
-    a value.  Null texts stay null with 0 values; an existing column ``n_pseudonyms`` is replaced.
+    a value.  Null texts stay null with 0 values; repeated rows change alike, an empty table stays empty, and an existing column ``n_pseudonyms`` is replaced.
     """
-    text = _marked(F.col(text_col), CARD, _is_card, _MARK)
+    text = F.when(F.col(text_col).rlike(f"[{_MARK}{_STAND_IN}]"), _swapped(F.col(text_col), _OWN_MARKS)).otherwise(F.col(text_col))
+    text = _marked(text, CARD, _is_card, _MARK)
     text = F.when(text.rlike(LONG_CARD), _marked(text, LONG_CARD, _is_card, _MARK * 2)).otherwise(text)
     marked = docs.withColumn("_marked", text)
     text = F.col("_marked")
@@ -251,5 +264,5 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     found = F.col("_changes").isNotNull()
     return marked.withColumns({
         "n_pseudonyms": F.when(found, count).otherwise(0).cast("long"),
-        text_col: F.when(found, F.array_join(pieces, "")).otherwise(F.col(text_col)),
+        text_col: F.when(found, _swapped(F.array_join(pieces, ""), [(new, old) for old, new in reversed(_OWN_MARKS)])).otherwise(F.col(text_col)),
     }).drop("_marked", "_changes")

@@ -54,7 +54,7 @@ def test_only_valid_card_numbers_change(spark):
 
 
 def test_forms_of_other_countries(spark):
-    texts = ["+49 30 12345678", "+33 1 23 45 67 89", "2125550123", "030 12345678", "01 23 45 67 89", "31.12.1984", "12/31/1984", "1984-12-31",
+    texts = ["+49 30 12345678", "+33 1 23 45 67 89", "Tel.: 2125550123", "030 12345678", "01 23 45 67 89", "31.12.1984", "12/31/1984", "1984-12-31",
              "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "123-45-6789", "1 84 12 76 451 089 46", "86 095 742 719", "12345678Z", "X1234567L"]
     kept = ["DE88370400440532013000", "31.13.1984", "000-45-6789", "86 095 742 718", "12345678A", "1700000000", "version 1.2.2024x"]
     docs = spark.createDataFrame(list(enumerate(f"a {t}, b" for t in texts + kept)), "doc_id long, text string")
@@ -72,6 +72,18 @@ def test_forms_of_other_countries(spark):
     assert pii.pseudonymise(again, "k1").where("n_pseudonyms = 0").count() <= 2  # a new number may have no valid area
 
 
+def test_plain_numbers_and_odd_characters_stay(spark):
+    kept = ["max 2147483647", "2^32 = 4294967296", "a\ufdd0b \ufdd1, \ufdd1; c"]
+    mixed = ["call 2125550123 of 2125550123", "\ufdd04111 1111 1111 1111\ufdd1,\ufdd0"]
+    docs = spark.createDataFrame(list(enumerate(kept + mixed)), "doc_id long, text string")
+    rows = pii.pseudonymise(docs, "k1").orderBy("doc_id").collect()
+    assert [(r["text"], r["n_pseudonyms"]) for r in rows[:3]] == [(t, 0) for t in kept]
+    assert [r["n_pseudonyms"] for r in rows[3:]] == [1, 1]
+    assert rows[3]["text"].endswith(" of 2125550123") and rows[3]["text"] != mixed[0]
+    new = rows[4]["text"]
+    assert (new[0], new[20:]) == ("\ufdd0", "\ufdd1,\ufdd0") and new[1:20] != mixed[1][1:20] and luhn(new[1:20]) == 0
+
+
 def test_pseudonyms_are_permutations(spark):
     days = spark.range(0, 73049, 7).select(F.date_format(F.expr("date_add(date'1900-01-01', cast(id as int))"), "yyyy-MM-dd").alias("v"))
     numbers = spark.range(10000).select(F.concat(F.lit("400000000"), F.lpad(F.col("id").cast("string"), 4, "0")).alias("v"))
