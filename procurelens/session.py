@@ -8,13 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime re-planning,
-# partition coalescing, skew-join splitting), UTC dates and ANSI arithmetic.
+# partition coalescing, skew-join splitting), UTC dates, ANSI arithmetic and
+# stream state on the executors' disks instead of in their memory.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
