@@ -3,13 +3,14 @@
 Patterns find candidates in every text.  A candidate that many owners publish is
 a copied example (a key from a tutorial, a checksum of a common file); one that
 a few owners hold looks live.  Live values are also marked where they appear
-without their context.  Everything is a DataFrame expression, values are
-compared by their SHA-256, and only digests leave the text.
+without their context: a second pass looks up every token of six or more
+characters among the values of the first.  Everything is a DataFrame expression, and
+only hashes leave the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.session import checkpoint_root
@@ -25,17 +26,16 @@ PATTERNS = {
 }
 MIN_ASSIGNED_CHARS = 6
 BARE = "bare"
-# Tokens without the punctuation around them and any "name=" before them, then their parts between slashes and full stops.
-# Under 20 characters they need a letter and a digit, since words and plain numbers can't be told from a text's own.
-_BARE_PATTERNS = tuple(
-    rf"(?<![A-Za-z0-9]){near}(?:(?=[{inner}]*[0-9])(?=[{inner}]*[A-Za-z])|(?=[{inner}]{{20}}))"
-    rf"([A-Za-z0-9][{inner}]{{{MIN_ASSIGNED_CHARS - 2},}}[A-Za-z0-9])(?![A-Za-z0-9])=*"
-    for near, inner in (("", "A-Za-z0-9+/_.-"), (r"(?:(?<=[/.])|(?=[A-Za-z0-9+_-]+[/.]))", "A-Za-z0-9+_-"))
+# Tokens from their first to their last letter or digit, with padding behind them; then their parts between slashes and full stops.
+_WHOLE, _PART = (
+    rf"([A-Za-z0-9][{inner}]{{{MIN_ASSIGNED_CHARS - 2},}}[A-Za-z0-9])=*" for inner in ("A-Za-z0-9+/_.-", "A-Za-z0-9+_-")
 )
-_TRIMMED = r"([A-Za-z0-9](?:[A-Za-z0-9+/_.-]*[A-Za-z0-9])?)[^A-Za-z0-9]*$"
+_HAS_PARTS = "[A-Za-z0-9+/_.-][/.][A-Za-z0-9+/_.-]"
+BROADCAST_VALUES = 1_000_000  # 8-byte hashes of values that are sent to every executor; more are joined by a shuffle
 _RANKS = {kind: rank for rank, kind in enumerate([*PATTERNS, BARE])}
 _BLOCK = 1000
-_SPAN = "struct<start:int,rank:int,end:int,kind:string,digest:string>"
+_DOC = ("doc_id", "text_key", "owner", "repository")
+_SPAN = "struct<start:int,rank:int,end:int,kind:string,digest:string,key:bigint>"
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
@@ -50,7 +50,8 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
 
 def _trimmed(value: Column) -> Column:
     """An assigned value as it is compared with bare tokens: without a "name=" before it and punctuation around it."""
-    return F.when(value.rlike("[A-Za-z0-9]"), F.regexp_extract(value, _TRIMMED, 1)).otherwise(value)
+    last = F.substring_index(F.rtrim(value, F.lit("+/_.=-")), "=", -1)
+    return F.when(value.rlike("[A-Za-z0-9]"), F.ltrim(last, F.lit("+/_.-"))).otherwise(value)
 
 
 def _spans(steps: Column, kind: str) -> Column:
@@ -62,10 +63,11 @@ def _spans(steps: Column, kind: str) -> Column:
         def add(done: Column, step: Column) -> Column:
             start = done["at"] + step["gap"]
             end = start + step["size"]
+            value = _trimmed(step["value"]) if kind == "assign" else step["value"]
             span = F.struct(
                 start.alias("start"), F.lit(_RANKS[kind]).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-                F.when(F.length(step["value"]) >= (MIN_ASSIGNED_CHARS if kind == "assign" else 0),
-                       F.sha2(_trimmed(step["value"]) if kind == "assign" else step["value"], 256)).alias("digest"),
+                (F.lit(None).cast("string") if kind == BARE else F.sha2(value, 256)).alias("digest"),
+                F.when(F.length(step["value"]) >= (MIN_ASSIGNED_CHARS if kind == "assign" else 0), F.xxhash64(value)).alias("key"),
             )
             return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
@@ -80,31 +82,39 @@ def _spans(steps: Column, kind: str) -> Column:
             (done["at"] + block["at"]).alias("at"),
             F.concat(done["spans"], F.array(F.transform(block["spans"], lambda s: F.struct(
                 (s["start"] + done["at"]).alias("start"), s["rank"].alias("rank"), (s["end"] + done["at"]).alias("end"),
-                s["kind"].alias("kind"), s["digest"].alias("digest"))))).alias("spans"),
+                s["kind"].alias("kind"), s["digest"].alias("digest"), s["key"].alias("key"))))).alias("spans"),
         ),
         lambda done: F.flatten(done["spans"]),
     )
-    found = F.when(F.size(steps) > 0, F.filter(placed, lambda span: span["digest"].isNotNull()))
+    found = F.when(F.size(steps) > 0, F.filter(placed, lambda span: span["key"].isNotNull()))
     return F.coalesce(found, F.array().cast(f"array<{_SPAN}>"))
 
 
-def _candidates(docs: DataFrame, id_col: str, owner_col: str, repository_col: str) -> DataFrame:
-    """``base`` spans of the patterns and ``bare`` tokens outside them, for every row."""
-    parts = [f"{BARE}_{i}" for i in range(len(_BARE_PATTERNS))]
-    patterns = PATTERNS | {part: (pattern, 1) for part, pattern in zip(parts, _BARE_PATTERNS)}
-    text = F.coalesce(F.col("text"), F.lit(""))
-    slim = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(owner_col).cast("string").alias("owner"),
-        F.col(repository_col).cast("string").alias("repository"), F.xxhash64("text").alias("text_key"),
-        *(_matches(text, *pattern).alias(kind) for kind, pattern in patterns.items()),
-    )
-    spans = slim.select(
-        "doc_id", "owner", "repository", "text_key",
-        F.array_sort(F.concat(*(_spans(F.col(kind), kind) for kind in PATTERNS))).alias("base"),
-        F.array_distinct(F.concat(*(_spans(F.col(part), BARE) for part in parts))).alias(BARE),
-    )
-    outside = F.filter(BARE, lambda b: ~F.exists("base", lambda s: (s["start"] < b["end"]) & (b["start"] < s["end"])))
-    return spans.withColumn(BARE, outside)
+def _pattern_spans(text: Column) -> Column:
+    return F.array_sort(F.concat(*(_spans(_matches(text, *pattern), kind) for kind, pattern in PATTERNS.items())))
+
+
+def _copies(rows: DataFrame, text: Column, values: DataFrame) -> DataFrame:
+    """Every token of ``rows`` that is one of ``values`` (``key``, ``digest``), as a ``bare`` span."""
+    whole = _spans(_matches(text, _WHOLE, 1), BARE)
+    parts = _spans(F.when(text.rlike(_HAS_PARTS), _matches(text, _PART, 1)), BARE)
+    tokens = rows.select(*_DOC, F.explode(F.concat(whole, parts)).alias("span")).select(
+        *_DOC, F.col("span.start").alias("start"), F.col("span.end").alias("end"), F.col("span.key").alias("key"))
+    if values.count() <= BROADCAST_VALUES:
+        values = F.broadcast(values)
+    span = F.struct("start", F.lit(_RANKS[BARE]).alias("rank"), "end", F.lit(BARE).alias("kind"), "digest")
+    return tokens.join(values, "key").select(*_DOC, span.alias("span"))
+
+
+def _apart(spans: DataFrame) -> DataFrame:
+    """``spans`` without the bare ones that overlap a pattern's span in their text."""
+    at, pattern = F.col("span"), F.col("span.kind") != BARE
+    one_text = Window.partitionBy("doc_id", "text_key")
+    ended = F.max(F.when(pattern, at["end"])).over(one_text.orderBy(at["start"]))
+    begins = F.min(F.when(pattern, at["start"])).over(one_text.orderBy(at["start"].desc()))
+    marked = spans.withColumns({"_ended": ended, "_begins": begins})
+    overlaps = F.coalesce(F.col("_ended") > at["start"], F.lit(False)) | F.coalesce(F.col("_begins") < at["end"], F.lit(False))
+    return marked.where(pattern | ~overlaps).drop("_ended", "_begins")
 
 
 def find_secrets(
@@ -121,18 +131,25 @@ def find_secrets(
     owner, repeated rows get the same spans.
     """
     checkpoint_root(docs.sparkSession)
-    scanned = _candidates(docs, id_col, owner_col, repository_col).checkpoint()
-    listed = scanned.where((F.size("base") > 0) | (F.size(BARE) > 0)).select(
-        "doc_id", "text_key", "owner", "repository", F.explode(F.concat("base", BARE)).alias("span")
-    ).withColumn("digest", F.col("span.digest"))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = docs.select(
+        F.col(id_col).alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col(owner_col).cast("string").alias("owner"),
+        F.col(repository_col).cast("string").alias("repository"), text.alias("text"),
+    )
+    scanned = rows.select(*_DOC, _pattern_spans(F.col("text")).alias("base")).checkpoint()
+    based = scanned.select(*_DOC, F.explode("base").alias("span"))
+    values = based.select("span.key", "span.digest").distinct().checkpoint()
+    copies = _copies(rows, F.col("text"), values).checkpoint()
+    listed = based.withColumn("span", F.col("span").dropFields("key")).unionByName(copies).withColumn("digest", F.col("span.digest"))
     held = listed.groupBy("digest", "owner", "repository").agg(F.min("span.rank").alias("rank"))
     held = held.groupBy("digest", "owner").agg(F.count("*").alias("repositories"), F.min("rank").alias("rank"))
     known = held.groupBy("digest").agg(
         F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), F.min("rank").alias("rank")
     ).where(F.col("rank") < _RANKS[BARE]).drop("rank").withColumn("live", F.col("owners") < min_owners)
     judged = listed.join(known, "digest").where((F.col("span.kind") != BARE) | F.col("live"))
-    spans = judged.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.sort_array(F.collect_set(F.struct("span.*", "owners", "repositories", "live"))).alias("spans")
+    judged = judged.select("doc_id", "text_key", "span", "owners", "repositories", "live").distinct()
+    spans = _apart(judged).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        F.sort_array(F.collect_list(F.struct("span.*", "owners", "repositories", "live"))).alias("spans")
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     found = scanned.select("doc_id", "text_key").join(spans, same, "left").select("doc_id", "text_key", "spans")

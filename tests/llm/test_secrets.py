@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from procurelens.llm import secrets
 
@@ -60,6 +61,24 @@ def test_copies_without_context_are_found_in_sentences_and_addresses(spark):
                       "[SECRET]", "use [SECRET], or k=[SECRET]"]
 
 
+def test_copies_of_words_are_found_unless_many_use_them(spark):
+    texts = [("password = correcthorse", "a"), ("try correcthorse now", "b"), ("secret: because", "a"), ("why because", "b"), ("or because", "c")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, source string")
+    assert listed(secrets.find_secrets(docs)) == {0: "assign:0:23", 1: "bare:4:16", 2: "assign:0:15", 3: "", 4: ""}
+
+
+def test_time_is_linear_in_very_long_tokens(spark):
+    size = 1_000_000
+    texts = ["a.b-" * (size // 4), "a" + "-" * size, "abcde" + "/" * size, "x" * size + "=", "token=" + "ab=" * (size // 3),
+             "password=" + "y" * size + "=z", "see hx7Qp2", "token = hx7Qp2"]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    started = time.monotonic()
+    found = listed(secrets.find_secrets(docs))
+    assert time.monotonic() - started < 60
+    assert found[6] == "bare:4:10" and found[5] == f"assign:0:{len(texts[5])}"
+    assert [found[i] for i in range(4)] == [""] * 4
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert secrets.find_secrets(docs).count() == 0
