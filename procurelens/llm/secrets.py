@@ -31,7 +31,7 @@ _WHOLE, _PART = (
     rf"([A-Za-z0-9][{inner}]{{{MIN_ASSIGNED_CHARS - 2},}}[A-Za-z0-9])=*" for inner in ("A-Za-z0-9+/_.-", "A-Za-z0-9+_-")
 )
 _HAS_PARTS = "[A-Za-z0-9+/_.-][/.][A-Za-z0-9+/_.-]"
-BROADCAST_VALUES = 1_000_000  # 8-byte hashes of values that are sent to every executor; more are joined by a shuffle
+BROADCAST_ROWS = 500_000  # 8-byte hashes of values, with the text that holds them, sent to every executor; more are joined by a shuffle
 _RANKS = {kind: rank for rank, kind in enumerate([*PATTERNS, BARE])}
 _BLOCK = 1000
 _DOC = ("doc_id", "text_key", "owner", "repository")
@@ -54,8 +54,8 @@ def _trimmed(value: Column) -> Column:
     return F.when(value.rlike("[A-Za-z0-9]"), F.ltrim(last, F.lit("+/_.-"))).otherwise(value)
 
 
-def _spans(steps: Column, kind: str) -> Column:
-    """Matches with their start and end: running sums within blocks, then over the blocks."""
+def _spans(steps: Column, kind: str, keys: Column | None = None) -> Column:
+    """Matches, or those whose value is in ``keys``, with their start and end: running sums within blocks, then over the blocks."""
 
     def walk(block: Column) -> Column:
         nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
@@ -69,7 +69,10 @@ def _spans(steps: Column, kind: str) -> Column:
                 (F.lit(None).cast("string") if kind == BARE else F.sha2(value, 256)).alias("digest"),
                 F.when(F.length(step["value"]) >= (MIN_ASSIGNED_CHARS if kind == "assign" else 0), F.xxhash64(value)).alias("key"),
             )
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+            spans = F.concat(done["spans"], F.array(span))
+            if keys is not None:
+                spans = F.when(F.array_contains(keys, F.xxhash64(value)), spans).otherwise(done["spans"])
+            return F.struct(end.alias("at"), spans.alias("spans"))
 
         return F.aggregate(block, nothing, add)
 
@@ -90,20 +93,33 @@ def _spans(steps: Column, kind: str) -> Column:
     return F.coalesce(found, F.array().cast(f"array<{_SPAN}>"))
 
 
-def _pattern_spans(text: Column) -> Column:
-    return F.array_sort(F.concat(*(_spans(_matches(text, *pattern), kind) for kind, pattern in PATTERNS.items())))
+def _small(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """``rows``, broadcast if they, or the rows that they were grouped from, are few enough."""
+    return F.broadcast(rows) if (source or rows).count() <= BROADCAST_ROWS else rows
 
 
-def _copies(rows: DataFrame, text: Column, values: DataFrame) -> DataFrame:
-    """Every token of ``rows`` that is one of ``values`` (``key``, ``digest``), as a ``bare`` span."""
-    whole = _spans(_matches(text, _WHOLE, 1), BARE)
-    parts = _spans(F.when(text.rlike(_HAS_PARTS), _matches(text, _PART, 1)), BARE)
-    tokens = rows.select(*_DOC, F.explode(F.concat(whole, parts)).alias("span")).select(
-        *_DOC, F.col("span.start").alias("start"), F.col("span.end").alias("end"), F.col("span.key").alias("key"))
-    if values.count() <= BROADCAST_VALUES:
-        values = F.broadcast(values)
-    span = F.struct("start", F.lit(_RANKS[BARE]).alias("rank"), "end", F.lit(BARE).alias("kind"), "digest")
-    return tokens.join(values, "key").select(*_DOC, span.alias("span"))
+def _holders(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Which of ``values`` (``key``, ``digest``) are tokens of which text, without their places."""
+    text = F.col("text")
+    parts = F.when(text.rlike(_HAS_PARTS), F.regexp_extract_all(text, F.lit(_PART), F.lit(1)))
+    tokens = F.concat(F.regexp_extract_all(text, F.lit(_WHOLE), F.lit(1)), F.coalesce(parts, F.array().cast("array<string>")))
+    keys = rows.select(*_DOC, F.explode(F.transform(tokens, lambda token: F.xxhash64(token))).alias("key"))
+    return keys.join(_small(values), "key").distinct()
+
+
+def _copies(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """A ``bare`` span for every token of ``rows`` that ``held`` (``doc_id, text_key, key, digest``) lists for its text."""
+    wanted = held.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("key").alias("keys"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    text = F.col("text")
+    matched = rows.join(_small(wanted, held), same).select(
+        "doc_id", "text_key", "keys", _matches(text, _WHOLE, 1).alias("whole"),
+        F.when(text.rlike(_HAS_PARTS), _matches(text, _PART, 1)).alias("parts"),
+    )
+    found = F.concat(*(_spans(F.col(part), BARE, F.col("keys")) for part in ("whole", "parts")))
+    spans = matched.select("doc_id", "text_key", F.explode(found).alias("span")).withColumn("key", F.col("span.key"))
+    digests = _small(held.select("key", "digest").distinct())
+    return spans.join(digests, "key").select("doc_id", "text_key", F.col("span").withField("digest", F.col("digest")).alias("span"))
 
 
 def _apart(spans: DataFrame) -> DataFrame:
@@ -136,20 +152,23 @@ def find_secrets(
         F.col(id_col).alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col(owner_col).cast("string").alias("owner"),
         F.col(repository_col).cast("string").alias("repository"), text.alias("text"),
     )
-    scanned = rows.select(*_DOC, _pattern_spans(F.col("text")).alias("base")).checkpoint()
+    matched = rows.select(*_DOC, *(_matches(F.col("text"), *pattern).alias(kind) for kind, pattern in PATTERNS.items()))
+    spans = F.array_sort(F.concat(*(_spans(F.col(kind), kind) for kind in PATTERNS)))
+    scanned = matched.select(*_DOC, spans.alias("base")).checkpoint()
     based = scanned.select(*_DOC, F.explode("base").alias("span"))
     values = based.select("span.key", "span.digest").distinct().checkpoint()
-    copies = _copies(rows, F.col("text"), values).checkpoint()
-    listed = based.withColumn("span", F.col("span").dropFields("key")).unionByName(copies).withColumn("digest", F.col("span.digest"))
-    held = listed.groupBy("digest", "owner", "repository").agg(F.min("span.rank").alias("rank"))
-    held = held.groupBy("digest", "owner").agg(F.count("*").alias("repositories"), F.min("rank").alias("rank"))
-    known = held.groupBy("digest").agg(
-        F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), F.min("rank").alias("rank")
-    ).where(F.col("rank") < _RANKS[BARE]).drop("rank").withColumn("live", F.col("owners") < min_owners)
-    judged = listed.join(known, "digest").where((F.col("span.kind") != BARE) | F.col("live"))
-    judged = judged.select("doc_id", "text_key", "span", "owners", "repositories", "live").distinct()
+    holders = _holders(rows, values).checkpoint()
+    listed = based.select(*_DOC, "span.digest").unionByName(holders.select(*_DOC, "digest"))
+    held = listed.select("digest", "owner", "repository").distinct()
+    held = held.groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
+    known = held.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    known = known.withColumn("live", F.col("owners") < min_owners).checkpoint()
+    live = holders.join(known.where("live"), "digest").select("doc_id", "text_key", "key", "digest").checkpoint()
+    listed = based.select("doc_id", "text_key", "span").unionByName(_copies(rows, live)).distinct()
+    judged = listed.withColumn("digest", F.col("span.digest")).join(known, "digest")
     spans = _apart(judged).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.sort_array(F.collect_list(F.struct("span.*", "owners", "repositories", "live"))).alias("spans")
+        F.sort_array(F.collect_list(F.struct(
+            *(f"span.{name}" for name in ("start", "rank", "end", "kind", "digest")), "owners", "repositories", "live"))).alias("spans")
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     found = scanned.select("doc_id", "text_key").join(spans, same, "left").select("doc_id", "text_key", "spans")
