@@ -236,15 +236,20 @@ def group_measures(rows: DataFrame, dims: list[str], config: ScorecardConfig = D
 def measures_cube(rows: DataFrame) -> DataFrame:
     """Counts, spend and on-time rate at region > country > category subtotal levels.
 
-    One ``rollup`` evaluates all four grouping levels in a single aggregation.
+    Orders are summed once per region, country and category; the four levels
+    are rolled up from these few rows.
     """
-    cube = delivered_known(rows).rollup("region", "country", "product_category").agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("delivered_pos"),
+    finest = delivered_known(rows).groupBy("region", "country", "product_category").agg(
+        F.count(F.lit(1)).alias("_n"),
         F.sum("landed_spend_usd").alias("_landed"),
         F.sum("tariff_dollars").alias("_tariff"),
         F.count_if(F.col("on_time_flag") == 1).alias("_on_time"),
     )
+    cube = finest.rollup("region", "country", "product_category").agg(
+        F.grouping_id().alias("_gid"),
+        F.sum("_n").alias("delivered_pos"),
+        *(F.sum(name).alias(name) for name in ("_landed", "_tariff", "_on_time")),
+    )
     level = (
         F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0)
     )
