@@ -144,7 +144,7 @@ def find_secrets(
     listed; a bare token is listed if the patterns found its value elsewhere and
     it is live.  ``text_key`` is the XXH64 of the text and tells rows with the
     same id apart.  A null text has no spans, rows without an owner count as one
-    owner, repeated rows get the same spans.
+    owner, repeated rows get the same spans.  An empty table gives no rows, and other columns of ``docs`` play no part.
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
