@@ -56,9 +56,15 @@ LOCAL_PHONE = _EDGE + "(?:0[1-9](?:[ .-]?[0-9]{2}){4}|0[1-9][0-9]{1,4}[ /-][0-9]
 BARE_PHONE = "[2-9](?!11)[0-8][0-9][2-9](?!11)[0-9]{6}" + _END
 _TOLD = "(?<=(?i:phone|mobile|cell|fax|call|sms|tel|telefon|handy|mobil|téléphone|portable|appelez|teléfono|móvil)\\.?(?: at| on| no\\.?| is)?[ :]{1,3})"
 _COUNTRY_CODE = "^(?:00)?(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
-ANY = "|".join((
-    _MARK * 2 + LONG_CARD, _MARK + CARD, EMAIL, IBAN, DATE, LOCAL_DATE, ADDRESS, SSN, NIR, TAX_ID, DNI, PHONE, WORLD_PHONE, LOCAL_PHONE, _TOLD + BARE_PHONE,
-))
+# Every number begins at an edge with one of these, which is told much faster than trying all formats at each character.
+_BEGIN = r"(?=[0-9(+A-Z])" + _EDGE + r"(?=[0-9(+][0-9 ./()+-]{6}|[A-Z]{2}[0-9]{2}|[XYZ]-?[0-9]{7})"
+_MARKED_CARD = f"{_MARK}(?:{_MARK}{LONG_CARD}|{CARD})"
+_NUMBER = _BEGIN + "(?:" + "|".join((
+    IBAN, DATE, LOCAL_DATE, ADDRESS, SSN, NIR, TAX_ID, DNI, PHONE, WORLD_PHONE, LOCAL_PHONE, _TOLD + BARE_PHONE,
+)) + ")"
+ANY = f"{_MARKED_CARD}|{EMAIL}|{_NUMBER}"
+# The least that a text with an e-mail address holds.
+_MAIL_CORE = r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]{1,63}\.[A-Za-z0-9-]"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -153,7 +159,7 @@ def _is_card(value: Column) -> Column:
 def _marked(text: Column, pattern: str, valid: Callable[[Column], Column], mark: str) -> Column:
     """``text`` with ``mark`` before each match of ``pattern`` that is ``valid``, also where matches overlap."""
     padded = F.concat(F.lit(" "), text)  # a cut at the very start would leave no piece before it
-    start = f"{_EDGE}(?=({pattern}))(?!{EMAIL})"
+    start = f"(?=[0-9]){_EDGE}(?=({pattern}))(?!{EMAIL})"
     values = F.concat(F.array(F.lit("")), F.regexp_extract_all(padded, F.lit(start), F.lit(1)))
     pieces = F.zip_with(F.split(padded, start, -1), values, lambda piece, value: F.concat(
         F.when(value == "", "").when(valid(value), mark).otherwise(""), piece))
@@ -250,14 +256,17 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     everything between them stays as it is, and so do numbers that only look like
     a value.  Null texts stay null with 0 values; repeated rows change alike, an empty table stays empty, and an existing column ``n_pseudonyms`` is replaced.
     """
-    text = F.when(F.col(text_col).rlike(f"[{_MARK}{_STAND_IN}]"), _swapped(F.col(text_col), _OWN_MARKS)).otherwise(F.col(text_col))
-    text = _marked(text, CARD, _is_card, _MARK)
-    text = F.when(text.rlike(LONG_CARD), _marked(text, LONG_CARD, _is_card, _MARK * 2)).otherwise(text)
-    marked = docs.withColumn("_marked", text)
+    text = F.col(text_col)
+    own_marks = text.contains(_MARK) | text.contains(_STAND_IN)
+    marked = docs.withColumn("_marked", F.when(own_marks, _swapped(text, _OWN_MARKS)).otherwise(text))
+    # Each step is a column of its own, so that no text is searched twice for the same thing.
     text = F.col("_marked")
+    marked = marked.withColumn("_marked", _marked(text, CARD, _is_card, _MARK))
+    marked = marked.withColumn("_marked", _marked(text, LONG_CARD, _is_card, _MARK * 2))
     values = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda v: F.replace(v, F.lit(_MARK), F.lit("")))
     changes = F.transform(values, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
-    marked = marked.withColumn("_changes", F.when(text.rlike(ANY), changes))
+    has_value = (text.contains("@") & text.rlike(_MAIL_CORE)) | text.rlike(f"{_MARKED_CARD}|{_NUMBER}")
+    marked = marked.withColumn("_changes", F.when(has_value, changes))
     pieces = F.zip_with(F.split(text, ANY, -1), "_changes", lambda gap, c: F.concat(
         F.replace(gap, F.lit(_MARK), F.lit("")), F.coalesce(c["new"], c["old"], F.lit(""))))
     count = F.size(F.filter("_changes", lambda c: c["new"].isNotNull()))

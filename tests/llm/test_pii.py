@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -94,3 +95,17 @@ def test_pseudonyms_are_permutations(spark):
 
 def test_empty_table(spark):
     assert pii.pseudonymise(spark.createDataFrame([], "text string"), "k").count() == 0
+
+
+def test_text_without_values_costs_little(spark):
+    line = "The harvest of 2019 was good, and Anna-Lena sold 35 crates of apples at the market before noon. "
+    docs = spark.createDataFrame([(line * 20_000,)] * 4, "text string").repartition(4).cache()
+
+    def seconds(df):
+        df.write.format("noop").mode("overwrite").save()  # compiles the plan and fills the cache
+        start = time.perf_counter()
+        df.write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - start
+
+    plain = docs.select(F.regexp_replace("text", "[aeiou]+", ""))
+    assert seconds(pii.pseudonymise(docs, "k1")) < 15 * seconds(plain)
